@@ -534,23 +534,30 @@ def ingestion_summary(classified: DataFrame) -> DataFrame:
     )
 
 
+def new_foreclosure_costs(accepted: DataFrame, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The cost rows a run adds: one pending initial cost per newly opened
+    foreclosure, before ids and audit stamps are assigned."""
+    return accepted.filter(F.col("foreclosure_status") == "Active").select(
+        F.lit(None).cast("long").alias("cost_id"),
+        "loan_id",
+        F.lit(policy.seed_cost_type).alias("cost_type"),
+        dec(policy.seed_cost_amount, 12, 2).alias("cost_amount"),
+        ts_literal(ctx.as_of).alias("cost_date"),
+        F.lit("Pending").alias("cost_status"),
+        F.lit(None).cast("string").alias("created_by"),
+        F.lit(None).cast("timestamp_ntz").alias("created_date"),
+    )
+
+
 def seed_foreclosure_costs(
     accepted: DataFrame, existing_costs: DataFrame, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One pending initial cost per newly opened foreclosure.
+    """One pending initial cost per newly opened foreclosure, stamped.
 
     New cost ids continue after the greatest existing id, in loan id order.
     """
-    from loanbook.operators.stamping import next_ids
+    from loanbook.operators.stamping import stamp_audit_columns
 
-    new = accepted.filter(F.col("foreclosure_status") == "Active").select(
-        F.lit(None).cast("long").alias("cost_id"),
-        "loan_id",
-        F.lit(policy.seed_cost_type).alias("cost_type"),
-        dec(policy.seed_cost_amount, 12, 2).alias("cost_amount"),
-        ts_literal(ctx.as_of).alias("cost_date"),
-        F.lit("Pending").alias("cost_status"),
-        F.lit(ctx.user).alias("created_by"),
-        ts_literal(ctx.as_of).alias("created_date"),
+    return stamp_audit_columns(
+        new_foreclosure_costs(accepted, ctx, policy), existing_costs, "cost_id", ["loan_id", "cost_type"], ctx
     )
-    return next_ids(new, existing_costs, "cost_id", ["loan_id", "cost_type"])
