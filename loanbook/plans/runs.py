@@ -38,10 +38,10 @@ class RunInterrupted(RuntimeError):
 
 @dataclass(frozen=True)
 class ListingWindow:
-    start: datetime = datetime(2021, 1, 1)
-    end: datetime = datetime(2021, 12, 31)
+    start: datetime = datetime(2012, 1, 1)
+    end: datetime = datetime(2012, 12, 31)
     foreclosure_status: str | None = "Active"
-    foreclosure_start: datetime | None = datetime(2021, 6, 1)
+    foreclosure_start: datetime | None = datetime(2012, 6, 1)
 
 
 def _staged(tables: LoanTables, staged_path: str | None, fmt: str) -> DataFrame:

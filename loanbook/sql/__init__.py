@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each ``NAME.sql`` file in this folder computes the result of the job of the
-same name over the loan-book tables registered as views under their table
-names.  The tests compare the Spark jobs with these statements.
+Each ``NAME.sql`` file beside the operators computes the result of the job of
+the same name over the loan-book tables registered as views under their
+table names.  The tests compare the Spark jobs with these statements.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from importlib import resources
 def oracle_queries() -> dict[str, str]:
     """Map job name to its SQL text."""
     out = {}
-    for item in resources.files(__name__).iterdir():
+    for item in resources.files("loanbook.operators").iterdir():
         if item.name.endswith(".sql"):
             out[item.name[:-4]] = item.read_text()
     return dict(sorted(out.items()))
