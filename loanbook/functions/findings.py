@@ -70,37 +70,56 @@ def fired(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
-def _finding(check: Check, loan_id: Column, as_of: datetime) -> Column:
-    r = check.rule
+def _texts(checks: list[Check], attr: str) -> Column:
+    """A constant map from rule id to one of the rules' fixed texts."""
+    pairs = []
+    for c in checks:
+        pairs += [F.lit(c.rule.rule_id), F.lit(getattr(c.rule, attr))]
+    return F.create_map(*pairs)
+
+
+def _hit(check: Check) -> Column:
+    """What varies per row: rule id, observed value, message and field."""
     return F.struct(
-        loan_id.cast("string").alias("loan_id"),
-        F.lit(r.error_type).alias("error_type"),
-        F.lit(r.severity).alias("error_severity"),
-        (check.field_name if check.field_name is not None else F.lit(r.field_name)).alias("field_name"),
-        F.lit(r.validation_rule).alias("validation_rule"),
-        (check.message if check.message is not None else F.lit(r.message)).alias("error_message"),
-        F.lit("Y").alias("user_action_required"),
-        ts_literal(as_of).alias("error_date"),
-        F.lit(r.rule_id).alias("rule_id"),
+        F.lit(check.rule.rule_id).alias("rule_id"),
         (check.observed.cast(OBSERVED) if check.observed is not None else F.lit(None).cast(OBSERVED)).alias(
             "observed_value"
         ),
+        (check.message if check.message is not None else F.lit(None).cast("string")).alias("message"),
+        (check.field_name if check.field_name is not None else F.lit(None).cast("string")).alias("field"),
     )
 
 
 def emit_findings(df: DataFrame, checks: list[Check], as_of: datetime, loan_id: str = "loan_id") -> DataFrame:
-    """One finding row per input row and fired check, in the findings layout."""
+    """One finding row per input row and fired check, in the findings layout.
+
+    Each row carries only the rule id and the per-row values through the
+    explode; the fixed texts are looked up from constant maps afterwards,
+    which keeps the generated code small however many rules there are.
+    """
     if not checks:
         return df.sparkSession.createDataFrame([], FINDINGS_SCHEMA)
-    key = F.col(loan_id)
     if len(checks) == 1:
         c = checks[0]
-        return df.filter(c.fires).select(_finding(c, key, as_of).alias("f")).select("f.*")
-    items = [F.when(c.fires, _finding(c, key, as_of)) for c in checks]
-    return (
-        df.select(F.explode(F.array(*items)).alias("f"))
-        .filter(F.col("f").isNotNull())
-        .select("f.*")
+        hits = df.filter(c.fires).select(F.col(loan_id).cast("string").alias("loan_id"), _hit(c).alias("h"))
+    else:
+        items = [F.when(c.fires, _hit(c)) for c in checks]
+        hits = (
+            df.select(F.col(loan_id).cast("string").alias("loan_id"), F.explode(F.array(*items)).alias("h"))
+            .filter(F.col("h").isNotNull())
+        )
+    rid = F.col("h.rule_id")
+    return hits.select(
+        "loan_id",
+        F.element_at(_texts(checks, "error_type"), rid).alias("error_type"),
+        F.element_at(_texts(checks, "severity"), rid).alias("error_severity"),
+        F.coalesce(F.col("h.field"), F.element_at(_texts(checks, "field_name"), rid)).alias("field_name"),
+        F.element_at(_texts(checks, "validation_rule"), rid).alias("validation_rule"),
+        F.coalesce(F.col("h.message"), F.element_at(_texts(checks, "message"), rid)).alias("error_message"),
+        F.lit("Y").alias("user_action_required"),
+        ts_literal(as_of).alias("error_date"),
+        rid.alias("rule_id"),
+        F.col("h.observed_value").alias("observed_value"),
     )
 
 

@@ -253,106 +253,74 @@ def enrich(
 
     mca = policy.market_adjustment
     c = F.col
+    score = c("borrower_credit_score")
+    (top, c1), (mid, c2), (low, c3), (_, c4) = policy.dti_caps
+    f_lo, f_hi = policy.fixed_rate_band
+    a_lo, a_hi = policy.arm_rate_band
+    t_lo, t_hi = policy.term_band
+    s_lo, s_hi = policy.credit_score_band
+    prop_rows = F.coalesce(c("prop_rows"), F.lit(0))
+    b_rows = F.coalesce(c("borrower_rows"), F.lit(0))
     # Each layer refers to the previous one by column name, so the optimizer
     # keeps shared gate expressions as single columns instead of inlining
     # them into every rule that depends on them.
     df = df.withColumns(
         {
-            "_prop_rows": F.coalesce(c("prop_rows"), F.lit(0)),
-            "_b_rows": F.coalesce(c("borrower_rows"), F.lit(0)),
-        }
-    )
-    df = df.withColumns(
-        {
-            "_one_prop": c("_prop_rows") == 1,
-            "_av_known": (c("_prop_rows") == 1) & fired(c("comp_complete")),
+            "_prop_rows": prop_rows,
+            "_b_rows": b_rows,
+            "_av_known": (prop_rows == 1) & fired(c("comp_complete")),
+            "_income_positive": fired(c("monthly_income") > 0),
+            "_dti_raw": dti_value(c("monthly_debt"), c("monthly_income")),
+            "_band": F.when(score >= top, F.lit(1))
+            .when(score.between(mid, top - 1), F.lit(2))
+            .when(score.between(low, mid - 1), F.lit(3))
+            .otherwise(F.lit(4)),
         }
     )
-    df = df.withColumn("_zero_value", c("_av_known") & fired(c("comp_sum") == 0))
     df = df.withColumns(
         {
+            "_zero_value": c("_av_known") & fired(c("comp_sum") == 0),
             "fires_I01": c("_prop_rows") == 0,
-            "fires_I02": c("_one_prop") & ~c("_av_known"),
-            "fires_I03": c("_av_known")
-            & ~c("_zero_value")
-            & fired(ltv_exceeds(c("original_upb"), c("comp_sum"), c("comp_n"), policy.max_ltv, mca)),
+            "fires_I02": (c("_prop_rows") == 1) & ~c("_av_known"),
+            "_ltv_over": fired(ltv_exceeds(c("original_upb"), c("comp_sum"), c("comp_n"), policy.max_ltv, mca)),
+            "_cltv_under": fired(ltv_above(c("original_upb"), c("comp_sum"), c("comp_n"), c("cltv"), mca)),
+            "dti": round_into(c("_dti_raw"), DTI_TYPE),
         }
     )
+    df = df.withColumn("fires_I03", c("_av_known") & ~c("_zero_value") & c("_ltv_over"))
     df = df.withColumn(
-        "_collateral_ok", c("_one_prop") & ~c("fires_I02") & ~c("fires_I03") & ~c("_zero_value")
-    )
-    df = df.withColumns(
-        {
-            "fires_I04": c("_collateral_ok") & (c("_b_rows") == 0),
-            "_multiple_borrower": c("_collateral_ok") & (c("_b_rows") >= 2),
-            "_borrower_ok": c("_collateral_ok") & (c("_b_rows") == 1),
-            "_income_positive": fired(c("monthly_income") > 0),
-        }
+        "_collateral_ok", (c("_prop_rows") == 1) & ~c("fires_I02") & ~c("fires_I03") & ~c("_zero_value")
     )
+    col_ok = c("_collateral_ok")
+    borrower_ok = col_ok & (c("_b_rows") == 1)
     df = df.withColumns(
         {
-            "fires_I05": c("_borrower_ok") & ~c("_income_positive"),
-            "_income_ok": c("_borrower_ok") & c("_income_positive"),
+            "fires_I04": col_ok & (c("_b_rows") == 0),
+            "_multiple_borrower": col_ok & (c("_b_rows") >= 2),
+            "_borrower_ok": borrower_ok,
+            "fires_I05": borrower_ok & ~c("_income_positive"),
+            "_income_ok": borrower_ok & c("_income_positive"),
         }
     )
-    df = df.withColumn("_dti_raw", F.when(c("_income_ok"), dti_value(c("monthly_debt"), c("monthly_income"))))
-    df = df.withColumn("dti", round_into(c("_dti_raw"), DTI_TYPE))
-    df = df.withColumn("_overflow", c("_income_ok") & c("_dti_raw").isNotNull() & c("dti").isNull())
-
-    score = c("borrower_credit_score")
-    (top, c1), (mid, c2), (low, c3), (_, c4) = policy.dti_caps
-    df = df.withColumn(
-        "_band",
-        F.when(score >= top, F.lit(1))
-        .when(score.between(mid, top - 1), F.lit(2))
-        .when(score.between(low, mid - 1), F.lit(3))
-        .otherwise(F.lit(4)),
-    )
+    rate = c("interest_rate")
+    term = c("loan_term")
+    co = c("co_borrower_credit_score")
     income_ok = c("_income_ok")
     dti = c("dti")
     df = df.withColumns(
         {
+            "_overflow": income_ok & c("_dti_raw").isNotNull() & dti.isNull(),
             "fires_I06": income_ok & fired(F.abs(dti - c("debt_to_income")) > dec(policy.dti_tolerance)),
             "fires_I07": income_ok & (c("_band") == 1) & fired(dti > dec(c1)),
             "fires_I08": income_ok & (c("_band") == 2) & fired(dti > dec(c2)),
             "fires_I09": income_ok & (c("_band") == 3) & fired(dti > dec(c3)),
             "fires_I10": income_ok & (c("_band") == 4) & fired(dti > dec(c4)),
             "fires_I11": c("_borrower_ok") & c("market_date").isNull(),
-        }
-    )
-    df = df.withColumn(
-        "_rate_ok",
-        c("_borrower_ok")
-        & ~(
-            c("fires_I05")
-            | c("fires_I06")
-            | c("fires_I07")
-            | c("fires_I08")
-            | c("fires_I09")
-            | c("fires_I10")
-            | c("fires_I11")
-        ),
-    )
-    rate = c("interest_rate")
-    f_lo, f_hi = policy.fixed_rate_band
-    a_lo, a_hi = policy.arm_rate_band
-    t_lo, t_hi = policy.term_band
-    s_lo, s_hi = policy.credit_score_band
-    term = c("loan_term")
-    co = c("co_borrower_credit_score")
-    rate_ok = c("_rate_ok")
-    col_ok = c("_collateral_ok")
-    df = df.withColumns(
-        {
-            "fires_I12": rate_ok & fired(rate > c("market_rate") + dec(policy.rate_spread)),
-            "fires_I13": rate_ok & fired((c("loan_type") == "Fixed") & ((rate < dec(f_lo)) | (rate > dec(f_hi)))),
-            "fires_I14": rate_ok & fired((c("loan_type") == "ARM") & ((rate < dec(a_lo)) | (rate > dec(a_hi)))),
             "fires_I15": col_ok & fired((term < t_lo) | (term > t_hi)),
             "fires_I16": col_ok & fired((score < s_lo) | (score > s_hi)),
             "fires_I17": col_ok & fired(co.isNotNull() & ((co < s_lo) | (co > s_hi))),
             "fires_I18": col_ok & fired(c("first_payment_date") < c("origination_date")),
-            "fires_I19": col_ok
-            & fired(ltv_above(c("original_upb"), c("comp_sum"), c("comp_n"), c("cltv"), mca)),
+            "fires_I19": col_ok & c("_cltv_under"),
             "fires_I20": col_ok
             & fired(
                 (c("first_time_homebuyer") == "Y")
@@ -362,16 +330,23 @@ def enrich(
             "fires_I21": col_ok & fired((c("loan_purpose") == "Refinance") & c("has_mapping").isNull()),
         }
     )
+    rate_ok = c("_borrower_ok") & ~(
+        c("fires_I05") | c("fires_I06") | c("fires_I07") | c("fires_I08") | c("fires_I09") | c("fires_I10") | c("fires_I11")
+    )
     n = c("comp_n").cast("decimal(12,0)")
     adjusted = F.try_divide((c("comp_sum") * dec(mca)).cast("decimal(28,4)"), n)
     df = df.withColumns(
         {
+            "_rate_ok": rate_ok,
+            "fires_I12": rate_ok & fired(rate > c("market_rate") + dec(policy.rate_spread)),
+            "fires_I13": rate_ok & fired((c("loan_type") == "Fixed") & ((rate < dec(f_lo)) | (rate > dec(f_hi)))),
+            "fires_I14": rate_ok & fired((c("loan_type") == "ARM") & ((rate < dec(a_lo)) | (rate > dec(a_hi)))),
             "computed_ltv": F.when(c("_av_known") & ~c("_zero_value"), ltv_ratio(c("original_upb"), adjusted)),
             "_row_fault": (c("_prop_rows") >= 2) | c("_zero_value") | c("_multiple_borrower") | c("_overflow"),
-            "_fired": sum((c(_FLAG[r]).cast("int") for r in RULE_IDS), F.lit(0)),
         }
     )
-    return df.withColumn("finding_count", F.when(c("_row_fault"), F.lit(0)).otherwise(c("_fired")).cast("int"))
+    fired_count = sum((c(_FLAG[r]).cast("int") for r in RULE_IDS), F.lit(0))
+    return df.withColumn("finding_count", F.when(c("_row_fault"), F.lit(0)).otherwise(fired_count).cast("int"))
 
 
 def _checks(rule_ids) -> list[Check]:

@@ -19,7 +19,7 @@ def date_range_filter(start: datetime, end: datetime, foreclosure_status=None, f
         pred = pred & (F.col("foreclosure_status") == F.lit(foreclosure_status))
     if foreclosure_start is not None:
         pred = pred & (F.col("foreclosure_start_date") >= ts_literal(foreclosure_start))
-    return F.coalesce(pred, F.lit(False))
+    return pred
 
 
 LISTING_COLUMNS = [

@@ -35,7 +35,9 @@ def selection(
         pred = pred & (F.col("interest_rate") >= dec(min_rate))
     if max_rate is not None:
         pred = pred & (F.col("interest_rate") <= dec(max_rate))
-    return F.coalesce(pred, F.lit(False))
+    # Left as a plain conjunction so that it reaches the Parquet scan as
+    # pushed filters; a NULL comparison does not select.
+    return pred
 
 
 def select_loans(loans: DataFrame, term: int | None, loan_type=None, min_rate=None, max_rate=None) -> DataFrame:
@@ -70,7 +72,7 @@ def risk_score(loans: DataFrame) -> DataFrame:
 def apply_risk_scores(loans: DataFrame, term: int | None = 360, loan_type=None, min_rate=None, max_rate=None) -> DataFrame:
     """The book with fresh scores on the selected loans (NULL included);
     other loans keep their stored score.  Adds ``selected``."""
-    selected = selection(term, loan_type, min_rate, max_rate)
+    selected = F.coalesce(selection(term, loan_type, min_rate, max_rate), F.lit(False))
     return loans.withColumn("selected", selected).withColumn(
         "risk_score", F.when(F.col("selected"), risk_score_column()).otherwise(F.col("risk_score"))
     )

@@ -44,18 +44,26 @@ class IngestionBatch:
         )
 
     @cached_property
-    def classified(self) -> DataFrame:
-        # The batch-level faults compare every staged row with the others, so
-        # the enriched rows are used twice.  Writing them once through a
-        # checkpoint in the shared folder gives both uses the same rows, cuts
-        # the lineage (a lost executor does not recompute the joins) and keeps
-        # the later stages small.
+    def materialized(self) -> DataFrame:
+        """The enriched rows written once through a checkpoint.
+
+        The batch-level faults compare every staged row with the others, so
+        the enriched rows are used more than once.  Writing them once in the
+        shared folder gives every use the same rows, cuts the lineage (a lost
+        executor does not recompute the joins) and keeps later stages small.
+        """
         ensure_checkpoint_dir(self.tables.spark)
+        return self.enriched.checkpoint(eager=True)
+
+    @cached_property
+    def classified(self) -> DataFrame:
         book = self.book if self.book is not None else self.tables.get("loan")
-        return ingestion.classify(self.enriched.checkpoint(eager=True), book)
+        return ingestion.classify(self.materialized, book)
 
     def findings(self, rule_ids=ingestion.RULE_IDS) -> DataFrame:
-        return ingestion.findings_of(self.enriched, self.ctx.as_of, rule_ids, self.policy)
+        """Findings; from the materialized rows when a run has written them."""
+        source = self.materialized if "materialized" in self.__dict__ else self.enriched
+        return ingestion.findings_of(source, self.ctx.as_of, rule_ids, self.policy)
 
     def faults(self) -> DataFrame:
         return ingestion.ingestion_faults(self.classified)

@@ -22,6 +22,7 @@ from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
 from loanbook.schemas import LOAN_NAMES
 from loanbook.sources import sinks
 from loanbook.sources.readers import read_loan_inputs, valuation_method_codes
+from loanbook.sources.storage import ensure_checkpoint_dir
 from loanbook.sources.tables import LoanTables
 
 ABORT = "abort"
@@ -160,7 +161,10 @@ def portfolio_outputs(
     GSE mark and the risk scores are one projection over the new book.
     """
     ing = ingestion_outputs(tables, ctx, policy, on_fault)
-    book, costs = ing["book"], ing["costs"]
+    # Every check reads the new book and costs: write them once through a
+    # checkpoint instead of recomputing the load for each check.
+    ensure_checkpoint_dir(tables.spark)
+    book, costs = ing["book"].checkpoint(eager=True), ing["costs"].checkpoint(eager=True)
     as_of = ctx.as_of
     checked = refinance.gse_checks(book, tables["refinance_documents"], policy)
     gse = refinance.gse_findings(checked, as_of)

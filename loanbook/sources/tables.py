@@ -29,8 +29,13 @@ class LoanTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            df = self.spark.read.parquet(self.path(name))
-            self._frames[name] = typed(df, name) if name in SCHEMAS else df
+            if name in SCHEMAS:
+                # The declared layout is given to the reader, so no job is
+                # spent inferring it from the file footers.
+                df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+                self._frames[name] = typed(df, name)
+            else:
+                self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
     def get(self, name: str) -> DataFrame | None:
