@@ -183,17 +183,18 @@ FAULT_KINDS = ("multiple_property", "zero_value", "multiple_borrower", "overflow
 _FLAG = {rid: f"fires_{rid}" for rid in RULE_IDS}
 
 
-def enrich(
-    staged: DataFrame,
+def reference_lookups(
     property_: DataFrame,
     comparables: DataFrame,
     borrower: DataFrame,
     rates: DataFrame,
     mapping: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Staged rows with valuation, DTI, market rate, gates, rule flags and
-    row-level fault flags.  One output row per staged row."""
+) -> dict[str, DataFrame]:
+    """The per-loan and per-(type, term) facts the rules read, one row per key.
+
+    ``props`` and ``borrowers`` are keyed by loan id, ``market`` by loan type
+    and term, ``mapped`` by the mapped original loan id.
+    """
     # Per loan: number of property rows and the comparable statistics of its
     # property (meaningful only when there is exactly one).  Only numeric
     # buffers, so both aggregates run as hash aggregates with map-side
@@ -240,6 +241,26 @@ def enrich(
         .agg(F.lit(True).alias("has_mapping"))
     )
 
+    return {"props": props, "borrowers": borrowers, "market": market, "mapped": mapped}
+
+
+def enrich(
+    staged: DataFrame,
+    property_: DataFrame,
+    comparables: DataFrame,
+    borrower: DataFrame,
+    rates: DataFrame,
+    mapping: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Staged rows with valuation, DTI, market rate, gates, rule flags and
+    row-level fault flags.  One output row per staged row."""
+    return enrich_with(staged, reference_lookups(property_, comparables, borrower, rates, mapping), policy)
+
+
+def enrich_with(staged: DataFrame, lookups: dict[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`enrich` against lookups computed once (for example for a stream)."""
+    props, borrowers, market, mapped = (lookups[k] for k in ("props", "borrowers", "market", "mapped"))
     df = (
         staged.join(props, "loan_id", "left")
         .join(borrowers, "loan_id", "left")

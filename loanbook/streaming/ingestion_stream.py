@@ -18,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanbook.functions.findings import FINDINGS_SCHEMA
 from loanbook.operators import ingestion
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
 from loanbook.schemas import schema
+from loanbook.sources.storage import ensure_checkpoint_dir
 from loanbook.sources.tables import LoanTables
 
 
@@ -32,19 +34,28 @@ def staged_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def streaming_findings(
-    stream: DataFrame, tables: LoanTables, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """The findings of a stream of staged rows (a streaming DataFrame)."""
-    enriched = ingestion.enrich(
-        stream,
+def static_lookups(tables: LoanTables) -> dict:
+    """The reference facts, aggregated once and checkpointed.
+
+    Without this every micro-batch would re-aggregate the comparables,
+    properties and borrowers it joins against.
+    """
+    ensure_checkpoint_dir(tables.spark)
+    lookups = ingestion.reference_lookups(
         tables["property"],
         tables["comparable_sales"],
         tables["borrower"],
         tables["market_rate"],
         tables["mapping_file"],
-        policy,
     )
+    return {name: df.checkpoint(eager=True) for name, df in lookups.items()}
+
+
+def streaming_findings(
+    stream: DataFrame, tables: LoanTables, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The findings of a stream of staged rows (a streaming DataFrame)."""
+    enriched = ingestion.enrich_with(stream, static_lookups(tables), policy)
     return ingestion.findings_of(enriched, ctx.as_of, policy=policy)
 
 
@@ -68,10 +79,4 @@ def start_validation(
 
 def streamed_findings(spark: SparkSession, sink: str) -> DataFrame:
     """Findings committed to the sink so far."""
-    return spark.read.schema(ingestion_findings_schema()).parquet(sink)
-
-
-def ingestion_findings_schema():
-    from loanbook.functions.findings import FINDINGS_SCHEMA
-
-    return FINDINGS_SCHEMA
+    return spark.read.schema(FINDINGS_SCHEMA).parquet(sink)

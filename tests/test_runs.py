@@ -3,7 +3,10 @@ findings store replaces a retried run, streaming equals batch."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook.plans import jobs, runs
 from loanbook.sources import sinks
@@ -85,3 +88,23 @@ def test_portfolio_run_publishes_book_listing_and_summary(spark, small, store):
     assert summary["gse_refinance"] == findings.filter("rule_id LIKE 'G%'").count()
     book = sinks.current_table(spark, store, "book")
     assert book.count() == book.select("loan_id").distinct().count()
+
+
+def test_stream_of_several_deliveries_resumes_without_loss(spark, small, store, tmp_path):
+    """Staged rows delivered as three files, the last two after a restart,
+    in reverse origination order (late rows first)."""
+    staged = small["loan_staging"].orderBy(F.col("origination_date").desc_nulls_first(), "loan_id")
+    parts = staged.randomSplit([1.0, 1.0, 1.0], seed=5)
+    source = os.path.join(str(tmp_path), "incoming")
+    sink, checkpoint = f"{store}/findings", f"{store}/checkpoint"
+    parts[0].coalesce(1).write.parquet(os.path.join(source, "d1"))
+    pattern = os.path.join(source, "*", "*.parquet")
+    ingestion_stream.start_validation(spark, small, pattern, sink, checkpoint, files_per_batch=1).awaitTermination()
+    first = ingestion_stream.streamed_findings(spark, sink).count()
+    for i, part in enumerate(parts[1:], start=2):
+        part.coalesce(1).write.parquet(os.path.join(source, f"d{i}"))
+    ingestion_stream.start_validation(spark, small, pattern, sink, checkpoint, files_per_batch=1).awaitTermination()
+    streamed = ingestion_stream.streamed_findings(spark, sink)
+    batch = jobs.ingestion_findings(spark, data_dir("sf0.001"))
+    assert 0 < first < streamed.count()
+    assert _rows(streamed) == _rows(batch)
