@@ -47,8 +47,17 @@ RULES = {
 }
 
 
-def gse_checks(loans: DataFrame, documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every book loan with ``in_scope`` and the three first-failure flags."""
+def gse_checks(
+    loans: DataFrame, documents: DataFrame, policy: Policy = DEFAULT_POLICY, scope_only: bool = False
+) -> DataFrame:
+    """Every book loan with ``in_scope`` and the three first-failure flags.
+
+    With ``scope_only`` only the loans in scope are kept, which lets the
+    method filter reach the Parquet scan (enough for the findings; the
+    eligibility mark needs every loan).
+    """
+    if scope_only:
+        loans = loans.filter(F.col("property_valuation_method") == policy.gse_valuation_method)
     has_docs = (
         documents.filter(F.col("loan_id").isNotNull())
         .groupBy(F.col("loan_id").alias("_d_id"))

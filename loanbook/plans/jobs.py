@@ -237,9 +237,9 @@ def publish_tables(spark, tables_dir):
 # --- checks on the book ----------------------------------------------------
 
 
-def _gse(spark, tables_dir):
+def _gse(spark, tables_dir, scope_only=True):
     t = _tables(spark, tables_dir)
-    return refinance.gse_checks(t["loan"], t["refinance_documents"], POLICY)
+    return refinance.gse_checks(t["loan"], t["refinance_documents"], POLICY, scope_only=scope_only)
 
 
 def gse_income_unverified(spark, tables_dir):
@@ -259,7 +259,9 @@ def gse_refinance_findings(spark, tables_dir):
 
 
 def gse_mark_eligible(spark, tables_dir):
-    return refinance.gse_mark_eligible(_gse(spark, tables_dir), POLICY).select("loan_id", "eligibility_status")
+    return refinance.gse_mark_eligible(_gse(spark, tables_dir, scope_only=False), POLICY).select(
+        "loan_id", "eligibility_status"
+    )
 
 
 def foreclosure_cost_totals(spark, tables_dir):
