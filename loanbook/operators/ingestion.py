@@ -189,12 +189,23 @@ def reference_lookups(
     borrower: DataFrame,
     rates: DataFrame,
     mapping: DataFrame,
+    loan_ids: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The per-loan and per-(type, term) facts the rules read, one row per key.
 
     ``props`` and ``borrowers`` are keyed by loan id, ``market`` by loan type
-    and term, ``mapped`` by the mapped original loan id.
+    and term, ``mapped`` by the mapped original loan id.  With ``loan_ids``
+    (the distinct ids of a batch) the property, comparable, borrower and
+    mapping rows are first cut down to that batch by semi joins, so a daily
+    batch never aggregates the child rows of the whole book.
     """
+    if loan_ids is not None:
+        property_ = property_.join(loan_ids, "loan_id", "left_semi")
+        comparables = comparables.join(property_.select("property_id"), "property_id", "left_semi")
+        borrower = borrower.join(loan_ids, "loan_id", "left_semi")
+        mapping = mapping.join(
+            loan_ids.withColumnRenamed("loan_id", "original_loan_id"), "original_loan_id", "left_semi"
+        )
     # Per loan: number of property rows and the comparable statistics of its
     # property (meaningful only when there is exactly one).  Only numeric
     # buffers, so both aggregates run as hash aggregates with map-side
@@ -255,7 +266,10 @@ def enrich(
 ) -> DataFrame:
     """Staged rows with valuation, DTI, market rate, gates, rule flags and
     row-level fault flags.  One output row per staged row."""
-    return enrich_with(staged, reference_lookups(property_, comparables, borrower, rates, mapping), policy)
+    # Distinct batch ids: an aggregate, so a heavily repeated id is combined
+    # map-side before it reaches the semi joins.
+    ids = staged.select("loan_id").filter(F.col("loan_id").isNotNull()).distinct()
+    return enrich_with(staged, reference_lookups(property_, comparables, borrower, rates, mapping, ids), policy)
 
 
 def enrich_with(staged: DataFrame, lookups: dict[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -419,7 +433,12 @@ def classify(enriched: DataFrame, book: DataFrame | None) -> DataFrame:
     df = df.join(valid_counts, F.col("loan_id") == F.col("_v_id"), "left")
     duplicate = F.col("_pre_valid") & fired(F.col("_valid_rows") > 1)
     if book is not None:
-        booked = book.select(F.col("loan_id").alias("_b_id")).filter(F.col("_b_id").isNotNull()).distinct()
+        # Only the batch's valid ids are looked up in the book (a semi join),
+        # so the book is neither aggregated nor joined as a whole.
+        booked = (
+            valid_counts.select(F.col("_v_id").alias("_b_id"))
+            .join(book.select(F.col("loan_id").alias("_b_id")), "_b_id", "left_semi")
+        )
         df = df.join(booked, F.col("loan_id") == F.col("_b_id"), "left")
         existing = F.col("_pre_valid") & F.col("_b_id").isNotNull()
     else:
