@@ -4,8 +4,9 @@ Both compute every output lazily first (:func:`ingestion_outputs`,
 :func:`portfolio_outputs`), then write them under the store root and finally
 log ``Success``; the outputs become visible to readers only with that event,
 so a run publishes all or nothing.  A run id that already succeeded is not
-run again, and rerunning an interrupted or failed run id overwrites its partial
-files, so restarts never append twice.
+run again, and rerunning an interrupted or failed run id writes a new attempt
+that replaces the partial one for every reader, so restarts never append twice
+and no file is deleted.
 """
 
 from __future__ import annotations
@@ -101,24 +102,33 @@ def ingestion_outputs(
 
 
 def _run(tables, root, ctx, name, compute, stop_after=None):
+    """Run ``compute`` and publish its outputs as one attempt of the run id.
+
+    A run id that already succeeded is skipped.  Any other state (never
+    started, stopped part-way, failed) starts a new attempt whose files sit
+    beside the earlier ones; readers follow only the committed attempt.
+    """
     spark = tables.spark
     if sinks.run_status(spark, root, ctx.run_id) == sinks.SUCCESS:
         return
-    sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.PROCESSING)
+    attempt = sinks.new_attempt()
+    sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.PROCESSING, attempt=attempt)
     try:
         outputs = compute()
-        sinks.write_findings(outputs.pop("findings"), root, ctx.run_id)
+        sinks.write_findings(outputs.pop("findings"), root, ctx.run_id, attempt)
         if stop_after == "findings":
             raise RunInterrupted("stopped after writing findings")
-        sinks.publish_tables(outputs, root, ctx.run_id)
+        sinks.publish_tables(outputs, root, ctx.run_id, attempt)
         if stop_after == "publish":
             raise RunInterrupted("stopped after writing tables")
     except RunInterrupted:
         raise
     except Exception as exc:
-        sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.ERROR, f"Unexpected error: {exc}")
+        sinks.log_event(
+            spark, root, ctx.run_id, ctx.as_of, name, sinks.ERROR, f"Unexpected error: {exc}", attempt=attempt
+        )
         raise
-    sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.SUCCESS)
+    sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.SUCCESS, attempt=attempt)
 
 
 def ingest_loans(

@@ -1,15 +1,19 @@
 """Run outputs: findings store, run log and published table snapshots.
 
-Parquet has no UPDATE, so every run writes new files and never touches an
-input:
-
-* findings go to ``{root}/findings/run_id=N`` with dynamic partition
-  overwrite, so retrying a run replaces its rows and leaves other runs alone;
+Parquet has no UPDATE, and nothing here deletes or overwrites a file: every
+attempt of a run writes new files under its own attempt id, and readers
+follow the attempt that was committed last.
+
+* findings go to ``{root}/findings/run_id=N/attempt=A``; once written, a commit
+  marker ``(run_id, attempt)`` is appended to ``{root}/findings_commits``, and
+  reading run N yields the rows of its latest committed attempt only, so
+  retrying a run replaces its rows and leaves other runs alone;
 * the run log is a folder of appended status events; the latest event per
   ``log_id`` is the run's state;
-* published tables go to ``{root}/tables/{name}/run_id=N`` and become visible
-  only once the run's ``Success`` event is logged, so a failed or interrupted
-  run publishes nothing and readers keep following the last good snapshot.
+* published tables go to ``{root}/tables/{name}/run_id=N/attempt=A`` and
+  become visible only once the run's ``Success`` event, which names the
+  attempt, is logged, so a failed or interrupted run publishes nothing and
+  readers keep following the last good snapshot.
 
 This assumes one writer per run id at a time.
 """
@@ -17,12 +21,14 @@ This assumes one writer per run id at a time.
 from __future__ import annotations
 
 import time
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.functions.findings import empty_findings
 from loanbook.functions.text import ts_literal
 
 LOG_SCHEMA = T.StructType(
@@ -33,6 +39,16 @@ LOG_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("error_message", T.StringType()),
         T.StructField("event_seq", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+    ]
+)
+LOG_COLUMNS = ["log_id", "process_date", "file_name", "status", "error_message"]
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("event_seq", T.LongType()),
     ]
 )
 
@@ -41,6 +57,11 @@ SUCCESS = "Success"
 ERROR = "Error"
 
 
+def new_attempt() -> str:
+    """A fresh attempt id: the clock in nanoseconds and a random suffix."""
+    return f"{time.time_ns():x}-{uuid.uuid4().hex[:8]}"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -51,26 +72,48 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_findings(findings: DataFrame, root: str, run_id: int) -> DataFrame:
-    """Store a run's findings, replacing any earlier attempt of that run.
+def write_findings(findings: DataFrame, root: str, run_id: int, attempt: str | None = None) -> DataFrame:
+    """Store a run's findings; they replace any earlier attempt of that run.
 
-    Returns the stored rows of the run, read back from the store.
+    The rows are appended under a new attempt folder and then committed with
+    a marker, so a write that stops part-way is never read.  Returns the
+    stored rows of the run, read back from the store.
     """
-    path = f"{root}/findings"
+    spark = findings.sparkSession
+    attempt = attempt or new_attempt()
     (
-        findings.withColumn("run_id", F.lit(int(run_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        findings.withColumns({"run_id": F.lit(int(run_id)).cast("long"), "attempt": F.lit(attempt)})
+        .write.mode("append")
+        .partitionBy("run_id", "attempt")
+        .parquet(f"{root}/findings")
+    )
+    marker = [(int(run_id), attempt, time.time_ns())]
+    spark.createDataFrame(marker, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/findings_commits")
+    return read_findings(spark, root, run_id)
+
+
+def _committed_attempt(spark: SparkSession, root: str, run_id: int) -> str | None:
+    path = f"{root}/findings_commits"
+    if not _exists(spark, path):
+        return None
+    row = (
+        spark.read.schema(COMMIT_SCHEMA)
         .parquet(path)
+        .filter(F.col("run_id") == int(run_id))
+        .agg(F.max_by("attempt", "event_seq"))
+        .first()
     )
-    return read_findings(findings.sparkSession, root, run_id)
+    return row[0] if row else None
 
 
 def read_findings(spark: SparkSession, root: str, run_id: int) -> DataFrame:
-    stored = spark.read.parquet(f"{root}/findings").filter(F.col("run_id") == int(run_id))
-    cols = [c for c in stored.columns if c != "run_id"] + ["run_id"]
-    return stored.select(*cols)
+    """The findings of the run's latest committed attempt (none if it has none)."""
+    attempt = _committed_attempt(spark, root, run_id)
+    if attempt is None:
+        return empty_findings(spark).withColumn("run_id", F.lit(None).cast("long"))
+    stored = spark.read.parquet(f"{root}/findings").filter((F.col("run_id") == int(run_id)) & (F.col("attempt") == attempt))
+    cols = [c for c in stored.columns if c not in ("run_id", "attempt")]
+    return stored.select(*cols, F.col("run_id").cast("long").alias("run_id"))
 
 
 def log_event(
@@ -81,26 +124,32 @@ def log_event(
     file_name: str,
     status: str,
     error_message: str | None = None,
+    attempt: str | None = None,
 ) -> None:
     """Append one status event for a run."""
-    row = [(int(run_id), None, file_name, status, error_message, time.time_ns())]
+    row = [(int(run_id), None, file_name, status, error_message, time.time_ns(), attempt)]
     spark.createDataFrame(row, LOG_SCHEMA).withColumn("process_date", ts_literal(as_of)).coalesce(1).write.mode(
         "append"
     ).parquet(f"{root}/run_log")
 
 
-def run_log(spark: SparkSession, root: str) -> DataFrame:
-    """One row per run: its latest status event."""
+def _latest_events(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root}/run_log"
     if not _exists(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA).drop("event_seq")
+        return None
     events = spark.read.schema(LOG_SCHEMA).parquet(path)
     latest = events.groupBy("log_id").agg(
-        F.max_by(
-            F.struct("process_date", "file_name", "status", "error_message"), "event_seq"
-        ).alias("e")
+        F.max_by(F.struct(*LOG_COLUMNS[1:], "attempt"), "event_seq").alias("e")
     )
-    return latest.select("log_id", "e.process_date", "e.file_name", "e.status", "e.error_message")
+    return latest.select("log_id", *[f"e.{c}" for c in LOG_COLUMNS[1:]], "e.attempt")
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per run: its latest status event."""
+    latest = _latest_events(spark, root)
+    if latest is None:
+        return spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
+    return latest.select(*LOG_COLUMNS)
 
 
 def run_status(spark: SparkSession, root: str, run_id: int) -> str | None:
@@ -109,24 +158,28 @@ def run_status(spark: SparkSession, root: str, run_id: int) -> str | None:
     return rows[0][0] if rows else None
 
 
-def publish_tables(outputs: dict[str, DataFrame], root: str, run_id: int) -> dict[str, str]:
-    """Write each table's new snapshot for the run; returns their paths.
+def publish_tables(outputs: dict[str, DataFrame], root: str, run_id: int, attempt: str) -> dict[str, str]:
+    """Write each table's snapshot for one attempt of a run; returns their paths.
 
-    The snapshots are invisible until the run logs ``Success``.
+    Each attempt writes to a folder of its own; the snapshots are invisible
+    until the run logs ``Success`` naming that attempt.
     """
     paths = {}
     for name, df in outputs.items():
-        path = f"{root}/tables/{name}/run_id={int(run_id)}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{root}/tables/{name}/run_id={int(run_id)}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 
 
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The snapshot of ``name`` from the latest successful run, if any."""
-    ok = run_log(spark, root).filter(F.col("status") == SUCCESS).select("log_id").collect()
-    for (run_id,) in sorted(ok, reverse=True):
-        path = f"{root}/tables/{name}/run_id={int(run_id)}"
+    latest = _latest_events(spark, root)
+    if latest is None:
+        return None
+    ok = latest.filter(F.col("status") == SUCCESS).select("log_id", "attempt").collect()
+    for run_id, attempt in sorted(ok, reverse=True):
+        path = f"{root}/tables/{name}/run_id={int(run_id)}/attempt={attempt}"
         if _exists(spark, path):
             return spark.read.parquet(path)
     return None

@@ -16,9 +16,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder configured for this session.
 
-    ``spark.checkpoint.dir`` when set, else the context's checkpoint folder,
-    else a folder under the session's warehouse directory (which a cluster
-    places on shared storage).
+    ``spark.checkpoint.dir`` when set, else the context's checkpoint folder.
+    The warehouse directory is not used: its default is a folder in the
+    driver's working directory, which executors on other machines cannot see.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -26,9 +26,6 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return warehouse.rstrip("/") + "/_loanbook"
     raise RuntimeError(
         "No shared folder configured: set spark.checkpoint.dir to a folder every executor can reach"
     )

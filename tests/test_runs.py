@@ -43,6 +43,10 @@ def test_restart_equals_one_run(spark, small, store):
     assert _rows(sinks.current_table(spark, store, "costs")) == _rows(sinks.current_table(spark, clean_root, "costs"))
     log = sinks.run_log(spark, store).collect()
     assert [(r.log_id, r.status) for r in log] == [(1, "Success")]
+    # nothing was deleted: the interrupted attempts' findings are still on
+    # disk, beside the committed one, and readers see the committed one only
+    attempts = [d for d in os.listdir(os.path.join(store, "findings", "run_id=1")) if d.startswith("attempt=")]
+    assert len(attempts) == 3
 
 
 def test_abort_publishes_nothing_and_logs_error(spark, store):
