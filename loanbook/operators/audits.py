@@ -126,3 +126,45 @@ def audit_columns(df: DataFrame, table: str) -> DataFrame:
         .filter(F.col("v").isNotNull())
         .select(F.lit(table).alias("table_name"), "v.column_name", "row_key", "v.problem", "v.value")
     )
+
+
+def staged_duplicate_report(staged: DataFrame, book: DataFrame | None = None) -> DataFrame:
+    """Staged loan ids that occur more than once in a batch, for data owners.
+
+    One row per repeated id: how many staged rows hold it, how many of them
+    are distinct rows (NULLs equal), the columns whose values differ between
+    its rows (in staged column order; a column that is NULL in some rows and
+    filled in others differs), and whether the id is already booked.  Values
+    are compared as delivered, so ``fixed`` and ``Fixed`` differ.
+
+    Exact copies are collapsed first, an aggregate that combines them map-side,
+    so an id repeated in a large share of the rows never reaches one task as
+    raw rows; the per-id aggregate then holds only counts, minima and maxima.
+    The book is probed with the repeated ids alone (an existence join).
+    """
+    names = [f.name for f in staged.schema.fields]
+    others = [n for n in names if n != "loan_id"]
+    distinct_rows = (
+        staged.filter(F.col("loan_id").isNotNull()).groupBy(*names).agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    aggs = [F.sum("_copies").alias("staged_rows"), F.count(F.lit(1)).alias("distinct_rows")]
+    for n in others:
+        aggs += [F.min(n).alias(f"_min_{n}"), F.max(n).alias(f"_max_{n}"), F.count(n).alias(f"_n_{n}")]
+    per_id = distinct_rows.groupBy("loan_id").agg(*aggs).filter(F.col("staged_rows") > 1)
+
+    def differs(n: str) -> Column:
+        filled = F.col(f"_n_{n}")
+        return (F.col(f"_min_{n}") != F.col(f"_max_{n}")) | ((filled > 0) & (filled < F.col("distinct_rows")))
+
+    report = per_id.select(
+        "loan_id",
+        F.col("staged_rows").cast("long").alias("staged_rows"),
+        F.col("distinct_rows").cast("long").alias("distinct_rows"),
+        F.array_compact(F.array(*[F.when(differs(n), F.lit(n)) for n in others])).alias("differing_columns"),
+    )
+    if book is None:
+        return report.withColumn("already_booked", F.lit(False))
+    # An EXISTS subquery plans as an existence join: one pass over the
+    # report, no fan-out even if the book repeated an id.
+    booked = book.select("loan_id").alias("_book").where(F.col("_book.loan_id") == F.col("_rep.loan_id").outer())
+    return report.alias("_rep").withColumn("already_booked", booked.exists())

@@ -25,7 +25,11 @@ _STATE = ["node", "ptr", "hops", "done", "final"]
 
 
 def _jump(state: DataFrame) -> tuple[DataFrame, int, int]:
-    """One pointer-jumping round.  Returns (state, newly resolved, pending)."""
+    """One pointer-jumping round.  Returns (state, resolved loans, pending).
+
+    The counts are read from the checkpointed state, so the round's join runs
+    once.
+    """
     pend = state.filter(~F.col("done"))
     target = state.select(
         F.col("node").alias("_t"),
@@ -42,16 +46,26 @@ def _jump(state: DataFrame) -> tuple[DataFrame, int, int]:
         F.when(F.col("_t_done"), F.col("_t_final")).alias("final"),
     )
     nxt = state.filter(F.col("done")).unionByName(moved).checkpoint(eager=True)
-    counts = moved.agg(F.count_if(F.col("done")).alias("r"), F.count_if(~F.col("done")).alias("p")).first()
-    return nxt, counts["r"] or 0, counts["p"] or 0
+    done, pending = _counts(nxt)
+    return nxt, done, pending
+
+
+def _counts(state: DataFrame) -> tuple[int, int]:
+    row = state.agg(F.count_if(F.col("done")).alias("d"), F.count_if(~F.col("done")).alias("p")).first()
+    return row["d"] or 0, row["p"] or 0
 
 
 def _resolve(state: DataFrame) -> DataFrame:
-    """Jump until no pending loan can still reach an end."""
-    while True:
-        state, resolved, pending = _jump(state)
-        if pending == 0 or resolved == 0:
-            return state
+    """Jump until no pending loan can still reach an end: a round that
+    resolves no loan leaves every pending loan pointing at pending loans,
+    and so does every later round."""
+    done, pending = _counts(state)
+    while pending:
+        state, now_done, pending = _jump(state)
+        if now_done == done:
+            break
+        done = now_done
+    return state
 
 
 def _cycle_hops(unresolved: DataFrame, edges: DataFrame) -> DataFrame:

@@ -454,6 +454,11 @@ def audit_columns(spark, tables_dir):
     return _union([audits.audit_columns(t[n], n) for n in names])
 
 
+def staged_duplicate_report(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return audits.staged_duplicate_report(t["loan_staging"], t["loan"])
+
+
 # --- pools, chains, propensity ---------------------------------------------
 
 

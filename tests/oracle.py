@@ -49,6 +49,8 @@ def _norm(v, places: int):
         return round(float(v), places)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x, places) for x in v)
     return v
 
 

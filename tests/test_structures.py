@@ -144,3 +144,47 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark):
     scan = jobs.risk_report(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in scan, "scoring is a projection with no shuffle"
     assert "PushedFilters: [IsNotNull(loan_term), EqualTo(loan_term,360)]" in scan
+
+
+def test_staged_duplicate_report_hand_built(spark):
+    """Made-up staged rows: exact copies, a NULL against a value, a case
+    variant, an id repeated many times, a NULL id and a booked id."""
+    from builders import base_staged
+
+    hot = [base_staged("H1", current_upb=D(f"{200000 + i}.00")) for i in range(40)]
+    rows = [
+        base_staged("A1"),
+        base_staged("A1"),
+        base_staged("N1", debt_to_income=None),
+        base_staged("N1"),
+        base_staged("C1", loan_type="fixed"),
+        base_staged("C1", loan_type="Fixed", interest_rate=D("6.5")),
+        base_staged("S1"),
+        base_staged(None),
+        base_staged(None),
+        *hot,
+        *hot[:5],
+    ]
+    staged = frame(spark, "loan_staging", rows)
+    book = frame(spark, "loan", [{"loan_id": "N1"}, {"loan_id": "S1"}])
+    got = {r.loan_id: (r.staged_rows, r.distinct_rows, r.differing_columns, r.already_booked)
+           for r in audits.staged_duplicate_report(staged, book).collect()}
+    assert got == {
+        "A1": (2, 1, [], False),
+        "N1": (2, 2, ["debt_to_income"], True),
+        # 6.500 and 6.5 are the same decimal; only the type's spelling differs
+        "C1": (2, 2, ["loan_type"], False),
+        "H1": (45, 40, ["current_upb"], False),
+    }
+
+
+def test_staged_duplicate_report_counts_every_repeat(spark):
+    """Against a brute force over the collected staged rows of the smallest tables."""
+    from collections import Counter
+
+    t = jobs._tables(spark, data_dir("sf0.001"))
+    staged = t["loan_staging"].collect()
+    per_id = Counter(r.loan_id for r in staged if r.loan_id is not None)
+    got = {r.loan_id: r.staged_rows for r in jobs.staged_duplicate_report(spark, data_dir("sf0.001")).collect()}
+    assert got == {k: n for k, n in per_id.items() if n > 1}
+    assert got
