@@ -3,7 +3,8 @@
 The settings matter at scale: adaptive execution re-plans joins from runtime
 sizes (a small side becomes a broadcast only once its real size is known),
 splits skewed join partitions (one loan or property can hold a large share of
-the child rows) and coalesces small shuffle partitions.
+the child rows), even where the split costs one more shuffle before a later
+aggregate or join on the same key, and coalesces small shuffle partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
