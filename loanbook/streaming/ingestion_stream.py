@@ -1,11 +1,24 @@
 """Validation of staged loans that arrive as a stream of files.
 
-New staged files are read with Structured Streaming and joined with the
-reference tables as they are (stream-static joins); every micro-batch goes
-through the same enrichment and rules as a batch run and its findings are
-appended to a Parquet sink.  The file sink and the checkpoint give exactly-once
-output: a query stopped at any point and started again with the same
-checkpoint resumes after the last committed batch, without loss or duplicates.
+New staged files are read with Structured Streaming; every micro-batch goes
+through the same enrichment and rules as a batch run, and its findings are
+appended to a Parquet store.  The reference facts (per-loan property and
+borrower facts, market rates, mapped ids) are aggregated once when the
+stream starts and written through a checkpoint.
+
+Each micro-batch is validated in ``foreachBatch`` so that it can be joined the
+way a batch run is: its distinct loan ids are counted and, when they stay
+under the broadcast limit, broadcast to cut the stored facts down map-side, so
+a micro-batch never shuffles the facts of the whole book (adaptive execution,
+which would otherwise pick that join at runtime, does not run inside a
+stream).  Beyond the limit the facts are joined as they are.
+
+Output is exactly-once: micro-batch N is written under
+``{sink}/batch_id=N/attempt=A`` and then committed with a marker in
+``{sink}/_commits``; readers take the latest committed attempt of each batch.
+A micro-batch that is run again after a failure (Spark replays it with the
+same id from the checkpoint) writes a new attempt that replaces the old one
+for every reader, and nothing is deleted.
 
 A staged row's findings depend only on that row and the reference tables (the
 batch-level faults concern valid rows, which have no findings), so validating
@@ -15,16 +28,33 @@ is set and nothing is dropped for lateness.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loanbook.functions.findings import FINDINGS_SCHEMA
+from loanbook.functions.findings import FINDINGS_COLUMNS, FINDINGS_SCHEMA, empty_findings
 from loanbook.operators import ingestion
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
 from loanbook.schemas import schema
+from loanbook.sources.sinks import new_attempt
 from loanbook.sources.storage import ensure_checkpoint_dir
 from loanbook.sources.tables import LoanTables
 
+_COMMITS = "_commits"
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("event_seq", T.LongType()),
+    ]
+)
+STORED_SCHEMA = T.StructType(
+    FINDINGS_SCHEMA.fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+
 
 def staged_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Staged loans arriving as Parquet files under ``source`` (a folder or glob)."""
@@ -51,14 +81,54 @@ def static_lookups(tables: LoanTables) -> dict:
     return {name: df.checkpoint(eager=True) for name, df in lookups.items()}
 
 
-def streaming_findings(
-    stream: DataFrame, tables: LoanTables, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY
+def lookups_for(lookups: dict, batch: DataFrame, broadcast_key_limit: int = ingestion.BROADCAST_KEY_LIMIT) -> dict:
+    """The stored facts cut down to one batch's loan ids, behind a size check.
+
+    With at most ``broadcast_key_limit`` distinct ids the ids are broadcast
+    and every per-loan fact table is filtered map-side (a scan, no shuffle);
+    beyond it the facts are returned whole and joined normally.
+    """
+    ids = batch.select("loan_id").filter(F.col("loan_id").isNotNull()).distinct()
+    if ids.count() > broadcast_key_limit:
+        return lookups
+    keep = F.broadcast(ids)
+    return {
+        "props": lookups["props"].join(keep, "loan_id", "left_semi"),
+        "borrowers": lookups["borrowers"].join(keep, "loan_id", "left_semi"),
+        "market": lookups["market"],
+        "mapped": lookups["mapped"].join(
+            F.broadcast(ids.withColumnRenamed("loan_id", "_mapped_id")), "_mapped_id", "left_semi"
+        ),
+    }
+
+
+def batch_findings(
+    batch: DataFrame,
+    lookups: dict,
+    ctx: RunContext = DEFAULT_CONTEXT,
+    policy: Policy = DEFAULT_POLICY,
+    broadcast_key_limit: int = ingestion.BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
-    """The findings of a stream of staged rows (a streaming DataFrame)."""
-    enriched = ingestion.enrich_with(stream, static_lookups(tables), policy)
+    """The findings of one batch of staged rows against the stored facts."""
+    enriched = ingestion.enrich_with(batch, lookups_for(lookups, batch, broadcast_key_limit), policy)
     return ingestion.findings_of(enriched, ctx.as_of, policy=policy)
 
 
+def write_batch(findings: DataFrame, sink: str, batch_id: int) -> None:
+    """Append one micro-batch's findings as a new attempt, then commit it."""
+    attempt = new_attempt()
+    (
+        findings.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
+        .write.mode("append")
+        .partitionBy("batch_id", "attempt")
+        .parquet(sink)
+    )
+    marker = [(int(batch_id), attempt, time.time_ns())]
+    findings.sparkSession.createDataFrame(marker, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{sink}/{_COMMITS}"
+    )
+
+
 def start_validation(
     spark: SparkSession,
     tables: LoanTables,
@@ -69,14 +139,37 @@ def start_validation(
     policy: Policy = DEFAULT_POLICY,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    broadcast_key_limit: int = ingestion.BROADCAST_KEY_LIMIT,
 ) -> StreamingQuery:
     """Start the validation stream writing findings to ``sink``."""
-    findings = streaming_findings(staged_stream(spark, source, files_per_batch), tables, ctx, policy)
-    writer = findings.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    lookups = static_lookups(tables)
+
+    def validate(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read twice (its ids are counted first), so it is
+        # kept for the duration of the batch; a lost executor recomputes it
+        # from the source files.
+        batch.persist()
+        try:
+            write_batch(batch_findings(batch, lookups, ctx, policy, broadcast_key_limit), sink, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = staged_stream(spark, source, files_per_batch).writeStream.foreachBatch(validate)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(sink)
+    return writer.start()
 
 
 def streamed_findings(spark: SparkSession, sink: str) -> DataFrame:
-    """Findings committed to the sink so far."""
-    return spark.read.schema(FINDINGS_SCHEMA).parquet(sink)
+    """Findings committed to the sink so far: the latest committed attempt of
+    every micro-batch."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{sink}/{_COMMITS}")
+        stored = spark.read.schema(STORED_SCHEMA).parquet(sink)
+        commits.limit(0).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return empty_findings(spark)
+        raise
+    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "event_seq").alias("attempt"))
+    return stored.join(latest, ["batch_id", "attempt"], "left_semi").select(*FINDINGS_COLUMNS)

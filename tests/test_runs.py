@@ -112,3 +112,18 @@ def test_stream_of_several_deliveries_resumes_without_loss(spark, small, store,
     batch = jobs.ingestion_findings(spark, data_dir("sf0.001"))
     assert 0 < first < streamed.count()
     assert _rows(streamed) == _rows(batch)
+
+
+def test_replayed_micro_batch_is_not_doubled(spark, small, store):
+    """A micro-batch written again under the same batch id (as after a failure
+    before the stream's checkpoint committed it) replaces the first attempt;
+    facts joined whole (over the broadcast limit) give the same findings."""
+    lookups = ingestion_stream.static_lookups(small)
+    staged = small["loan_staging"]
+    sink = f"{store}/findings"
+    pruned = ingestion_stream.batch_findings(staged, lookups)
+    ingestion_stream.write_batch(pruned, sink, 0)
+    ingestion_stream.write_batch(pruned, sink, 0)
+    whole = ingestion_stream.batch_findings(staged, lookups, broadcast_key_limit=0)
+    batch = jobs.ingestion_findings(spark, data_dir("sf0.001"))
+    assert _rows(ingestion_stream.streamed_findings(spark, sink)) == _rows(batch) == _rows(whole)
