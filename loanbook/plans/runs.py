@@ -115,9 +115,11 @@ def _run(tables, root, ctx, name, compute, stop_after=None):
     sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.PROCESSING, attempt=attempt)
     try:
         outputs = compute()
-        sinks.write_findings(outputs.pop("findings"), root, ctx.run_id, attempt)
+        stored = sinks.write_findings(outputs.pop("findings"), root, ctx.run_id, attempt)
         if stop_after == "findings":
             raise RunInterrupted("stopped after writing findings")
+        # An output given as a function is built from the stored findings.
+        outputs = {k: (v if isinstance(v, DataFrame) else v(stored)) for k, v in outputs.items()}
         sinks.publish_tables(outputs, root, ctx.run_id, attempt)
         if stop_after == "publish":
             raise RunInterrupted("stopped after writing tables")
@@ -206,23 +208,17 @@ def portfolio_outputs(
     selected = reports.loans_by_date_range(
         book, window.start, window.end, window.foreclosure_status, window.foreclosure_start
     )
-    summary = workflow_stage_counts(
-        ing["summary"],
-        gse,
-        over_cap,
-        methods,
-        pending,
-        eligibility.eligibility_summary(
-            book, tables["loan_modification"], tables["loan_status"], tables["property"], policy
-        ),
-        scored,
+    elig_summary = eligibility.eligibility_summary(
+        book, tables["loan_modification"], tables["loan_status"], tables["property"], policy
     )
+    summary = workflow_stage_counts(ing["summary"], gse, over_cap, methods, pending, elig_summary, scored)
     return {
         "findings": findings,
         "book": final_book,
         "costs": costs,
         "listing": selected,
         "stage_summary": summary,
+        "stage_inputs": (ing["summary"], elig_summary, scored),
     }
 
 
@@ -262,6 +258,50 @@ def workflow_stage_counts(ingest_summary, gse, over_cap, methods, pending, elig_
     return out.select("stage", F.col("count").cast("long").alias("count"), "status_text")
 
 
+# The findings each counted stage reports, by rule id.
+STAGE_RULES = {
+    "gse_refinance": ("G01", "G02", "G03"),
+    "foreclosure_costs": ("F02",),
+    "valuation_method": ("M01", "F06"),
+}
+
+
+def stage_counts_from_findings(stored: DataFrame, ingest_summary, elig_summary, scored) -> DataFrame:
+    """:func:`workflow_stage_counts` with the three check stages counted from
+    a run's stored findings (one scan) instead of recomputing the checks."""
+    rule = F.col("rule_id")
+    counts = stored.agg(
+        *[F.count_if(rule.isin(*ids)).alias(stage) for stage, ids in STAGE_RULES.items()]
+    ).first()
+    spark = stored.sparkSession
+
+    def fixed(stage, fmt):
+        return spark.range(1).select(
+            F.lit(stage).alias("stage"),
+            F.lit(int(counts[stage])).alias("count"),
+            F.format_string(fmt, F.lit(int(counts[stage]))).alias("status_text"),
+        )
+
+    rows = [
+        ingest_summary.select(F.lit("ingestion").alias("stage"), F.col("valid_loans").alias("count"), "status_text"),
+        fixed("gse_refinance", "Total invalid GSE eligibility entries found: %d"),
+        fixed("foreclosure_costs", "Total invalid foreclosure cost entries found: %d"),
+        fixed("valuation_method", "Total invalid Property Valuation Method and Foreclosure Cost entries found: %d"),
+        elig_summary.select(
+            F.lit("eligibility").alias("stage"), F.col("ineligible_rows").alias("count"), "status_text"
+        ),
+        scored.agg(F.count_if(F.col("selected")).alias("count")).select(
+            F.lit("risk_scoring").alias("stage"),
+            "count",
+            F.format_string("Processing completed. Total loans processed: %d", F.col("count")).alias("status_text"),
+        ),
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.select("stage", F.col("count").cast("long").alias("count"), "status_text")
+
+
 def portfolio_workflow(
     tables: LoanTables,
     root: str,
@@ -276,6 +316,10 @@ def portfolio_workflow(
     def compute():
         out = portfolio_outputs(tables, ctx, policy, on_fault, window)
         out["listing"] = reports.loan_listing(out["listing"])
+        inputs = out.pop("stage_inputs")
+        # Counted from the findings once they are stored, so the checks are
+        # not computed a second time for the summary.
+        out["stage_summary"] = lambda stored: stage_counts_from_findings(stored, *inputs)
         return out
 
     _run(tables, root, ctx, ctx.file_name, compute, stop_after)

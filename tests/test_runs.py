@@ -90,6 +90,10 @@ def test_portfolio_run_publishes_book_listing_and_summary(spark, small, store):
     assert set(summary) == {"ingestion", "gse_refinance", "foreclosure_costs", "valuation_method", "eligibility",
                             "risk_scoring"}
     assert summary["gse_refinance"] == findings.filter("rule_id LIKE 'G%'").count()
+    # counted from the stored findings, the summary equals the one computed
+    # from the checks themselves
+    lazy = runs.portfolio_outputs(small, on_fault=runs.QUARANTINE)["stage_summary"]
+    assert _rows(sinks.current_table(spark, store, "stage_summary")) == _rows(lazy)
     book = sinks.current_table(spark, store, "book")
     assert book.count() == book.select("loan_id").distinct().count()
 
