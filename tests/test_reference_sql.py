@@ -28,11 +28,10 @@ def test_job_matches_reference_sql(spark, name):
         assert total > 0
 
 
-@pytest.mark.parametrize(
-    "name", ["ingestion_findings", "eligibility_findings", "audit_primary_keys", "classify_loans", "staged_duplicate_report"]
-)
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_odd_tables_match(spark, name):
-    """The small copy with NULLs, repeated rows and repeated keys."""
+    """The small copy with NULLs, repeated rows and repeated keys; every job
+    returns rows there."""
     total, spark_only, duck_only = compare(getattr(jobs, name)(spark, data_dir("odd")), SQL[name], data_dir("odd"))
     assert not spark_only and not duck_only
     assert total > 0
