@@ -114,6 +114,14 @@ def test_propensity_scores_every_book_loan(spark):
     assert len(rows) == jobs._tables(spark, data_dir("sf0.01"))["loan"].count()
     assert all(0.0 <= r.propensity <= 1.0 for r in rows)
     assert 0.0 <= rows[0].holdout_auc <= 1.0
+    # the rows flagged held out are the rows the AUC was measured on: a rank
+    # AUC over them (ties counted half) gives the reported figure
+    held = [(r.propensity, r.delinquent) for r in rows if r.held_out]
+    assert held and all(d is not None for _, d in held)
+    pos = [p for p, d in held if d == 1.0]
+    neg = [p for p, d in held if d == 0.0]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    assert abs(wins / (len(pos) * len(neg)) - rows[0].holdout_auc) < 1e-6
 
 
 def test_propensity_learns_a_real_signal(spark):
