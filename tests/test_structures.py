@@ -196,3 +196,48 @@ def test_staged_duplicate_report_counts_every_repeat(spark):
     got = {r.loan_id: r.staged_rows for r in jobs.staged_duplicate_report(spark, data_dir("sf0.001")).collect()}
     assert got == {k: n for k, n in per_id.items() if n > 1}
     assert got
+
+
+def _depth(line: str) -> int:
+    return next(i for i, ch in enumerate(line) if ch.isalnum())
+
+
+def _raw_shuffles_of(plan: str, key: str, table: str) -> list[str]:
+    """Exchanges on ``key`` below which a scan of ``table`` is reached with no
+    aggregate in between (raw rows shuffled on that key)."""
+    lines = [ln for ln in plan.splitlines() if ln.strip()]
+    bad = []
+    for i, line in enumerate(lines):
+        if f"Exchange hashpartitioning({key}" not in line:
+            continue
+        d = _depth(line)
+        end = next((j for j in range(i + 1, len(lines)) if _depth(lines[j]) <= d), len(lines))
+        for leaf in range(i + 1, end):
+            if "Scan parquet" not in lines[leaf] or f"/{table}.parquet" not in lines[leaf]:
+                continue
+            # walk up from the scan to the exchange, looking for an aggregate
+            node, aggregated = leaf, False
+            while node > i:
+                parent = max(j for j in range(i, node) if _depth(lines[j]) < _depth(lines[node]))
+                aggregated = aggregated or "HashAggregate" in lines[parent] and parent != i
+                node = parent
+            if not aggregated:
+                bad.append(line.strip())
+    return bad
+
+
+@pytest.mark.parametrize("limit", [0, 2_000_000])
+def test_comparables_are_aggregated_before_any_shuffle_on_property(spark, limit):
+    """One property may hold a large share of the comparable sales: whether
+    the batch keys are broadcast or not, raw comparable rows never meet a
+    shuffle on property_id."""
+    from loanbook.operators import ingestion
+
+    t = jobs._tables(spark, data_dir("sf0.01"))
+    enriched = ingestion.enrich(
+        t["loan_staging"], t["property"], t["comparable_sales"], t["borrower"], t["market_rate"],
+        t["mapping_file"], broadcast_key_limit=limit,
+    )
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    assert "comparable_sales.parquet" in plan
+    assert _raw_shuffles_of(plan, "property_id", "comparable_sales") == []
