@@ -62,22 +62,33 @@ RULES = {
 }
 
 
+# The cost-side id lists of the semi and anti joins are made distinct first:
+# a distinct is an aggregate, so a loan with very many cost rows is combined
+# map-side instead of reaching one join task as raw rows (adaptive execution
+# can split only the loan side of such joins).
+
+
 def _with_status(loans: DataFrame, status: str) -> DataFrame:
     return loans.filter(F.col("foreclosure_status") == status).select("loan_id")
 
 
 def foreclosure_cost_totals(loans: DataFrame, costs: DataFrame) -> DataFrame:
-    """Total cost per active foreclosure and cost type, over all statuses."""
+    """Total cost per active foreclosure and cost type, over all statuses.
+
+    The costs are summed before they meet the loans: partial sums combine a
+    loan with very many cost rows map-side, so no raw cost rows are shuffled
+    on the loan id.
+    """
     active = _with_status(loans, ACTIVE)
-    return (
+    totals = (
         costs.filter(F.col("cost_type").isNotNull())
-        .join(active, "loan_id", "left_semi")
         .groupBy("loan_id", "cost_type")
         .agg(
             F.sum("cost_amount").cast(T.DecimalType(22, 2)).alias("total_cost"),
             F.count(F.lit(1)).alias("cost_rows"),
         )
     )
+    return totals.join(active, "loan_id", "left_semi")
 
 
 def foreclosure_cost_over_cap(totals: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -107,7 +118,9 @@ def foreclosure_cost_type_missing(
     """
     required = F.array(*[F.lit(t) for t in policy.required_cost_types])
     wanted = _with_status(loans, ACTIVE).select("loan_id", F.explode(required).alias("cost_type"))
-    present = costs.select("loan_id", "cost_type").filter(F.col("cost_type").isin(*policy.required_cost_types))
+    present = (
+        costs.select("loan_id", "cost_type").filter(F.col("cost_type").isin(*policy.required_cost_types)).distinct()
+    )
     missing = wanted.join(present, ["loan_id", "cost_type"], "left_anti")
     check = Check(
         RULES["F03"],
@@ -120,14 +133,16 @@ def foreclosure_cost_type_missing(
 
 def completed_with_unpaid_costs(loans: DataFrame, costs: DataFrame, as_of: datetime) -> DataFrame:
     """F04 (optional): a completed foreclosure has a cost not paid."""
-    unpaid = costs.filter(F.col("cost_status").isNotNull() & (F.col("cost_status") != "Paid")).select("loan_id")
+    unpaid = (
+        costs.filter(F.col("cost_status").isNotNull() & (F.col("cost_status") != "Paid")).select("loan_id").distinct()
+    )
     hits = _with_status(loans, COMPLETED).join(unpaid, "loan_id", "left_semi")
     return emit_findings(hits, [Check(RULES["F04"], F.lit(True))], as_of)
 
 
 def completed_without_costs(loans: DataFrame, costs: DataFrame, as_of: datetime) -> DataFrame:
     """F05 (optional): a completed foreclosure has no cost rows at all."""
-    hits = _with_status(loans, COMPLETED).join(costs.select("loan_id"), "loan_id", "left_anti")
+    hits = _with_status(loans, COMPLETED).join(costs.select("loan_id").distinct(), "loan_id", "left_anti")
     return emit_findings(hits, [Check(RULES["F05"], F.lit(True))], as_of)
 
 
@@ -137,7 +152,7 @@ def required_pending_cost_missing(
     """an active foreclosure has no pending cost of any required type."""
     pending = costs.filter(
         (F.col("cost_status") == "Pending") & F.col("cost_type").isin(*policy.required_cost_types)
-    ).select("loan_id")
+    ).select("loan_id").distinct()
     hits = _with_status(loans, ACTIVE).join(pending, "loan_id", "left_anti")
     return emit_findings(hits, [Check(RULES["F06"], F.lit(True))], as_of)
 
