@@ -2,12 +2,15 @@
 
 On a cluster the folder named by ``spark.checkpoint.dir`` is shared by every
 executor, so checkpoints, run snapshots and the findings store live beneath
-it.  A job never invents a machine-local folder; when nothing is configured it
-stops with a message saying what to set.
+it.  A job never invents a machine-local folder on a cluster; when nothing is
+configured there it stops with a message saying what to set.  A local-mode
+session runs every executor thread on one machine, so there a fresh temporary
+folder is shared by all of them and is taken when nothing is configured.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +19,11 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder configured for this session.
 
-    ``spark.checkpoint.dir`` when set, else the context's checkpoint folder.
-    The warehouse directory is not used: its default is a folder in the
-    driver's working directory, which executors on other machines cannot see.
+    ``spark.checkpoint.dir`` when set, else the context's checkpoint folder,
+    else (local mode only) a fresh temporary folder, which becomes the
+    context's checkpoint folder.  The warehouse directory is not used: its
+    default is a folder in the driver's working directory, which executors on
+    other machines cannot see.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -26,6 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="loanbook-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder configured: set spark.checkpoint.dir to a folder every executor can reach"
     )
