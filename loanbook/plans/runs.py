@@ -222,27 +222,34 @@ def portfolio_outputs(
     }
 
 
-def workflow_stage_counts(ingest_summary, gse, over_cap, methods, pending, elig_summary, scored) -> DataFrame:
-    """One row per stage with its count and status sentence.
+# Status sentence of each check stage.
+STAGE_TEXTS = {
+    "gse_refinance": "Total invalid GSE eligibility entries found: %d",
+    "foreclosure_costs": "Total invalid foreclosure cost entries found: %d",
+    "valuation_method": "Total invalid Property Valuation Method and Foreclosure Cost entries found: %d",
+}
 
-    Each stage is a global aggregate, so a stage with nothing to report still
-    yields its row.
-    """
+# The findings each check stage reports, by rule id.
+STAGE_RULES = {
+    "gse_refinance": ("G01", "G02", "G03"),
+    "foreclosure_costs": ("F02",),
+    "valuation_method": ("M01", "F06"),
+}
 
-    def count_of(df, stage, fmt):
-        return df.agg(F.count(F.lit(1)).alias("count")).select(
-            F.lit(stage).alias("stage"), "count", F.format_string(fmt, F.col("count")).alias("status_text")
-        )
 
+def _stage_rows(ingest_summary, check_counts: dict[str, DataFrame], elig_summary, scored) -> DataFrame:
+    """The six stage rows; ``check_counts`` maps each check stage to a
+    one-row frame with its ``count``."""
     rows = [
-        ingest_summary.select(F.lit("ingestion").alias("stage"), F.col("valid_loans").alias("count"), "status_text"),
-        count_of(gse, "gse_refinance", "Total invalid GSE eligibility entries found: %d"),
-        count_of(over_cap, "foreclosure_costs", "Total invalid foreclosure cost entries found: %d"),
-        count_of(
-            methods.unionByName(pending),
-            "valuation_method",
-            "Total invalid Property Valuation Method and Foreclosure Cost entries found: %d",
-        ),
+        ingest_summary.select(F.lit("ingestion").alias("stage"), F.col("valid_loans").alias("count"), "status_text")
+    ]
+    for stage, fmt in STAGE_TEXTS.items():
+        rows.append(
+            check_counts[stage].select(
+                F.lit(stage).alias("stage"), "count", F.format_string(fmt, F.col("count")).alias("status_text")
+            )
+        )
+    rows += [
         elig_summary.select(
             F.lit("eligibility").alias("stage"), F.col("ineligible_rows").alias("count"), "status_text"
         ),
@@ -258,48 +265,25 @@ def workflow_stage_counts(ingest_summary, gse, over_cap, methods, pending, elig_
     return out.select("stage", F.col("count").cast("long").alias("count"), "status_text")
 
 
-# The findings each counted stage reports, by rule id.
-STAGE_RULES = {
-    "gse_refinance": ("G01", "G02", "G03"),
-    "foreclosure_costs": ("F02",),
-    "valuation_method": ("M01", "F06"),
-}
+def workflow_stage_counts(ingest_summary, gse, over_cap, methods, pending, elig_summary, scored) -> DataFrame:
+    """One row per stage with its count and status sentence.
+
+    Each stage is a global aggregate, so a stage with nothing to report still
+    yields its row.
+    """
+    found = {"gse_refinance": gse, "foreclosure_costs": over_cap, "valuation_method": methods.unionByName(pending)}
+    counts = {stage: df.agg(F.count(F.lit(1)).alias("count")) for stage, df in found.items()}
+    return _stage_rows(ingest_summary, counts, elig_summary, scored)
 
 
 def stage_counts_from_findings(stored: DataFrame, ingest_summary, elig_summary, scored) -> DataFrame:
     """:func:`workflow_stage_counts` with the three check stages counted from
     a run's stored findings (one scan) instead of recomputing the checks."""
     rule = F.col("rule_id")
-    counts = stored.agg(
-        *[F.count_if(rule.isin(*ids)).alias(stage) for stage, ids in STAGE_RULES.items()]
-    ).first()
+    row = stored.agg(*[F.count_if(rule.isin(*ids)).alias(stage) for stage, ids in STAGE_RULES.items()]).first()
     spark = stored.sparkSession
-
-    def fixed(stage, fmt):
-        return spark.range(1).select(
-            F.lit(stage).alias("stage"),
-            F.lit(int(counts[stage])).alias("count"),
-            F.format_string(fmt, F.lit(int(counts[stage]))).alias("status_text"),
-        )
-
-    rows = [
-        ingest_summary.select(F.lit("ingestion").alias("stage"), F.col("valid_loans").alias("count"), "status_text"),
-        fixed("gse_refinance", "Total invalid GSE eligibility entries found: %d"),
-        fixed("foreclosure_costs", "Total invalid foreclosure cost entries found: %d"),
-        fixed("valuation_method", "Total invalid Property Valuation Method and Foreclosure Cost entries found: %d"),
-        elig_summary.select(
-            F.lit("eligibility").alias("stage"), F.col("ineligible_rows").alias("count"), "status_text"
-        ),
-        scored.agg(F.count_if(F.col("selected")).alias("count")).select(
-            F.lit("risk_scoring").alias("stage"),
-            "count",
-            F.format_string("Processing completed. Total loans processed: %d", F.col("count")).alias("status_text"),
-        ),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("stage", F.col("count").cast("long").alias("count"), "status_text")
+    counts = {stage: spark.range(1).select(F.lit(int(row[stage])).alias("count")) for stage in STAGE_RULES}
+    return _stage_rows(ingest_summary, counts, elig_summary, scored)
 
 
 def portfolio_workflow(
