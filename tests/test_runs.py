@@ -69,6 +69,22 @@ def test_findings_store_replaces_a_retried_run(spark, small, store):
     assert sinks.read_findings(spark, store, 8).count() == 3
 
 
+def test_uncommitted_findings_are_not_read(spark, store):
+    """Rows of an attempt stopped between its write and its commit marker stay
+    invisible; the committed attempt is what readers get."""
+    findings = jobs.ingestion_findings(spark, data_dir("sf0.001"))
+    committed = sinks.write_findings(findings.limit(5), store, 3).count()
+    # an attempt that wrote its rows and stopped before committing
+    (
+        findings.withColumns({"run_id": F.lit(3).cast("long"), "attempt": F.lit(sinks.new_attempt())})
+        .write.mode("append")
+        .partitionBy("run_id", "attempt")
+        .parquet(f"{store}/findings")
+    )
+    assert sinks.read_findings(spark, store, 3).count() == committed == 5
+    assert sinks.read_findings(spark, store, 4).count() == 0
+
+
 def test_stream_equals_batch_and_resumes(spark, small, store):
     source = f"{data_dir('sf0.001')}/loan_staging*.parquet"
     sink, checkpoint = f"{store}/findings", f"{store}/checkpoint"
