@@ -407,7 +407,7 @@ def enrich_with(staged: DataFrame, lookups: dict[str, DataFrame], policy: Policy
     return df.withColumn("finding_count", F.when(c("_row_fault"), F.lit(0)).otherwise(fired_count).cast("int"))
 
 
-def _checks(rule_ids) -> list[Check]:
+def _rule_checks(rule_ids) -> list[Check]:
     ltv = F.col("computed_ltv")
     extra = {
         "I03": dict(
@@ -434,7 +434,7 @@ def _checks(rule_ids) -> list[Check]:
 
 def findings_of(enriched: DataFrame, as_of: datetime, rule_ids=RULE_IDS, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Findings of the given ingestion rules; faulted rows yield none."""
-    return emit_findings(enriched.filter(~F.col("_row_fault")), _checks(list(rule_ids)), as_of)
+    return emit_findings(enriched.filter(~F.col("_row_fault")), _rule_checks(list(rule_ids)), as_of)
 
 
 def classify(enriched: DataFrame, book: DataFrame | None) -> DataFrame:
