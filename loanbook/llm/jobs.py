@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.decontamination import benchmark_hits as find_benchmark_hits
 from loanbook.llm.line_dedup import keep_bitmaps, keep_lines
 from loanbook.llm.mixing import mix_sources
+from loanbook.llm.quality import judge_quality
+from loanbook.llm.repeated_passages import repeated_spans, without_spans
 from loanbook.llm.secret_scan import ACCESS, ASSIGN, FORMAT, HEX, find_secrets
 from loanbook.llm.token_counts import count_tokens
 
@@ -38,6 +40,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(_read(spark, tables_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures and verdict of each document, sources taken as hosts."""
+    return judge_quality(_read(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of 35 words that the corpus has elsewhere."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = without_spans(docs, repeated_spans(docs))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents' words inside passages of benchmark items, and the items."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")

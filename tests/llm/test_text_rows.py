@@ -15,6 +15,8 @@ from loanbook.llm.automata import infer
 from loanbook.llm.decontamination import benchmark_hits, without_benchmark
 from loanbook.llm.line_dedup import keep_bitmaps, keep_lines
 from loanbook.llm.mixing import mix_sources
+from loanbook.llm.quality import judge_quality
+from loanbook.llm.repeated_passages import repeated_spans, without_spans
 from loanbook.llm.secret_scan import find_secrets
 from loanbook.llm.token_counts import count_tokens, joined_fields
 
@@ -166,6 +168,74 @@ def test_mix_of_odd_rows(spark):
     check_mix(got)
 
 
+# --- quality
+
+
+def expected_quality(text):
+    text = text or ""
+    w = words(text)
+    windows = Counter(zip(w, w[1:], w[2:], strict=False))
+    repeated = {j for i in range(len(w) - 2) if windows[tuple(w[i : i + 3])] > 1 for j in range(i, i + 3)}
+    lines = [x for x in text.split("\n") if words(x)]
+    failed = len(w) < 50 or 100 * len(repeated) > 50 * len(w)
+    return len(w), len("".join(w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed
+
+
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+
+
+def test_quality_figures_of_a_table(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    texts = {i: t for i, t, _ in rows_of(spark, folder)}
+    rows = jobs.document_quality(spark, folder).collect()
+    assert {r.doc_id: tuple(r[c] for c in FIGURES) for r in rows} == {i: expected_quality(t) for i, t in texts.items()}
+    assert all(r.kept for r in rows if not r.base_failed and not r.n_host_words)
+
+
+def test_quality_of_odd_texts_and_host_lines(spark):
+    own = lambda i: " ".join(f"word{i}x{j}" for j in range(60))
+    menu = " ".join(f"menu{j}" for j in range(60))
+    texts = [None, "", " \t\n", "a b c a b c", "\x0b#é&\n\n", "x " * 30_000]
+    texts += [f"{own(i)}\n{menu}" if i % 2 else own(i) for i in range(40)] + [f"{menu.upper()}\n MENU0\n{menu}"]
+    rows = judge_quality(make(spark, texts), min_documents=10).collect()
+    assert {r.doc_id: tuple(r[c] for c in FIGURES) for r in rows} == {i: expected_quality(t) for i, t in enumerate(texts)}
+    by_id = {r.doc_id: r for r in rows}
+    assert by_id[7].n_host_words == 60 and by_id[7].kept and by_id[6].n_host_words == 0
+    assert by_id[46].n_host_words == 120 and not by_id[46].kept
+    assert judge_quality(make(spark, [])).count() == 0
+
+
+# --- repeated passages
+
+
+def expected_passages(texts, size):
+    windows = Counter(tuple(w[i : i + size]) for t in texts if (w := words(t)) for i in range(len(w) - size + 1))
+    out = []
+    for t in texts:
+        w = words(t)
+        gone = {j for i in range(len(w) - size + 1) if windows[tuple(w[i : i + size])] > 1 for j in range(i, i + size)}
+        out.append((len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
+    return out
+
+
+def test_repeated_passages_of_a_table(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs = rows_of(spark, folder)
+    want = {i: (n, gone, sha(left)) for (i, *_), (n, gone, left) in zip(docs, expected_passages([t for _, t, _ in docs], 35), strict=True)}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in jobs.repeated_passages(spark, folder).collect()}
+    assert got == want and any(gone for _, gone, _ in got.values())
+
+
+def test_repeated_passages_in_odd_rows(spark):
+    texts = [None, "", "a b c d", "x a b c y", "a\nb\tc", "q q q q q q", "A b c", "one two three four one two three", "z " * 70_000, "k l m", "k l m"]
+    rows = [(None if i in (3, 4) else i, t) for i, t in enumerate(texts)] + [(2, "other a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id or -1, r.n_words, r.n_removed, r.text) for r in without_spans(docs, repeated_spans(docs, 3)).collect())
+    want = expected_passages([t for _, t in rows], 3)
+    assert got == sorted((i or -1, *w) for (i, _), w in zip(rows, want, strict=True))
+    assert repeated_spans(docs.limit(0)).count() == 0
+
+
 # --- benchmark passages
 
 
