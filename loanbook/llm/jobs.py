@@ -17,6 +17,8 @@ from loanbook.llm.quality import judge_quality
 from loanbook.llm.repeated_passages import repeated_spans, without_spans
 from loanbook.llm.secret_scan import ACCESS, ASSIGN, FORMAT, HEX, find_secrets
 from loanbook.llm.token_counts import count_tokens
+from loanbook.llm.warc import read_archives, write_archives
+from loanbook.sources.storage import new_store
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,6 +54,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to WARC archives in the shared folder, as read back there."""
+    pages = _read(spark, tables_dir, "pages")
+    folder = new_store(spark, "warc")
+    records = read_archives(write_archives(pages, folder), folder).filter("last")
+    id_type = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("page_id").cast(id_type).alias("page_id"),
+        F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"),
+    )
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents' words inside passages of benchmark items, and the items."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
