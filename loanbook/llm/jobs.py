@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.decontamination import benchmark_hits as find_benchmark_hits
 from loanbook.llm.line_dedup import keep_bitmaps, keep_lines
 from loanbook.llm.mixing import mix_sources
+from loanbook.llm.near_duplicates import near_duplicate_groups
 from loanbook.llm.quality import judge_quality
 from loanbook.llm.repeated_passages import repeated_spans, without_spans
 from loanbook.llm.secret_scan import ACCESS, ASSIGN, FORMAT, HEX, find_secrets
@@ -42,6 +43,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(_read(spark, tables_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with three quarters of their word runs in common."""
+    return near_duplicate_groups(_read(spark, tables_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures and verdict of each document, sources taken as hosts."""
     return judge_quality(_read(spark, tables_dir, "documents"))
