@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.decontamination import benchmark_hits as find_benchmark_hits
+from loanbook.llm.language_id import held_out, learn_languages, predict_languages
 from loanbook.llm.line_dedup import keep_bitmaps, keep_lines
 from loanbook.llm.mixing import mix_sources
 from loanbook.llm.near_duplicates import near_duplicate_groups
@@ -43,6 +44,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(_read(spark, tables_dir, "documents"))
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document, and whether it was held out."""
+    docs = _read(spark, tables_dir, "documents")
+    found = predict_languages(docs.select("doc_id", "text"), learn_languages(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with three quarters of their word runs in common."""
     return near_duplicate_groups(_read(spark, tables_dir, "documents"))

@@ -161,3 +161,14 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in names], names)
 
     return joined.mapInArrow(applied, joined.drop("_keep").schema)
+
+
+def without_shared_lines(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents with shared lines in the first of them only.
+
+    Documents of which nothing but white space is left go.  The columns are
+    those of ``docs``; ``n_lines`` and ``n_dropped`` may not be among them.
+    """
+    kept = keep_lines(docs, keep_bitmaps(docs, text=text, **options), text=text)
+    left = (F.col("n_dropped") == 0) | F.col(f"`{text}`").rlike(r"[^\x20\x09-\x0D]")
+    return kept.filter(left).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -102,6 +102,27 @@ def _thresholds(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return settled.select("number", "copies", "bits", "limit")
 
 
+def _mixed(docs: DataFrame, weights: tuple[float, ...], share: float, max_repeats: int, doc_id: str, text: str, source: str) -> DataFrame:
+    """(doc_id, text_key, source, size, source_size, target, repeats) of each row."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    identity, words = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
+    rows = docs.select(
+        identity.alias("doc_id"),
+        F.xxhash64(words).alias("text_key"),
+        F.col(f"`{source}`").alias("source"),
+        F.coalesce(F.regexp_count(words, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.when(identity.isNull(), F.xxhash64(words)).otherwise(F.xxhash64(identity)).alias("key"),
+    ).checkpoint()
+    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats).checkpoint()
+    keyed = sources.withColumnRenamed("source", "_source")
+    rows = rows.join(keyed, rows["source"].eqNullSafe(keyed["_source"])).drop("_source", "weight")
+    once_more = (F.col("bits") > 0) & (F.expr("shiftrightunsigned(key, 64 - bits)") < F.col("limit"))
+    repeats = F.col("copies") + once_more.cast("long")
+    return rows.join(_thresholds(rows, sources), "number").select(
+        "doc_id", "text_key", "source", "size", "source_size", "target", repeats.alias("repeats")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
@@ -123,17 +144,20 @@ def mix_sources(
     and a source without words gets none.  Rows without an id are placed by
     their text.  Rows alike in both are taken together, as are repeated rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    identity, words = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
-    rows = docs.select(
-        identity.alias("doc_id"),
-        F.col(f"`{source}`").alias("source"),
-        F.coalesce(F.regexp_count(words, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.when(identity.isNull(), F.xxhash64(words)).otherwise(F.xxhash64(identity)).alias("key"),
-    ).checkpoint()
-    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats).checkpoint()
-    keyed = sources.withColumnRenamed("source", "_source")
-    rows = rows.join(keyed, rows["source"].eqNullSafe(keyed["_source"])).drop("_source", "weight")
-    once_more = (F.col("bits") > 0) & (F.expr("shiftrightunsigned(key, 64 - bits)") < F.col("limit"))
-    taken = F.col("size") * (F.col("copies") + once_more.cast("long"))
-    return rows.join(_thresholds(rows, sources), "number").select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    mixed = _mixed(docs, weights, share, max_repeats, doc_id, text, source)
+    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def mixed_documents(
+    docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.0, max_repeats: int = 3, doc_id: str = "doc_id", text: str = "text", source: str = "source"
+) -> DataFrame:
+    """The documents of the mix, with ``repeats``: how often each is to be read.
+
+    A column of that name is replaced; see :func:`mix_sources`.
+    """
+    mixed = _mixed(docs, weights, share, max_repeats, doc_id, text, source).filter("repeats > 0")
+    mixed = mixed.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("source").alias("_source"), "repeats").distinct()
+    mixed = mixed.hint("shuffle_hash")
+    docs = docs.drop("repeats")
+    same = docs[f"`{doc_id}`"].eqNullSafe(mixed["_id"]) & (F.xxhash64(docs[f"`{text}`"]) == mixed["_key"]) & docs[f"`{source}`"].eqNullSafe(mixed["_source"])
+    return docs.join(mixed, same).drop("_id", "_key", "_source")
