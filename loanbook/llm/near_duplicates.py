@@ -30,9 +30,10 @@ from loanbook.sources.storage import ensure_checkpoint_dir
 # Coordinates in a band, and the chance to miss a pair at the threshold.
 BAND_ROWS, MISS = 4, 1e-5
 
-# Coordinates of the finer signature, one byte each, and how many standard
-# deviations below the threshold a pair may look and still be compared.
-SKETCH, DEVIATIONS = 512, 5
+# Coordinates of the finer signature, of which one bit each is kept, and how
+# many standard deviations below the threshold a pair may look and still be
+# compared (4.3 miss about as many pairs as the bands do).
+SKETCH, DEVIATIONS = 4096, 4.3
 
 # Members of a bucket that meet in one task.
 BLOCK = 2048
@@ -118,28 +119,39 @@ def _signed(size: int, bands: int):
     return signed
 
 
-def _sketched(size: int):
+def _sketched(size: int, bands: int):
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch):
                 sets = shingle_sets(part.column("text"), size)
-                fine = signatures(np.concatenate(sets), _offsets(sets), SKETCH).astype(np.uint8)
+                fine = signatures(np.concatenate(sets), _offsets(sets), SKETCH)
+                bits = np.packbits((fine & np.uint32(1)).astype(bool), axis=0).T
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([x.tobytes() for x in fine.T], pa.binary())],
-                    ["node", "shingles", "sketch"],
+                    [
+                        part.column("node"),
+                        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                        pa.array([x.tobytes() for x in bits], pa.binary()),
+                        pa.array(list(band_keys(fine[: bands * BAND_ROWS])), pa.list_(pa.int64())),
+                    ],
+                    ["node", "shingles", "sketch", "bands"],
                 )
 
     return sketched
 
 
 def _likely_pairs(percent: int):
-    """Pairs of one block of a bucket that are apart and look similar enough."""
-    share = percent / 100
-    least = SKETCH * share - DEVIATIONS * math.sqrt(SKETCH * share * (1 - share))
+    """Pairs of one block of a bucket that are apart and look similar enough.
+
+    A pair that meets in several buckets counts in the first of its bands.
+    """
+    differ = (1 - percent / 100) / 2  # as different minima still have equal bits half of the time
+    most = SKETCH * differ + DEVIATIONS * math.sqrt(SKETCH * differ * (1 - differ))
 
     def paired(rows: pa.Table) -> tuple[list, list]:
         nodes, sizes = rows.column("node").to_pylist(), rows.column("size").to_numpy()
-        fine = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        fine = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
+        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        bucket = rows.column("bucket")[0].as_py()
         groups = np.unique(rows.column("component").to_pylist(), return_inverse=True)[1]
         sides = rows.column("side").to_numpy()
         crossing = sides.min() != sides.max()
@@ -147,7 +159,8 @@ def _likely_pairs(percent: int):
         for i in range(len(nodes) - 1):
             others = i + 1 + np.flatnonzero((groups[i + 1 :] != groups[i]) & (not crossing or sides[i + 1 :] != sides[i]))
             others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
-            others = others[np.count_nonzero(fine[others] == fine[i], axis=1) >= least]
+            others = others[np.bitwise_count(fine[others] ^ fine[i]).sum(axis=1, dtype=np.int64) <= most]
+            others = others[bands[i, np.argmax(bands[others] == bands[i], axis=1)] == bucket]
             a += [nodes[i]] * len(others)
             b += [nodes[j] for j in others]
         return a, b
@@ -213,11 +226,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, doc
 
     sources = members.select("node", "row").distinct().select("node", F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key")).hint("shuffle_hash")
     same = picked["doc_id"].eqNullSafe(sources["_id"]) & (picked["text_key"] == sources["_key"])
-    sets = picked.join(sources, same).select("node", "text").mapInArrow(_sketched(size), "node binary, shingles array<long>, sketch binary").checkpoint()
+    sets = picked.join(sources, same).select("node", "text").mapInArrow(_sketched(size, bands), "node binary, shingles array<long>, sketch binary, bands array<long>").checkpoint()
 
     pairs = members.filter(F.col("node") != F.col("pivot")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     grouped = connected_components(_links(pairs, sets, percent))
-    apart = _apart(members, grouped).join(sets.select("node", "sketch"), "node")
+    apart = _apart(members, grouped).join(sets.select("node", "sketch", "bands"), "node")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = apart.repartition(partitions, "block").sortWithinPartitions("block").mapInArrow(_likely_pairs(percent), "a binary, b binary")
     links = _links(pairs, sets, percent)
@@ -243,7 +256,7 @@ def _apart(members: DataFrame, grouped: DataFrame) -> DataFrame:
     return (
         labelled.join(mixed_ones, "bucket")
         .select("bucket", "node", "size", "component", own.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-        .select("node", "size", "component", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("block"))
+        .select("bucket", "node", "size", "component", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("block"))
     )
 
 
