@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.schemas import DOMAINS, LOAN_REFERENCES, PRIMARY_KEYS, REQUIRED_COLUMNS, max_length, schema
+from loanbook.sources.readers import fitted
 
 
 def _as_text(col: Column, dtype: T.DataType) -> Column:
@@ -116,7 +117,7 @@ def audit_columns(df: DataFrame, table: str) -> DataFrame:
             items.append(F.when(F.length(value) > limit, issue(f.name, "too_long", value)))
         if source != f.dataType and not isinstance(f.dataType, T.StringType):
             raw = F.when(F.trim(value) != "", col) if isinstance(source, T.StringType) else col
-            items.append(F.when(raw.isNotNull() & raw.try_cast(f.dataType).isNull(), issue(f.name, "bad_type", value)))
+            items.append(F.when(raw.isNotNull() & fitted(col, source, f.dataType).isNull(), issue(f.name, "bad_type", value)))
     out_schema = "table_name string, column_name string, row_key string, problem string, value string"
     if not items:
         return df.sparkSession.createDataFrame([], out_schema)

@@ -11,15 +11,12 @@ from loanbook.policy import DEFAULT_CONTEXT, RunContext
 
 
 def next_ids(new: DataFrame, current: DataFrame | None, key: str, natural_key: list[str]) -> DataFrame:
-    """Give rows with a NULL ``key`` new ids above every id in ``current``.
+    """Give rows with a NULL ``key`` new ids above every id in ``current`` and ``new``.
 
     New ids are distinct and follow ascending ``natural_key`` order.  Rows that
-    already carry a key keep it.  The current maximum is one aggregate value.
+    already carry a key keep it.  The maxima are one aggregate value each.
     """
-    start = 1
-    if current is not None:
-        top = current.agg(F.max(key)).first()[0]
-        start = (top or 0) + 1
+    start = 1 + max(df.agg(F.max(key)).first()[0] or 0 for df in (current, new) if df is not None)
     cols = new.columns
     missing = new.filter(F.col(key).isNull())
     kept = new.filter(F.col(key).isNotNull())

@@ -49,6 +49,11 @@ def _tables(spark: SparkSession, tables_dir: str) -> LoanTables:
     return LoanTables(spark, tables_dir)
 
 
+def _as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table with the types of its file, which may not be the declared ones."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
 def _batch(spark: SparkSession, tables_dir: str) -> IngestionBatch:
     return IngestionBatch(_tables(spark, tables_dir), policy=POLICY, ctx=CTX)
 
@@ -175,7 +180,7 @@ def read_loan_inputs(spark, tables_dir):
 
 
 def conform_schema(spark, tables_dir):
-    return conform(_tables(spark, tables_dir)["loan_staging"], "loan_staging")
+    return conform(_as_stored(spark, tables_dir, "loan_staging"), "loan_staging")
 
 
 def ingest_loans(spark, tables_dir):
@@ -449,9 +454,8 @@ def audit_domains(spark, tables_dir):
 
 
 def audit_columns(spark, tables_dir):
-    t = _tables(spark, tables_dir)
     names = ("loan_staging", "loan", "property", "foreclosure_costs", "refinance_documents", "loan_status")
-    return _union([audits.audit_columns(t[n], n) for n in names])
+    return _union([audits.audit_columns(_as_stored(spark, tables_dir, n), n) for n in names])
 
 
 def staged_duplicate_report(spark, tables_dir):

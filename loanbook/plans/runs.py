@@ -3,10 +3,9 @@
 Both compute every output lazily first (:func:`ingestion_outputs`,
 :func:`portfolio_outputs`), then write them under the store root and finally
 log ``Success``; the outputs become visible to readers only with that event,
-so a run publishes all or nothing.  A run id that already succeeded is not
-run again, and rerunning an interrupted or failed run id writes a new attempt
-that replaces the partial one for every reader, so restarts never append twice
-and no file is deleted.
+so a run publishes all or nothing.  Rerunning a run id, finished or not, writes
+a new attempt that replaces the earlier one for every reader, so restarts never
+append twice, corrected rows take effect and no file is deleted.
 """
 
 from __future__ import annotations
@@ -104,13 +103,10 @@ def ingestion_outputs(
 def _run(tables, root, ctx, name, compute, stop_after=None):
     """Run ``compute`` and publish its outputs as one attempt of the run id.
 
-    A run id that already succeeded is skipped.  Any other state (never
-    started, stopped part-way, failed) starts a new attempt whose files sit
-    beside the earlier ones; readers follow only the committed attempt.
+    Every call starts a new attempt whose files sit beside the earlier ones;
+    readers follow only the attempt committed last.
     """
     spark = tables.spark
-    if sinks.run_status(spark, root, ctx.run_id) == sinks.SUCCESS:
-        return
     attempt = sinks.new_attempt()
     sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.PROCESSING, attempt=attempt)
     try:
@@ -157,7 +153,7 @@ def ingest_loans(
         return out
 
     _run(tables, root, ctx, ctx.file_name, compute, stop_after)
-    return sinks.current_table(tables.spark, root, "book")
+    return sinks.current_table(tables.spark, root, "book", ctx.run_id)
 
 
 def portfolio_outputs(

@@ -9,7 +9,7 @@ dropped, and the audit jobs report what was lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,22 @@ from loanbook.schemas import schema
 STAGED_TABLES = ("loan_staging", "external_loan_source_file")
 
 
+_EXACT = T.DecimalType(38, 10)
+
+
+def fitted(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``value`` as ``target``, or NULL where that would change a number.
+
+    Text is read without blanks around it; a blank text is no value.
+    """
+    if isinstance(source, T.StringType):
+        value = F.when(F.trim(value) != "", F.trim(value))
+    out = value.try_cast(target)
+    if isinstance(target, T.NumericType):
+        return F.when(out.cast(_EXACT) == value.try_cast(_EXACT), out)
+    return out
+
+
 def _column(df: DataFrame, field: T.StructField, empty_as_null: bool):
     present = {c.lower(): c for c in df.columns}
     name = present.get(field.name.lower())
@@ -32,9 +48,7 @@ def _column(df: DataFrame, field: T.StructField, empty_as_null: bool):
         return out.alias(field.name)
     if source == field.dataType:
         return col.alias(field.name)
-    if isinstance(source, T.StringType):
-        col = F.when(F.trim(col) == "", F.lit(None).cast("string")).otherwise(F.trim(col))
-    return col.try_cast(field.dataType).alias(field.name)
+    return fitted(col, source, field.dataType).alias(field.name)
 
 
 def typed(df: DataFrame, table: str) -> DataFrame:

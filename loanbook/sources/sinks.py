@@ -111,7 +111,9 @@ def read_findings(spark: SparkSession, root: str, run_id: int) -> DataFrame:
     attempt = _committed_attempt(spark, root, run_id)
     if attempt is None:
         return empty_findings(spark).withColumn("run_id", F.lit(None).cast("long"))
-    stored = spark.read.parquet(f"{root}/findings").filter((F.col("run_id") == int(run_id)) & (F.col("attempt") == attempt))
+    # The declared layout, as a store whose runs found nothing holds no file.
+    layout = T.StructType([*empty_findings(spark).schema.fields, T.StructField("run_id", T.LongType()), T.StructField("attempt", T.StringType())])
+    stored = spark.read.schema(layout).parquet(f"{root}/findings").filter((F.col("run_id") == int(run_id)) & (F.col("attempt") == attempt))
     cols = [c for c in stored.columns if c not in ("run_id", "attempt")]
     return stored.select(*cols, F.col("run_id").cast("long").alias("run_id"))
 
@@ -172,13 +174,18 @@ def publish_tables(outputs: dict[str, DataFrame], root: str, run_id: int, attemp
     return paths
 
 
-def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The snapshot of ``name`` from the latest successful run, if any."""
-    latest = _latest_events(spark, root)
-    if latest is None:
+def current_table(spark: SparkSession, root: str, name: str, run_id: int | None = None) -> DataFrame | None:
+    """The snapshot of ``name`` that was committed last, of one run or of all.
+
+    A run that is repeated keeps its last good snapshot until the new attempt
+    succeeds.
+    """
+    if not _exists(spark, f"{root}/run_log"):
         return None
-    ok = latest.filter(F.col("status") == SUCCESS).select("log_id", "attempt").collect()
-    for run_id, attempt in sorted(ok, reverse=True):
+    ok = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/run_log").filter(F.col("status") == SUCCESS)
+    if run_id is not None:
+        ok = ok.filter(F.col("log_id") == int(run_id))
+    for _, run_id, attempt in sorted(ok.select("event_seq", "log_id", "attempt").collect(), reverse=True):
         path = f"{root}/tables/{name}/run_id={int(run_id)}/attempt={attempt}"
         if _exists(spark, path):
             return spark.read.parquet(path)

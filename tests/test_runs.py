@@ -35,7 +35,7 @@ def test_restart_equals_one_run(spark, small, store):
     book = runs.ingest_loans(small, store, on_fault=runs.QUARANTINE)
     assert _rows(book) == _rows(expected)
     assert book.count() == book.select("loan_id").distinct().count()
-    # a second call with the same run id changes nothing
+    # a second call with the same run id replaces the first one's outputs
     again = runs.ingest_loans(small, store, on_fault=runs.QUARANTINE)
     assert again.count() == book.count()
     stored = sinks.read_findings(spark, store, 1)
@@ -46,7 +46,7 @@ def test_restart_equals_one_run(spark, small, store):
     # nothing was deleted: the interrupted attempts' findings are still on
     # disk, beside the committed one, and readers see the committed one only
     attempts = [d for d in os.listdir(os.path.join(store, "findings", "run_id=1")) if d.startswith("attempt=")]
-    assert len(attempts) == 3
+    assert len(attempts) == 4
 
 
 def test_abort_publishes_nothing_and_logs_error(spark, store):
