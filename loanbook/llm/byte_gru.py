@@ -11,60 +11,79 @@ from dataclasses import dataclass
 
 import numpy as np
 
-UNITS = 16
+UNITS = 8
 
 # Sequences go through the network in pieces of up to so many bytes, so many at a time.
 PIECE, TOGETHER = 128, 1024
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+def _squash(x: np.ndarray) -> np.ndarray:
+    """From -1 to 1 like the hyperbolic tangent, at a fraction of its time."""
+    size = np.abs(x)
+    size += 1
+    return np.divide(x, size, out=size)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return np.square(1 - np.abs(squashed))
 
 
 @dataclass
 class Layer:
-    """Inputs by byte (256 x 3 units), recurrent weights and the candidate's bias.
+    """Inputs by byte (256 x 3 units) and recurrent weights (3 units x units).
 
     The three parts are update gate, reset gate and candidate state.
     """
 
     inputs: np.ndarray
     weights: np.ndarray
-    bias: np.ndarray
-
-    def run(self, steps: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """States after each step for bytes (time x sequences)."""
-        n = len(self.bias)
-        h = np.zeros((steps.shape[1], n), np.float32)
-        states, saved = np.empty((*steps.shape, n), np.float32), []
-        for t, step in enumerate(steps):
-            x, u = self.inputs[step], h @ self.weights
-            gates = _sigmoid(x[:, : 2 * n] + u[:, : 2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            inner = u[:, 2 * n :] + self.bias
-            new = np.tanh(x[:, 2 * n :] + reset * inner)
+
+    def run(self, steps: np.ndarray, reading: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
+        """States before the first step and after each one (time x units x sequences).
+
+        ``steps`` has bytes (time x sequences); at each step the first
+        ``reading`` sequences have one.
+        """
+        n = self.weights.shape[1]
+        states, saved = np.zeros((len(steps) + 1, n, steps.shape[1]), np.float32), []
+        for t, (step, k) in enumerate(zip(steps, reading, strict=True)):
+            h, x = states[t, :, :k], self.inputs[step[:k]].T
+            u = self.weights @ h
+            gates, inner = u[: 2 * n], u[2 * n :]
+            gates += x[: 2 * n]
+            gates = _squash(gates)
+            gates *= 0.5
+            gates += 0.5
+            update, reset = gates[:n], gates[n:]
+            new = reset * inner
+            new += x[2 * n :]
+            new = _squash(new)
             if keep:
-                saved.append((h, update, reset, inner, new))
-            h = new + update * (h - new)
-            states[t] = h
+                saved.append((update, reset, inner, new))
+            after = np.subtract(h, new, out=states[t + 1, :, :k])
+            after *= update
+            after += new
         return states, saved
 
-    def gradients(self, steps: np.ndarray, saved: list, wanted: np.ndarray) -> list[np.ndarray]:
-        """Of all parameters, given the loss's gradient by state."""
-        by_input, by_weight, by_bias = np.zeros_like(self.inputs), np.zeros_like(self.weights), np.zeros_like(self.bias)
-        back = np.zeros_like(wanted[0])
+    def gradients(self, steps: np.ndarray, states: np.ndarray, saved: list, wanted: np.ndarray) -> list[np.ndarray]:
+        """Of all parameters, given the loss's gradient by state after each step."""
+        by_weight, back = np.zeros_like(self.weights), np.zeros_like(wanted[0])
+        by_step = np.empty((*steps.shape, len(self.weights)), np.float32)
         for t in range(len(steps) - 1, -1, -1):
-            h, update, reset, inner, new = saved[t]
+            h, (update, reset, inner, new) = states[t], saved[t]
             d = wanted[t] + back
-            d_new = d * (1 - update) * (1 - new * new)
-            d_inner = d_new * reset
-            d_gates = np.hstack([d * (h - new) * update * (1 - update), d_new * inner * reset * (1 - reset)])
-            np.add.at(by_input, steps[t], np.hstack([d_gates, d_new]))
-            d_u = np.hstack([d_gates, d_inner])
-            by_weight += h.T @ d_u
-            by_bias += d_inner.sum(axis=0)
-            back = d * update + d_u @ self.weights.T
-        return [by_input, by_weight, by_bias]
+            d_new = d * (1 - update) * _slope(new)
+            d_update = d * (h - new) * _slope(2 * update - 1) / 2
+            d_reset = d_new * inner * _slope(2 * reset - 1) / 2
+            by_step[t] = np.vstack([d_update, d_reset, d_new]).T
+            d_u = np.vstack([d_update, d_reset, d_new * reset])
+            by_weight += d_u @ h.T
+            back = d * update + self.weights.T @ d_u
+        order = np.argsort(steps, axis=None, kind="stable")
+        seen, first = np.unique(steps.ravel()[order], return_index=True)
+        by_input = np.zeros_like(self.inputs)
+        by_input[seen] = np.add.reduceat(by_step.reshape(len(order), -1)[order], first)
+        return [by_input, by_weight]
 
 
 @dataclass
@@ -72,15 +91,21 @@ class Labeller:
     labels: list[str]
     forward: Layer
     backward: Layer
-    output: np.ndarray  # two layers' units and a constant, by label
+    output: np.ndarray  # labels x both layers' units and a constant
 
     def parameters(self) -> list[np.ndarray]:
-        return [p for layer in (self.forward, self.backward) for p in (layer.inputs, layer.weights, layer.bias)] + [self.output]
-
-    def _probabilities(self, states: np.ndarray) -> np.ndarray:
-        scores = states @ self.output[:-1] + self.output[-1]
-        scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-        return scores / scores.sum(axis=-1, keepdims=True)
+        return [self.forward.inputs, self.forward.weights, self.backward.inputs, self.backward.weights, self.output]
+
+    def probabilities(self, ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Of each label at each byte (time x labels x sequences), from both layers' states there."""
+        n = ahead.shape[1]
+        scores = self.output[:, :n] @ ahead
+        scores += self.output[:, n:-1] @ behind
+        scores += self.output[:, -1:]
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
 
     def pooled(self, raw: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Mean label probabilities over all bytes of each text.
@@ -94,19 +119,18 @@ class Labeller:
         start = first[of] + nth * PIECE
         size = np.minimum(first[of + 1] - start, PIECE)
         out = np.zeros((len(sizes), len(self.labels)))
-        time = np.arange(PIECE)[:, None]
+        # Longest first, so that those with a byte at some place are the first ones.
         order = np.argsort(-size, kind="stable")
         for low in range(0, len(order), TOGETHER):
             part = order[low : low + TOGETHER]
             s, n = start[part], size[part]
-            t = time[: n[0]]
-            inside = t < n
-            ahead, _ = self.forward.run(raw[np.where(inside, s + t, s)])
-            behind, _ = self.backward.run(raw[np.where(inside, s + n - 1 - t, s)])
-            # Both layers' states at the same byte.
-            behind = np.take_along_axis(behind, np.where(inside, n - 1 - t, 0)[:, :, None], axis=0)
-            chances = self._probabilities(np.concatenate([ahead, behind], axis=2)) * inside[:, :, None]
-            np.add.at(out, of[part], chances.sum(axis=0))
+            time = np.arange(n[0])[:, None]
+            inside = time < n
+            steps, reading = raw[np.where(inside, s + time, s)], inside.sum(axis=1)
+            ahead, _ = self.forward.run(steps, reading)
+            behind, _ = self.backward.run(steps[::-1], reading[::-1])
+            chances = self.probabilities(ahead[1:], behind[:0:-1])
+            np.add.at(out, of[part], np.einsum("tls,ts->sl", chances, inside.astype(np.float32)))
         return out / np.maximum(sizes, 1)[:, None]
 
 
@@ -119,28 +143,26 @@ def train(texts: list[bytes], labels: list[str], steps: int = 500, length: int =
     names = sorted(set(labels))
     target = np.array([names.index(x) for x in labels])
     draw = lambda *shape: dice.normal(0, 0.25, shape).astype(np.float32)
-    layers = [Layer(draw(256, 3 * UNITS), draw(UNITS, 3 * UNITS), np.zeros(UNITS, np.float32)) for _ in range(2)]
-    model = Labeller(names, *layers, draw(2 * UNITS + 1, len(names)))
+    layers = [Layer(draw(256, 3 * UNITS), draw(3 * UNITS, UNITS)) for _ in range(2)]
+    model = Labeller(names, *layers, draw(len(names), 2 * UNITS + 1))
     parameters = model.parameters()
     means, squares = ([np.zeros_like(p) for p in parameters] for _ in range(2))
     raw, first = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(t) for t in texts])
-    room = np.diff(first) - length
+    room, all_read = np.diff(first) - length, np.full(length, batch)
     for step in range(1, steps + 1):
         chosen = dice.integers(0, len(texts), batch)
         start = first[chosen] + dice.integers(0, room[chosen] + 1)
         piece = raw[start + np.arange(length)[:, None]]
-        ahead, saved = model.forward.run(piece, keep=True)
-        behind, saved_back = model.backward.run(piece[::-1], keep=True)
-        states = np.concatenate([ahead, behind[::-1]], axis=2)
-        wrong = model._probabilities(states)
-        wrong[:, np.arange(batch), target[chosen]] -= 1
+        ahead, saved = model.forward.run(piece, all_read, keep=True)
+        behind, saved_back = model.backward.run(piece[::-1], all_read, keep=True)
+        wrong = model.probabilities(ahead[1:], behind[:0:-1])
+        wrong[:, target[chosen], np.arange(batch)] -= 1
         wrong /= length * batch
-        by_state = wrong @ model.output[:-1].T
-        flat = wrong.reshape(-1, len(names))
+        by_state = model.output[:, :-1].T @ wrong
         gradients = [
-            *model.forward.gradients(piece, saved, by_state[:, :, :UNITS]),
-            *model.backward.gradients(piece[::-1], saved_back, by_state[::-1, :, UNITS:]),
-            np.vstack([states.reshape(len(flat), -1).T @ flat, flat.sum(axis=0)]),
+            *model.forward.gradients(piece, ahead, saved, by_state[:, :UNITS]),
+            *model.backward.gradients(piece[::-1], behind, saved_back, by_state[::-1, UNITS:]),
+            np.hstack([np.einsum("tls,tus->lu", wrong, x, optimize=True) for x in (ahead[1:], behind[:0:-1])] + [wrong.sum(axis=(0, 2))[:, None]]),
         ]
         speed = rate * min(1, 2 * (1 - step / (steps + 1)))
         for p, g, m, s in zip(parameters, gradients, means, squares, strict=True):

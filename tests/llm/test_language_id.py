@@ -45,18 +45,19 @@ def test_pooling_covers_every_byte():
         total = np.zeros(2)
         for at in range(0, len(text), PIECE):
             piece = np.frombuffer(text[at : at + PIECE], np.uint8)[:, None]
-            ahead, behind = model.forward.run(piece)[0], model.backward.run(piece[::-1])[0][::-1]
-            total += model._probabilities(np.concatenate([ahead, behind], axis=2)).sum(axis=(0, 1))
+            one_each = np.ones(len(piece), int)
+            ahead, behind = model.forward.run(piece, one_each)[0], model.backward.run(piece[::-1], one_each)[0]
+            total += model.probabilities(ahead[1:], behind[:0:-1]).sum(axis=(0, 2))
         assert np.allclose(row, total / max(1, len(text)), atol=1e-5)
 
 
 def test_gradients_match_differences():
     dice = np.random.default_rng(0)
-    layer = Layer(*(dice.normal(0, 0.5, s) for s in ((256, 48), (16, 48), (16,))))
-    steps, wanted = dice.integers(0, 5, (7, 3)), dice.normal(size=(7, 3, 16))
-    loss = lambda: float((layer.run(steps)[0].astype(float) * wanted).sum())
-    found = layer.gradients(steps, layer.run(steps, keep=True)[1], wanted)
-    for parameter, gradient in zip((layer.inputs, layer.weights, layer.bias), found, strict=True):
+    layer = Layer(*(dice.normal(0, 0.5, s) for s in ((256, 24), (24, 8))))
+    steps, wanted, reading = dice.integers(0, 5, (7, 3)), dice.normal(size=(7, 8, 3)), np.full(7, 3)
+    loss = lambda: float((layer.run(steps, reading)[0][1:].astype(float) * wanted).sum())
+    found = layer.gradients(steps, *layer.run(steps, reading, keep=True), wanted)
+    for parameter, gradient in zip((layer.inputs, layer.weights), found, strict=True):
         for _ in range(5):
             at = tuple(dice.integers(0, n if n != 256 else 5) for n in parameter.shape)
             parameter[at] += 1e-2
