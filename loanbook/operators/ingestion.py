@@ -183,50 +183,22 @@ FAULT_KINDS = ("multiple_property", "zero_value", "multiple_borrower", "overflow
 _FLAG = {rid: f"fires_{rid}" for rid in RULE_IDS}
 
 
-# Most batch keys (loan ids, then property ids) that are broadcast to prune
-# the child tables; a hashed relation of this many short string keys stays in
-# the low hundreds of megabytes.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def reference_lookups(
     property_: DataFrame,
     comparables: DataFrame,
     borrower: DataFrame,
     rates: DataFrame,
     mapping: DataFrame,
-    loan_ids: DataFrame | None = None,
-    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> dict[str, DataFrame]:
     """The per-loan and per-(type, term) facts the rules read, one row per key.
 
     ``props`` and ``borrowers`` are keyed by loan id, ``market`` by loan type
     and term, ``mapped`` by the mapped original loan id.
 
-    ``loan_ids`` (the distinct ids of a batch) prune the child tables, but only
-    behind a size check: when the batch holds at most ``broadcast_key_limit``
-    ids they are broadcast and the property, borrower and mapping rows are
-    filtered map-side, and the batch's property ids, counted the same way, cut
-    the comparables before they are aggregated.  Beyond the limit nothing is
-    pruned: every lookup is aggregated over its whole table (partial
-    aggregates combine a heavily repeated key map-side) and the staged rows'
-    own joins keep what they need.  Raw comparable rows are therefore never
-    shuffled on ``property_id``, where one property may hold a large share of
-    them.
+    Each child table is aggregated before it meets another one, so a heavily
+    repeated key is combined map-side: raw comparable rows are never shuffled
+    on ``property_id``, where one property may hold a large share of them.
     """
-    prune_comparables = None
-    if loan_ids is not None and loan_ids.count() <= broadcast_key_limit:
-        keep = F.broadcast(loan_ids)
-        property_ = property_.join(keep, "loan_id", "left_semi")
-        borrower = borrower.join(keep, "loan_id", "left_semi")
-        mapping = mapping.join(
-            F.broadcast(loan_ids.withColumnRenamed("loan_id", "original_loan_id")), "original_loan_id", "left_semi"
-        )
-        prop_ids = property_.select("property_id").filter(F.col("property_id").isNotNull())
-        if prop_ids.count() <= broadcast_key_limit:
-            prune_comparables = F.broadcast(prop_ids)
-    if prune_comparables is not None:
-        comparables = comparables.join(prune_comparables, "property_id", "left_semi")
     # Per loan: number of property rows and the comparable statistics of its
     # property (meaningful only when there is exactly one).  Only numeric
     # buffers, so both aggregates run as hash aggregates with map-side
@@ -284,15 +256,10 @@ def enrich(
     rates: DataFrame,
     mapping: DataFrame,
     policy: Policy = DEFAULT_POLICY,
-    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
     """Staged rows with valuation, DTI, market rate, gates, rule flags and
     row-level fault flags.  One output row per staged row."""
-    # Distinct batch ids: an aggregate, so a heavily repeated id is combined
-    # map-side before it is counted or broadcast.
-    ids = staged.select("loan_id").filter(F.col("loan_id").isNotNull()).distinct()
-    lookups = reference_lookups(property_, comparables, borrower, rates, mapping, ids, broadcast_key_limit)
-    return enrich_with(staged, lookups, policy)
+    return enrich_with(staged, reference_lookups(property_, comparables, borrower, rates, mapping), policy)
 
 
 def enrich_with(staged: DataFrame, lookups: dict[str, DataFrame], policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -437,6 +404,15 @@ def findings_of(enriched: DataFrame, as_of: datetime, rule_ids=RULE_IDS, policy:
     return emit_findings(enriched.filter(~F.col("_row_fault")), _rule_checks(list(rule_ids)), as_of)
 
 
+def missing_property(staged: DataFrame, property_: DataFrame, as_of: datetime) -> DataFrame:
+    """Findings of staged rows whose loan has no property row.
+
+    No other rule or fault can apply to such a row, so these two tables are enough.
+    """
+    without = staged.select("loan_id").join(property_.select("loan_id"), "loan_id", "left_anti")
+    return emit_findings(without, [Check(RULES["I01"], F.lit(True))], as_of)
+
+
 def classify(enriched: DataFrame, book: DataFrame | None) -> DataFrame:
     """Add batch-level faults and the valid flag to enriched staged rows.
 

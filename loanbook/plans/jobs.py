@@ -108,7 +108,11 @@ def _rule_job(rule_id: str):
     return job
 
 
-missing_property = _rule_job("I01")
+def missing_property(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return ingestion.missing_property(t["loan_staging"], t["property"], AS_OF)
+
+
 missing_appraised_value = _rule_job("I02")
 ltv_over_limit = _rule_job("I03")
 missing_borrower = _rule_job("I04")

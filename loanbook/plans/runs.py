@@ -6,6 +6,11 @@ log ``Success``; the outputs become visible to readers only with that event,
 so a run publishes all or nothing.  Rerunning a run id, finished or not, writes
 a new attempt that replaces the earlier one for every reader, so restarts never
 append twice, corrected rows take effect and no file is deleted.
+
+Runs in one store build on each other: a run starts from the book and costs of
+the run committed last, or from the input tables if there is none.  A repeated
+run starts from the same run as before, so after correcting an earlier run,
+repeat the later ones in their order.
 """
 
 from __future__ import annotations
@@ -100,17 +105,29 @@ def ingestion_outputs(
     }
 
 
-def _run(tables, root, ctx, name, compute, stop_after=None):
-    """Run ``compute`` and publish its outputs as one attempt of the run id.
+def _run(tables, root, ctx, names, compute, stop_after=None):
+    """Run ``compute`` on the tables as the store has them and publish its outputs as one attempt of the run id.
 
     Every call starts a new attempt whose files sit beside the earlier ones;
-    readers follow only the attempt committed last.
+    readers follow only the attempt committed last.  The run is logged under
+    each of ``names``, the first being its own.
     """
     spark = tables.spark
     attempt = sinks.new_attempt()
-    sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.PROCESSING, attempt=attempt)
+    base = sinks.base_run(spark, root, ctx.run_id)
+
+    def log(status, message=None):
+        for name in reversed(names):
+            sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, status, message, attempt, base)
+
+    log(sinks.PROCESSING)
     try:
-        outputs = compute()
+        if base is not None:
+            tables = tables.with_frames(
+                loan=sinks.current_table(spark, root, "book", base),
+                foreclosure_costs=sinks.current_table(spark, root, "costs", base),
+            )
+        outputs = compute(tables)
         stored = sinks.write_findings(outputs.pop("findings"), root, ctx.run_id, attempt)
         if stop_after == "findings":
             raise RunInterrupted("stopped after writing findings")
@@ -122,11 +139,9 @@ def _run(tables, root, ctx, name, compute, stop_after=None):
     except RunInterrupted:
         raise
     except Exception as exc:
-        sinks.log_event(
-            spark, root, ctx.run_id, ctx.as_of, name, sinks.ERROR, f"Unexpected error: {exc}", attempt=attempt
-        )
+        log(sinks.ERROR, f"Unexpected error: {exc}")
         raise
-    sinks.log_event(spark, root, ctx.run_id, ctx.as_of, name, sinks.SUCCESS, attempt=attempt)
+    log(sinks.SUCCESS)
 
 
 def ingest_loans(
@@ -146,13 +161,13 @@ def ingest_loans(
     run id; the new book, costs and summary are published together.
     """
 
-    def compute():
+    def compute(tables):
         out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt)
         out.pop("faults")
         out.pop("accepted")
         return out
 
-    _run(tables, root, ctx, ctx.file_name, compute, stop_after)
+    _run(tables, root, ctx, (ctx.file_name,), compute, stop_after)
     return sinks.current_table(tables.spark, root, "book", ctx.run_id)
 
 
@@ -293,7 +308,7 @@ def portfolio_workflow(
 ) -> DataFrame:
     """Run ingestion and every check, publish the results, return all findings."""
 
-    def compute():
+    def compute(tables):
         out = portfolio_outputs(tables, ctx, policy, on_fault, window)
         out["listing"] = reports.loan_listing(out["listing"])
         inputs = out.pop("stage_inputs")
@@ -302,5 +317,5 @@ def portfolio_workflow(
         out["stage_summary"] = lambda stored: stage_counts_from_findings(stored, *inputs)
         return out
 
-    _run(tables, root, ctx, ctx.file_name, compute, stop_after)
+    _run(tables, root, ctx, (ctx.file_name, sinks.ELIGIBILITY), compute, stop_after)
     return sinks.read_findings(tables.spark, root, ctx.run_id).drop("run_id")

@@ -40,6 +40,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("error_message", T.StringType()),
         T.StructField("event_seq", T.LongType()),
         T.StructField("attempt", T.StringType()),
+        T.StructField("base_run", T.LongType()),
     ]
 )
 LOG_COLUMNS = ["log_id", "process_date", "file_name", "status", "error_message"]
@@ -56,6 +57,9 @@ PROCESSING = "Processing"
 SUCCESS = "Success"
 ERROR = "Error"
 
+# The log's name for the eligibility checks of a run; they have an entry of their own.
+ELIGIBILITY = "Loan_Exclusion_Process"
+
 
 def new_attempt() -> str:
     """A fresh attempt id: the clock in nanoseconds and a random suffix."""
@@ -127,9 +131,10 @@ def log_event(
     status: str,
     error_message: str | None = None,
     attempt: str | None = None,
+    base_run: int | None = None,
 ) -> None:
-    """Append one status event for a run."""
-    row = [(int(run_id), None, file_name, status, error_message, time.time_ns(), attempt)]
+    """Append one status event for a run, or for its eligibility checks."""
+    row = [(int(run_id), None, file_name, status, error_message, time.time_ns(), attempt, base_run)]
     spark.createDataFrame(row, LOG_SCHEMA).withColumn("process_date", ts_literal(as_of)).coalesce(1).write.mode(
         "append"
     ).parquet(f"{root}/run_log")
@@ -140,14 +145,14 @@ def _latest_events(spark: SparkSession, root: str) -> DataFrame | None:
     if not _exists(spark, path):
         return None
     events = spark.read.schema(LOG_SCHEMA).parquet(path)
-    latest = events.groupBy("log_id").agg(
+    latest = events.groupBy("log_id", (F.col("file_name") == ELIGIBILITY).alias("checks")).agg(
         F.max_by(F.struct(*LOG_COLUMNS[1:], "attempt"), "event_seq").alias("e")
     )
     return latest.select("log_id", *[f"e.{c}" for c in LOG_COLUMNS[1:]], "e.attempt")
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
-    """One row per run: its latest status event."""
+    """The latest status event of each run, and of its eligibility checks if it has them."""
     latest = _latest_events(spark, root)
     if latest is None:
         return spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
@@ -156,7 +161,8 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
 
 def run_status(spark: SparkSession, root: str, run_id: int) -> str | None:
     """The latest status of one run, or None if it never started."""
-    rows = run_log(spark, root).filter(F.col("log_id") == int(run_id)).select("status").collect()
+    own = (F.col("log_id") == int(run_id)) & (F.col("file_name") != ELIGIBILITY)
+    rows = run_log(spark, root).filter(own).select("status").collect()
     return rows[0][0] if rows else None
 
 
@@ -174,15 +180,40 @@ def publish_tables(outputs: dict[str, DataFrame], root: str, run_id: int, attemp
     return paths
 
 
+def _successes(spark: SparkSession, root: str) -> DataFrame | None:
+    if not _exists(spark, f"{root}/run_log"):
+        return None
+    done = (F.col("status") == SUCCESS) & (F.col("file_name") != ELIGIBILITY)
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/run_log").filter(done)
+
+
+def base_run(spark: SparkSession, root: str, run_id: int) -> int | None:
+    """The run whose tables ``run_id`` starts from; None for the input tables.
+
+    A run that has succeeded before starts from the same run again, any other
+    one from the run committed last.
+    """
+    ok = _successes(spark, root)
+    if ok is None:
+        return None
+    own = F.col("log_id") == int(run_id)
+    last = ok.agg(
+        F.count_if(own).alias("n_own"),
+        F.max_by(F.struct("base_run"), F.when(own, F.col("event_seq"))).alias("own"),
+        F.max_by("log_id", "event_seq").alias("latest"),
+    ).first()
+    return last.own.base_run if last.n_own else last.latest
+
+
 def current_table(spark: SparkSession, root: str, name: str, run_id: int | None = None) -> DataFrame | None:
     """The snapshot of ``name`` that was committed last, of one run or of all.
 
     A run that is repeated keeps its last good snapshot until the new attempt
     succeeds.
     """
-    if not _exists(spark, f"{root}/run_log"):
+    ok = _successes(spark, root)
+    if ok is None:
         return None
-    ok = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/run_log").filter(F.col("status") == SUCCESS)
     if run_id is not None:
         ok = ok.filter(F.col("log_id") == int(run_id))
     for _, run_id, attempt in sorted(ok.select("event_seq", "log_id", "attempt").collect(), reverse=True):

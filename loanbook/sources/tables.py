@@ -20,7 +20,8 @@ class LoanTables:
     def __init__(self, spark: SparkSession, folder: str | None = None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given: dict[str, DataFrame] = dict(frames or {})
+        self._frames = dict(self._given)
 
     def path(self, name: str) -> str:
         if self.folder is None:
@@ -54,6 +55,8 @@ class LoanTables:
 
     def with_frames(self, **frames: DataFrame) -> "LoanTables":
         """A copy in which the given tables are replaced."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return LoanTables(self.spark, self.folder, merged)
+        return LoanTables(self.spark, self.folder, self._given | frames)
+
+    def reread(self) -> "LoanTables":
+        """The same tables with the files that the folder holds by now."""
+        return self.with_frames()

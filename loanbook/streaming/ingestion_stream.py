@@ -3,15 +3,9 @@
 New staged files are read with Structured Streaming; every micro-batch goes
 through the same enrichment and rules as a batch run, and its findings are
 appended to a Parquet store.  The reference facts (per-loan property and
-borrower facts, market rates, mapped ids) are aggregated once when the
-stream starts and written through a checkpoint.
-
-Each micro-batch is validated in ``foreachBatch`` so that it can be joined the
-way a batch run is: its distinct loan ids are counted and, when they stay
-under the broadcast limit, broadcast to cut the stored facts down map-side, so
-a micro-batch never shuffles the facts of the whole book (adaptive execution,
-which would otherwise pick that join at runtime, does not run inside a
-stream).  Beyond the limit the facts are joined as they are.
+borrower facts, market rates, mapped ids) are aggregated when the stream
+starts and again once they have reached a given age, so loans that arrive
+after their property or borrower find them.
 
 Output is exactly-once: micro-batch N is written under
 ``{sink}/batch_id=N/attempt=A`` and then committed with a marker in
@@ -29,6 +23,7 @@ is set and nothing is dropped for lateness.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +60,7 @@ def staged_stream(spark: SparkSession, source: str, files_per_batch: int | None
 
 
 def static_lookups(tables: LoanTables) -> dict:
-    """The reference facts, aggregated once and checkpointed.
+    """The reference facts, aggregated and checkpointed.
 
     Without this every micro-batch would re-aggregate the comparables,
     properties and borrowers it joins against.
@@ -81,37 +76,11 @@ def static_lookups(tables: LoanTables) -> dict:
     return {name: df.checkpoint(eager=True) for name, df in lookups.items()}
 
 
-def lookups_for(lookups: dict, batch: DataFrame, broadcast_key_limit: int = ingestion.BROADCAST_KEY_LIMIT) -> dict:
-    """The stored facts cut down to one batch's loan ids, behind a size check.
-
-    With at most ``broadcast_key_limit`` distinct ids the ids are broadcast
-    and every per-loan fact table is filtered map-side (a scan, no shuffle);
-    beyond it the facts are returned whole and joined normally.
-    """
-    ids = batch.select("loan_id").filter(F.col("loan_id").isNotNull()).distinct()
-    if ids.count() > broadcast_key_limit:
-        return lookups
-    keep = F.broadcast(ids)
-    return {
-        "props": lookups["props"].join(keep, "loan_id", "left_semi"),
-        "borrowers": lookups["borrowers"].join(keep, "loan_id", "left_semi"),
-        "market": lookups["market"],
-        "mapped": lookups["mapped"].join(
-            F.broadcast(ids.withColumnRenamed("loan_id", "_mapped_id")), "_mapped_id", "left_semi"
-        ),
-    }
-
-
 def batch_findings(
-    batch: DataFrame,
-    lookups: dict,
-    ctx: RunContext = DEFAULT_CONTEXT,
-    policy: Policy = DEFAULT_POLICY,
-    broadcast_key_limit: int = ingestion.BROADCAST_KEY_LIMIT,
+    batch: DataFrame, lookups: dict, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The findings of one batch of staged rows against the stored facts."""
-    enriched = ingestion.enrich_with(batch, lookups_for(lookups, batch, broadcast_key_limit), policy)
-    return ingestion.findings_of(enriched, ctx.as_of, policy=policy)
+    return ingestion.findings_of(ingestion.enrich_with(batch, lookups, policy), ctx.as_of, policy=policy)
 
 
 def write_batch(findings: DataFrame, sink: str, batch_id: int) -> None:
@@ -129,6 +98,28 @@ def write_batch(findings: DataFrame, sink: str, batch_id: int) -> None:
     )
 
 
+def batch_validator(
+    tables: LoanTables,
+    sink: str,
+    ctx: RunContext = DEFAULT_CONTEXT,
+    policy: Policy = DEFAULT_POLICY,
+    facts_max_age: float = 3600,
+) -> Callable[[DataFrame, int], None]:
+    """A function that validates one micro-batch and stores its findings.
+
+    Facts older than ``facts_max_age`` seconds are read and aggregated anew.
+    """
+    lookups, read_at = static_lookups(tables.reread()), time.monotonic()
+
+    def validate(batch: DataFrame, batch_id: int) -> None:
+        nonlocal lookups, read_at
+        if time.monotonic() - read_at >= facts_max_age:
+            lookups, read_at = static_lookups(tables.reread()), time.monotonic()
+        write_batch(batch_findings(batch, lookups, ctx, policy), sink, batch_id)
+
+    return validate
+
+
 def start_validation(
     spark: SparkSession,
     tables: LoanTables,
@@ -139,21 +130,10 @@ def start_validation(
     policy: Policy = DEFAULT_POLICY,
     available_now: bool = True,
     files_per_batch: int | None = None,
-    broadcast_key_limit: int = ingestion.BROADCAST_KEY_LIMIT,
+    facts_max_age: float = 3600,
 ) -> StreamingQuery:
     """Start the validation stream writing findings to ``sink``."""
-    lookups = static_lookups(tables)
-
-    def validate(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read twice (its ids are counted first), so it is
-        # kept for the duration of the batch; a lost executor recomputes it
-        # from the source files.
-        batch.persist()
-        try:
-            write_batch(batch_findings(batch, lookups, ctx, policy, broadcast_key_limit), sink, batch_id)
-        finally:
-            batch.unpersist()
-
+    validate = batch_validator(tables, sink, ctx, policy, facts_max_age)
     writer = staged_stream(spark, source, files_per_batch).writeStream.foreachBatch(validate)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -35,20 +35,3 @@ def test_odd_tables_match(spark, name):
     total, spark_only, duck_only = compare(getattr(jobs, name)(spark, data_dir("odd")), SQL[name], data_dir("odd"))
     assert not spark_only and not duck_only
     assert total > 0
-
-
-def test_unpruned_lookups_give_the_same_findings(spark):
-    """A batch over the broadcast limit aggregates whole child tables instead
-    of pruning them; the findings must not change."""
-    from loanbook.operators import ingestion
-    from loanbook.sources.tables import LoanTables
-
-    t = LoanTables(spark, data_dir("sf0.01"))
-    enriched = ingestion.enrich(
-        t["loan_staging"], t["property"], t["comparable_sales"], t["borrower"], t["market_rate"],
-        t["mapping_file"], broadcast_key_limit=0,
-    )
-    findings = ingestion.findings_of(enriched, jobs.CTX.as_of)
-    total, spark_only, duck_only = compare(findings, SQL["ingestion_findings"], data_dir("sf0.01"))
-    assert not spark_only and not duck_only
-    assert total > 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.plans import jobs, runs
+from loanbook.policy import RunContext
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables
 from loanbook.streaming import ingestion_stream
@@ -112,6 +113,42 @@ def test_portfolio_run_publishes_book_listing_and_summary(spark, small, store):
     assert _rows(sinks.current_table(spark, store, "stage_summary")) == _rows(lazy)
     book = sinks.current_table(spark, store, "book")
     assert book.count() == book.select("loan_id").distinct().count()
+    log = sorted((r.log_id, r.file_name, r.status) for r in sinks.run_log(spark, store).collect())
+    assert log == [(1, "Loan_Exclusion_Process", "Success"), (1, "loan_staging", "Success")]
+
+
+def test_runs_build_on_each_other(spark, small, store):
+    """Two deliveries loaded one after the other give the book of both at once."""
+    def run(run_id, root, rows):
+        return runs.ingest_loans(small.with_frames(loan_staging=rows), root, RunContext(run_id=run_id), on_fault=runs.QUARANTINE)
+
+    staged = small["loan_staging"]
+    odd = F.coalesce(F.crc32(F.col("loan_id").cast("binary")) % 2 == 1, F.lit(False))
+    expected = run(1, store + "-once", staged)
+    n_first = run(1, store, staged.filter(odd)).count()
+    book = run(2, store, staged.filter(~odd))
+    assert small["loan"].count() < n_first < book.count()
+    assert _rows(book) == _rows(expected)
+    assert sinks.current_table(spark, store, "costs").count() == sinks.current_table(spark, store + "-once", "costs").count()
+    # repeated, the second run starts from the first one again, not from itself
+    assert _rows(run(2, store, staged.filter(~odd))) == _rows(expected)
+
+
+def test_stream_sees_properties_that_arrive_later(spark, small, tmp_path):
+    staged = small["loan_staging"].join(small["property"], "loan_id", "left_semi").limit(1)
+    loan_id = staged.first().loan_id
+    rows = small["property"].filter(F.col("loan_id") == loan_id)
+    names = ("comparable_sales", "borrower", "market_rate", "mapping_file")
+    tables = LoanTables(spark, str(tmp_path), {name: small[name] for name in names})
+    rows.limit(0).write.parquet(tables.path("property"))
+    sink = str(tmp_path / "findings")
+    validate = ingestion_stream.batch_validator(tables, sink, facts_max_age=0)
+    staged = spark.createDataFrame(staged.collect(), staged.schema)
+    validate(staged, 0)
+    assert [r.rule_id for r in ingestion_stream.streamed_findings(spark, sink).collect()] == ["I01"]
+    rows.write.mode("append").parquet(tables.path("property"))
+    validate(staged, 1)
+    assert ingestion_stream.streamed_findings(spark, sink).filter("rule_id = 'I01'").count() == 1
 
 
 def test_stream_of_several_deliveries_resumes_without_loss(spark, small, store, tmp_path):
@@ -136,14 +173,12 @@ def test_stream_of_several_deliveries_resumes_without_loss(spark, small, store,
 
 def test_replayed_micro_batch_is_not_doubled(spark, small, store):
     """A micro-batch written again under the same batch id (as after a failure
-    before the stream's checkpoint committed it) replaces the first attempt;
-    facts joined whole (over the broadcast limit) give the same findings."""
+    before the stream's checkpoint committed it) replaces the first attempt."""
     lookups = ingestion_stream.static_lookups(small)
     staged = small["loan_staging"]
     sink = f"{store}/findings"
     pruned = ingestion_stream.batch_findings(staged, lookups)
     ingestion_stream.write_batch(pruned, sink, 0)
     ingestion_stream.write_batch(pruned, sink, 0)
-    whole = ingestion_stream.batch_findings(staged, lookups, broadcast_key_limit=0)
     batch = jobs.ingestion_findings(spark, data_dir("sf0.001"))
-    assert _rows(ingestion_stream.streamed_findings(spark, sink)) == _rows(batch) == _rows(whole)
+    assert _rows(ingestion_stream.streamed_findings(spark, sink)) == _rows(batch)

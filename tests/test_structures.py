@@ -226,18 +226,22 @@ def _raw_shuffles_of(plan: str, key: str, table: str) -> list[str]:
     return bad
 
 
-@pytest.mark.parametrize("limit", [0, 2_000_000])
-def test_comparables_are_aggregated_before_any_shuffle_on_property(spark, limit):
-    """One property may hold a large share of the comparable sales: whether
-    the batch keys are broadcast or not, raw comparable rows never meet a
-    shuffle on property_id."""
+def test_comparables_are_aggregated_before_any_shuffle_on_property(spark):
+    """One property may hold a large share of the comparable sales: raw
+    comparable rows never meet a shuffle on property_id."""
     from loanbook.operators import ingestion
 
     t = jobs._tables(spark, data_dir("sf0.01"))
     enriched = ingestion.enrich(
         t["loan_staging"], t["property"], t["comparable_sales"], t["borrower"], t["market_rate"],
-        t["mapping_file"], broadcast_key_limit=limit,
+        t["mapping_file"],
     )
     plan = enriched._jdf.queryExecution().executedPlan().toString()
     assert "comparable_sales.parquet" in plan
     assert _raw_shuffles_of(plan, "property_id", "comparable_sales") == []
+
+
+def test_missing_property_reads_two_tables(spark):
+    plan = jobs.missing_property(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "property.parquet" in plan and "loan_staging.parquet" in plan
+    assert "comparable_sales.parquet" not in plan and "borrower.parquet" not in plan
