@@ -20,15 +20,17 @@ from loanbook.operators import (
     eligibility,
     foreclosure,
     ingestion,
+    market,
     pools,
     propensity,
     refinance,
     reports,
     risk,
+    servicing,
     stamping,
     valuation,
 )
-from loanbook.plans import runs
+from loanbook.plans import deliveries, runs
 from loanbook.plans.ingest import IngestionBatch
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY
 from loanbook.schemas import LOAN_REFERENCES
@@ -37,7 +39,7 @@ from loanbook.sources.readers import conform_schema as conform, read_loan_inputs
 from loanbook.sources.readers import valuation_method_codes as codes
 from loanbook.sources.storage import ensure_checkpoint_dir, new_store
 from loanbook.sources.tables import LoanTables
-from loanbook.streaming import ingestion_stream
+from loanbook.streaming import deliveries as delivery_stream, ingestion_stream
 
 CTX = DEFAULT_CONTEXT
 POLICY = DEFAULT_POLICY
@@ -467,6 +469,64 @@ def staged_duplicate_report(spark, tables_dir):
     return audits.staged_duplicate_report(t["loan_staging"], t["loan"])
 
 
+# --- deliveries -------------------------------------------------------------
+
+
+def load_successive_deliveries(spark, tables_dir):
+    """The book after all deliveries were loaded in turn, and the run that loaded each loan."""
+    book = deliveries.load_deliveries(_tables(spark, tables_dir), new_store(spark, "deliveries"), CTX, POLICY)
+    return book.select("loan_id", "batch_id", "interest_rate", "ltv", "foreclosure_status", "refinanced_loan_id")
+
+
+def valuation_run_history(spark, tables_dir):
+    """What each delivery's validation found, and what it changed for loans seen before."""
+    return deliveries.delivery_history(_tables(spark, tables_dir), new_store(spark, "history"), CTX, POLICY)
+
+
+def streaming_latest_delivery(spark, tables_dir):
+    """The newest version of every delivered loan, from a stream that stops once and resumes."""
+    root = new_store(spark, "latest")
+    source = f"{tables_dir.rstrip('/')}/loan_deliveries*.parquet"
+    for _ in range(2):
+        delivery_stream.start_deliveries(spark, source, f"{root}/versions", f"{root}/checkpoint").awaitTermination()
+    return delivery_stream.latest_deliveries(spark, f"{root}/versions")
+
+
+# --- servicing and market ----------------------------------------------------
+
+
+def loan_servicing_position(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return servicing.loan_servicing_position(
+        t["loan"], t["loan_modification"], t["loan_status"], t["foreclosure_costs"], t["refinance_documents"]
+    )
+
+
+def monthly_portfolio_status(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return servicing.monthly_portfolio_status(t["loan"], t["loan_status"])
+
+
+def origination_rate_spread(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return market.origination_rate_spread(t["loan"], t["market_rate"], POLICY)
+
+
+def collateral_stress_test(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return market.collateral_stress_test(t["loan"], t["property"], t["comparable_sales"], policy=POLICY)
+
+
+def estimate_missing_appraisals(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return market.estimated_values(t["property"], t["comparable_sales"], t["loan"], t["loan_staging"])
+
+
+def appraisal_estimate_error(spark, tables_dir):
+    """Error of the estimated values on properties that were held out from learning."""
+    return market.estimate_errors(estimate_missing_appraisals(spark, tables_dir))
+
+
 # --- pools, chains, propensity ---------------------------------------------
 
 

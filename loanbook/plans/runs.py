@@ -158,13 +158,13 @@ def ingest_loans(
     """Validate, load, seed costs, relink and log one staged batch.
 
     Returns the published book.  Findings go to the findings store under the
-    run id; the new book, costs and summary are published together.
+    run id; the new book, costs, summary and ids of the loaded loans are published together.
     """
 
     def compute(tables):
         out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt)
         out.pop("faults")
-        out.pop("accepted")
+        out["loaded"] = out.pop("accepted").select("loan_id")
         return out
 
     _run(tables, root, ctx, (ctx.file_name,), compute, stop_after)

@@ -136,6 +136,7 @@ _TABLES: dict[str, list] = {
         *AUDIT,
     ],
     "loan_staging": STAGED_COLUMNS,
+    "loan_deliveries": [("delivery_id", LONG), ("batch_id", LONG), ("delivered_at", TS), *STAGED_COLUMNS],
     "external_loan_source_file": STAGED_COLUMNS,
     "loan_validation_errors": [
         ("loan_id", _s(12)),

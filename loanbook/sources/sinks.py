@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.findings import empty_findings
+from loanbook.functions.findings import FINDINGS_SCHEMA, empty_findings
 from loanbook.functions.text import ts_literal
 
 LOG_SCHEMA = T.StructType(
@@ -110,18 +110,31 @@ def _committed_attempt(spark: SparkSession, root: str, run_id: int) -> str | Non
     return row[0] if row else None
 
 
+def _stored_findings(spark: SparkSession, root: str) -> DataFrame:
+    """All attempts' findings, in the declared layout, as a store whose runs found nothing holds no file."""
+    keys = [T.StructField("run_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    return spark.read.schema(T.StructType([*FINDINGS_SCHEMA.fields, *keys])).parquet(f"{root}/findings")
+
+
 def read_findings(spark: SparkSession, root: str, run_id: int) -> DataFrame:
     """The findings of the run's latest committed attempt (none if it has none)."""
     attempt = _committed_attempt(spark, root, run_id)
     if attempt is None:
         return empty_findings(spark).withColumn("run_id", F.lit(None).cast("long"))
-    # The declared layout, as a store whose runs found nothing holds no file.
-    layout = T.StructType([*empty_findings(spark).schema.fields, T.StructField("run_id", T.LongType()), T.StructField("attempt", T.StringType())])
-    stored = spark.read.schema(layout).parquet(f"{root}/findings").filter((F.col("run_id") == int(run_id)) & (F.col("attempt") == attempt))
+    stored = _stored_findings(spark, root).filter((F.col("run_id") == int(run_id)) & (F.col("attempt") == attempt))
     cols = [c for c in stored.columns if c not in ("run_id", "attempt")]
     return stored.select(*cols, F.col("run_id").cast("long").alias("run_id"))
 
 
+def read_all_findings(spark: SparkSession, root: str) -> DataFrame:
+    """The findings of every run in the store, each from its latest committed attempt."""
+    if not _exists(spark, f"{root}/findings_commits"):
+        return empty_findings(spark).withColumn("run_id", F.lit(None).cast("long"))
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/findings_commits")
+    latest = commits.groupBy("run_id").agg(F.max_by("attempt", "event_seq").alias("attempt"))
+    return _stored_findings(spark, root).join(latest, ["run_id", "attempt"], "left_semi").drop("attempt")
+
+
 def log_event(
     spark: SparkSession,
     root: str,

@@ -7,12 +7,7 @@ borrower facts, market rates, mapped ids) are aggregated when the stream
 starts and again once they have reached a given age, so loans that arrive
 after their property or borrower find them.
 
-Output is exactly-once: micro-batch N is written under
-``{sink}/batch_id=N/attempt=A`` and then committed with a marker in
-``{sink}/_commits``; readers take the latest committed attempt of each batch.
-A micro-batch that is run again after a failure (Spark replays it with the
-same id from the checkpoint) writes a new attempt that replaces the old one
-for every reader, and nothing is deleted.
+Output is exactly-once (:mod:`loanbook.streaming.batches`).
 
 A staged row's findings depend only on that row and the reference tables (the
 batch-level faults concern valid rows, which have no findings), so validating
@@ -26,29 +21,15 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loanbook.functions.findings import FINDINGS_COLUMNS, FINDINGS_SCHEMA, empty_findings
+from loanbook.functions.findings import FINDINGS_SCHEMA
 from loanbook.operators import ingestion
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
 from loanbook.schemas import schema
-from loanbook.sources.sinks import new_attempt
 from loanbook.sources.storage import ensure_checkpoint_dir
 from loanbook.sources.tables import LoanTables
-
-_COMMITS = "_commits"
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("event_seq", T.LongType()),
-    ]
-)
-STORED_SCHEMA = T.StructType(
-    FINDINGS_SCHEMA.fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-)
+from loanbook.streaming.batches import read_batches, write_batch
 
 
 def staged_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -83,21 +64,6 @@ def batch_findings(
     return ingestion.findings_of(ingestion.enrich_with(batch, lookups, policy), ctx.as_of, policy=policy)
 
 
-def write_batch(findings: DataFrame, sink: str, batch_id: int) -> None:
-    """Append one micro-batch's findings as a new attempt, then commit it."""
-    attempt = new_attempt()
-    (
-        findings.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
-        .write.mode("append")
-        .partitionBy("batch_id", "attempt")
-        .parquet(sink)
-    )
-    marker = [(int(batch_id), attempt, time.time_ns())]
-    findings.sparkSession.createDataFrame(marker, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{sink}/{_COMMITS}"
-    )
-
-
 def batch_validator(
     tables: LoanTables,
     sink: str,
@@ -141,15 +107,5 @@ def start_validation(
 
 
 def streamed_findings(spark: SparkSession, sink: str) -> DataFrame:
-    """Findings committed to the sink so far: the latest committed attempt of
-    every micro-batch."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{sink}/{_COMMITS}")
-        stored = spark.read.schema(STORED_SCHEMA).parquet(sink)
-        commits.limit(0).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return empty_findings(spark)
-        raise
-    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "event_seq").alias("attempt"))
-    return stored.join(latest, ["batch_id", "attempt"], "left_semi").select(*FINDINGS_COLUMNS)
+    """Findings committed to the sink so far."""
+    return read_batches(spark, sink, FINDINGS_SCHEMA)

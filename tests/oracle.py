@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "loan_staging",
+    "loan_deliveries",
     "loan",
     "property",
     "borrower",
