@@ -218,19 +218,22 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, doc
 
     # One node for equal sets, with the row that can tell its text.
     nodes = rows.filter("node is not null").groupBy("node").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("row"), F.first("bands").alias("bands")
     )
-    members = nodes.select("node", "row", "size", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("pivot")).filter("n > 1")
-    members = members.join(buckets, "bucket").checkpoint()
+    # Most buckets hold one node, so what is shuffled for each bucket is kept short.
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = members.join(shared, "bucket").checkpoint()
 
-    sources = members.select("node", "row").distinct().select("node", F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key")).hint("shuffle_hash")
+    candidates = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    sources = candidates.select("node", F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key")).checkpoint().hint("shuffle_hash")
     same = picked["doc_id"].eqNullSafe(sources["_id"]) & (picked["text_key"] == sources["_key"])
     sets = picked.join(sources, same).select("node", "text").mapInArrow(_sketched(size, bands), "node binary, shingles array<long>, sketch binary, bands array<long>").checkpoint()
 
-    pairs = members.filter(F.col("node") != F.col("pivot")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("a"))
+    pairs = members.join(pivots, "bucket").filter(F.col("node") != F.col("a")).select("a", F.col("node").alias("b"))
     grouped = connected_components(_links(pairs, sets, percent))
-    apart = _apart(members, grouped).join(sets.select("node", "sketch", "bands"), "node")
+    apart = _apart(members, grouped).join(sets.select("node", F.size("shingles").cast("long").alias("size"), "sketch", "bands"), "node")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = apart.repartition(partitions, "block").sortWithinPartitions("block").mapInArrow(_likely_pairs(percent), "a binary, b binary")
     links = _links(pairs, sets, percent)
@@ -255,12 +258,14 @@ def _apart(members: DataFrame, grouped: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), parts)
     return (
         labelled.join(mixed_ones, "bucket")
-        .select("bucket", "node", "size", "component", own.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
-        .select("bucket", "node", "size", "component", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("block"))
+        .select("bucket", "node", "component", own.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+        .select("bucket", "node", "component", "side", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")).alias("block"))
     )
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """One document of each group, columns unchanged."""
     kept = near_duplicate_groups(docs, doc_id=doc_id, **options).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    # All shuffles behind the decision can be cleaned up before texts are shuffled.
+    kept = kept.checkpoint().hint("shuffle_hash")
     return docs.join(kept, docs[f"`{doc_id}`"].eqNullSafe(kept["_kept"]), "left_semi")
