@@ -134,6 +134,28 @@ def test_runs_build_on_each_other(spark, small, store):
     assert _rows(run(2, store, staged.filter(~odd))) == _rows(expected)
 
 
+def test_restart_after_another_run_keeps_the_loans_of_both(spark, small, store):
+    """A run stops, another one finishes, and the first is started again: it
+    returns its own book, with its loans added to those of the other run."""
+    def run(run_id, rows, **options):
+        tables = small.with_frames(loan_staging=rows)
+        return runs.ingest_loans(tables, store, RunContext(run_id=run_id), on_fault=runs.QUARANTINE, **options)
+
+    def ids(df):
+        return {r.loan_id for r in df.select("loan_id").collect()}
+
+    odd = F.coalesce(F.crc32(F.col("loan_id").cast("binary")) % 2 == 1, F.lit(False))
+    first, second = small["loan_staging"].filter(odd), small["loan_staging"].filter(~odd)
+    with pytest.raises(runs.RunInterrupted):
+        run(1, first, stop_after="findings")
+    original, other = ids(small["loan"]), ids(run(2, second))
+    book = ids(run(1, first))
+    assert original < other < book
+    assert book - other <= ids(first)
+    assert ids(sinks.current_table(spark, store, "book")) == book  # committed last
+    assert ids(sinks.current_table(spark, store, "book", 2)) == other
+
+
 def test_stream_sees_properties_that_arrive_later(spark, small, tmp_path):
     staged = small["loan_staging"].join(small["property"], "loan_id", "left_semi").limit(1)
     loan_id = staged.first().loan_id

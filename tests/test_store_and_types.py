@@ -1,17 +1,12 @@
-"""Stores of runs without findings, repeated and interleaved runs, new ids, and
+"""Stores of runs without findings, repeated runs, new ids, and
 values that don't fit their column."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-import pytest
-
 from builders import frame, tables
 from loanbook.operators.audits import audit_columns
 from loanbook.operators.stamping import next_ids
 from loanbook.plans import jobs, runs
-from loanbook.policy import DEFAULT_CONTEXT
 from loanbook.sources import sinks
 from loanbook.sources.readers import conform_schema
 
@@ -30,16 +25,6 @@ def test_batch_without_findings_and_corrected_rerun(spark, store):
     assert ids(runs.ingest_loans(tables(spark, loan=book("A", "B")), store)) == ["A", "B"]
 
 
-def test_restart_after_another_run_returns_its_own_book(spark, store):
-    first, second = DEFAULT_CONTEXT, replace(DEFAULT_CONTEXT, run_id=2)
-    with pytest.raises(runs.RunInterrupted):
-        runs.ingest_loans(tables(spark, loan=book("A")), store, first, stop_after="findings")
-    assert ids(runs.ingest_loans(tables(spark, loan=book("B")), store, second)) == ["B"]
-    assert ids(runs.ingest_loans(tables(spark, loan=book("A")), store, first)) == ["A"]
-    assert ids(sinks.current_table(spark, store, "book")) == ["A"]  # committed last
-    assert ids(sinks.current_table(spark, store, "book", 2)) == ["B"]
-
-
 def test_new_ids_avoid_those_given(spark):
     new = spark.createDataFrame([(11, "a"), (None, "b"), (None, "c")], "cost_id long, loan_id string")
     current = spark.createDataFrame([(10, "z")], "cost_id long, loan_id string")
