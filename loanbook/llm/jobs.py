@@ -19,7 +19,9 @@ from loanbook.llm.quality import judge_quality
 from loanbook.llm.repeated_passages import repeated_spans, without_spans
 from loanbook.llm.secret_scan import ACCESS, ASSIGN, FORMAT, HEX, find_secrets
 from loanbook.llm.token_counts import count_tokens
+from loanbook.llm.toxicity import held_out as unread_label, learn_toxicity, score_toxicity
 from loanbook.llm.warc import read_archives, write_archives
+from loanbook.llm.whitening import learn_whitening, whiten
 from loanbook.sources.storage import new_store
 
 
@@ -117,3 +119,30 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four components of most variance of each embedding, whitened."""
+    vectors = _read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = learn_whitening(vectors, components=4)
+    shares = [] if model is None else (model.values / model.trace).tolist()
+    found = whiten(vectors, model).filter("whitened is not null")
+    found = found.select("vec_id", "whitened.deviation", F.posexplode("whitened.values").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place") + 1).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = score_toxicity(docs, learn_toxicity(docs, _read(spark, tables_dir, "labels")))
+    return found.select(
+        "doc_id", unread_label(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
+    )
