@@ -140,8 +140,9 @@ def dataset_manifest(
     tops = number_rows(subroots, ["tree"], "place", 0)
     depth = _depth(F.lit(tops.count()))
     roots, tops_paths = _with_paths(tops.select(F.lit(0).alias("tree"), "place", "digest", depth.alias("depth"), F.struct("tree", "digest").alias("item")))
-    above = tops_paths.select(F.col("item.tree").alias("tree"), F.col("item.digest").alias("subroot"), F.col("path").alias("above"))
-    above = above.crossJoin(roots.select(F.col("digest").alias("root")))  # one root
+    above = tops_paths.join(roots.withColumnRenamed("digest", "root"), "tree").select(
+        F.col("item.tree").alias("tree"), F.col("item.digest").alias("subroot"), F.col("path").alias("above"), "root"
+    )
     item = F.col("item")
     return paths.join(above, "tree").select(
         item["doc_id"].alias(doc_id),
