@@ -1,4 +1,9 @@
 -- Declared key values that are NULL or held by more than one row, per table.
+SELECT 'loan_deliveries' AS table_name, COALESCE(CAST(delivery_id AS VARCHAR), '') AS key_value, COUNT(*) AS rows,
+       CASE WHEN delivery_id IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS problem
+FROM loan_deliveries GROUP BY delivery_id
+HAVING (delivery_id IS NULL) OR COUNT(*) > 1
+UNION ALL
 SELECT 'loan' AS table_name, COALESCE(CAST(loan_id AS VARCHAR), '') AS key_value, COUNT(*) AS rows,
        CASE WHEN loan_id IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS problem
 FROM loan GROUP BY loan_id

@@ -132,7 +132,7 @@ f AS (
            collateral_ok AND COALESCE(co_score IS NOT NULL AND (co_score < 300 OR co_score > 850), FALSE) AS i17,
            collateral_ok AND COALESCE(first_payment_date < origination_date, FALSE) AS i18,
            collateral_ok AND COALESCE((d > 0 AND cltv_h * d < a_h) OR (d < 0 AND cltv_h * d > a_h), FALSE) AS i19,
-           collateral_ok AND COALESCE(first_time_homebuyer = 'Y' AND loan_purpose IS NOT NULL
+           collateral_ok AND COALESCE(first_time_homebuyer = 'Y' AND loan_purpose <> ''
                                       AND loan_purpose <> 'Purchase', FALSE) AS i20,
            collateral_ok AND COALESCE(loan_purpose = 'Refinance' AND NOT has_mapping, FALSE) AS i21,
            prop_rows >= 2 OR zero_value OR multiple_borrower OR overflow AS row_fault,

@@ -349,8 +349,7 @@ def enrich_with(staged: DataFrame, lookups: dict[str, DataFrame], policy: Policy
             "fires_I20": col_ok
             & fired(
                 (c("first_time_homebuyer") == "Y")
-                & c("loan_purpose").isNotNull()
-                & (c("loan_purpose") != "Purchase")
+                & ~c("loan_purpose").isin("", "Purchase")
             ),
             "fires_I21": col_ok & fired((c("loan_purpose") == "Refinance") & c("has_mapping").isNull()),
         }
@@ -413,52 +412,62 @@ def missing_property(staged: DataFrame, property_: DataFrame, as_of: datetime) -
     return emit_findings(without, [Check(RULES["I01"], F.lit(True))], as_of)
 
 
-def classify(enriched: DataFrame, book: DataFrame | None) -> DataFrame:
-    """Add batch-level faults and the valid flag to enriched staged rows.
+def checked_rows(enriched: DataFrame) -> DataFrame:
+    """Staged rows with what the rules found and nothing else, for storing.
 
-    ``duplicate_id``: a valid row whose loan id occurs in another valid row of
-    the batch; ``existing_id``: a valid row whose loan id is already booked.
-    Validity here ignores faulted rows of the row-level kinds.  Both lookups
-    are aggregates joined back on the loan id, so a heavily repeated id is
-    combined map-side instead of being gathered into one task.
+    ``row_faults`` has the faults that a row shows by itself; ``loadable`` rows
+    have neither faults nor findings and are loaded unless their id clashes.
     """
-    pre_valid = ~F.col("_row_fault") & (F.col("finding_count") == 0)
-    df = enriched.withColumn("_pre_valid", pre_valid)
-    valid_counts = (
-        df.filter(F.col("_pre_valid") & F.col("loan_id").isNotNull())
-        .groupBy(F.col("loan_id").alias("_v_id"))
-        .agg(F.count(F.lit(1)).alias("_valid_rows"))
-    )
-    df = df.join(valid_counts, F.col("loan_id") == F.col("_v_id"), "left")
-    duplicate = F.col("_pre_valid") & fired(F.col("_valid_rows") > 1)
-    if book is not None:
-        # Only the batch's valid ids are looked up in the book (a semi join),
-        # so the book is neither aggregated nor joined as a whole.
-        booked = (
-            valid_counts.select(F.col("_v_id").alias("_b_id"))
-            .join(book.select(F.col("loan_id").alias("_b_id")), "_b_id", "left_semi")
-        )
-        df = df.join(booked, F.col("loan_id") == F.col("_b_id"), "left")
-        existing = F.col("_pre_valid") & F.col("_b_id").isNotNull()
-    else:
-        existing = F.lit(False)
     faults = F.array_compact(
         F.array(
             F.when(F.col("_prop_rows") >= 2, F.lit("multiple_property")),
             F.when(F.col("_zero_value"), F.lit("zero_value")),
             F.when(F.col("_multiple_borrower"), F.lit("multiple_borrower")),
             F.when(F.col("_overflow"), F.lit("overflow")),
-            F.when(duplicate, F.lit("duplicate_id")),
-            F.when(existing, F.lit("existing_id")),
         )
     )
-    df = df.withColumn("faults", faults)
-    return df.withColumns(
-        {
-            "faulted": F.size("faults") > 0,
-            "valid": (F.size("faults") == 0) & (F.col("finding_count") == 0),
-        }
+    return enriched.select(
+        *STAGED_NAMES,
+        "computed_ltv",
+        "dti",
+        *_FLAG.values(),
+        "finding_count",
+        "_row_fault",
+        faults.alias("row_faults"),
+        (~F.col("_row_fault") & (F.col("finding_count") == 0)).alias("loadable"),
+    )
+
+
+def clashing_ids(checked: DataFrame, book: DataFrame | None) -> DataFrame:
+    """Ids that can't be loaded: of several loadable rows (``repeated``) or already booked (``booked``), with their ``rows``.
+
+    An aggregate, so a heavily repeated id is combined map-side; only the
+    batch's own ids are looked up in the book.
+    """
+    ids = (
+        checked.filter(F.col("loadable") & F.col("loan_id").isNotNull())
+        .groupBy("loan_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("repeated", F.col("rows") > 1)
     )
+    if book is None:
+        return ids.filter("repeated").withColumn("booked", F.lit(False))
+    booked = ids.select("loan_id").join(book.select("loan_id"), "loan_id", "left_semi").withColumn("booked", F.lit(True))
+    ids = ids.join(booked, "loan_id", "left").withColumn("booked", fired(F.col("booked")))
+    return ids.filter(F.col("repeated") | F.col("booked"))
+
+
+def classify(checked: DataFrame, clashes: DataFrame) -> DataFrame:
+    """Add all ``faults`` of each row, ``faulted`` and ``valid``.
+
+    Beside the faults of the row itself these are ``duplicate_id``, a loadable
+    row whose id another one has too, and ``existing_id``, one already booked.
+    """
+    found = clashes.select(F.col("loan_id").alias("_id"), "repeated", "booked")
+    df = checked.join(found, F.col("loadable") & (F.col("loan_id") == F.col("_id")), "left")
+    clash = F.array(F.when(F.col("repeated"), F.lit("duplicate_id")), F.when(F.col("booked"), F.lit("existing_id")))
+    df = df.withColumn("faults", F.concat("row_faults", F.array_compact(clash)))
+    return df.withColumns({"faulted": F.size("faults") > 0, "valid": F.col("loadable") & (F.size("faults") == 0)})
 
 
 def classify_loans(classified: DataFrame) -> DataFrame:
@@ -482,14 +491,14 @@ def open_foreclosures(accepted: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) ->
     )
 
 
-def accepted_loans(classified: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
-    """Book rows for the valid, unfaulted staged rows.
+def accepted_loans(checked: DataFrame, clashes: DataFrame, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Book rows for the loadable staged rows whose ids don't clash.
 
     The staged fields are copied (empty strings become NULL), the LTV is the
     computed one at 2 decimals, the DTI the staged one; foreclosure loans are
     opened and the audit columns stamped.
     """
-    rows = classified.filter(F.col("valid"))
+    rows = checked.filter(F.col("loadable")).join(clashes, "loan_id", "left_anti")
     ltv_type = schema("loan")["ltv"].dataType
     staged = conform_schema(
         rows.select(
@@ -531,12 +540,18 @@ def link_refinances(loans: DataFrame, mapping: DataFrame) -> DataFrame:
     ).withColumn("relinked", relinked).drop("_m_id", "_m_target")
 
 
-def ingestion_summary(classified: DataFrame) -> DataFrame:
-    """Valid and invalid staged rows, faulted rows and the status sentence."""
-    agg = classified.agg(
-        F.count_if(F.col("valid")).alias("valid_loans"),
-        F.count_if(~F.col("valid") & ~F.col("faulted")).alias("invalid_loans"),
-        F.count_if(F.col("faulted")).alias("faulted_rows"),
+def ingestion_summary(checked: DataFrame, clashes: DataFrame) -> DataFrame:
+    """Valid and invalid staged rows, faulted rows and the status sentence.
+
+    Rows are counted by their flags; those with clashing ids, counted already
+    when the clashes were found, move from the valid to the faulted ones.
+    """
+    loadable, fault, nothing = F.col("loadable"), F.col("_row_fault"), F.lit(0).cast("long")
+    counts = checked.agg(
+        F.count_if(loadable).alias("valid"), F.count_if(~loadable & ~fault).alias("invalid"), F.count_if(fault).alias("faulted")
+    ).unionByName(clashes.select((-F.col("rows")).alias("valid"), nothing.alias("invalid"), F.col("rows").alias("faulted")))
+    agg = counts.agg(
+        F.sum("valid").alias("valid_loans"), F.sum("invalid").alias("invalid_loans"), F.sum("faulted").alias("faulted_rows")
     )
     return agg.withColumn(
         "status_text",

@@ -88,7 +88,3 @@ def loans_by_term(loans: DataFrame, term: int | None) -> DataFrame:
         text(F.col("loan_term")),
     )
     return rows.withColumn("line", line).withColumn("fetched", F.lit(fetched).cast("long"))
-
-
-def fetch_status(fetched: int) -> str:
-    return f"Fetch completed. Total rows fetched: {fetched}"

@@ -50,6 +50,6 @@ def delivery_history(
     lookups = static_lookups(tables)
     for run_id, staged in _by_run(deliveries):
         enriched = ingestion.enrich_with(staged, lookups, policy)
-        sinks.write_findings(ingestion.findings_of(enriched, ctx.as_of, policy=policy), root, run_id)
+        sinks.write_findings(ingestion.findings_of(enriched, ctx.as_of, policy=policy), root, run_id, ctx.as_of)
     checked = ingestion.enrich_with(deliveries.withColumnRenamed("batch_id", "run_id"), lookups, policy)
     return compare_runs(checked.filter(~F.col("_row_fault")), sinks.read_all_findings(tables.spark, root))

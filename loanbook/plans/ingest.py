@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from loanbook.operators import ingestion
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
-from loanbook.sources.storage import ensure_checkpoint_dir
+from loanbook.sources.storage import stored
 from loanbook.sources.tables import LoanTables
 
 
@@ -44,26 +44,29 @@ class IngestionBatch:
         )
 
     @cached_property
-    def materialized(self) -> DataFrame:
-        """The enriched rows written once through a checkpoint.
+    def checked(self) -> DataFrame:
+        """The rows with what the rules found, stored once.
 
-        The batch-level faults compare every staged row with the others, so
-        the enriched rows are used more than once.  Writing them once in the
-        shared folder gives every use the same rows, cuts the lineage (a lost
-        executor does not recompute the joins) and keeps later stages small.
+        Every output of a run reads the columns that it needs from there, and
+        a lost executor does not recompute the joins.
         """
-        ensure_checkpoint_dir(self.tables.spark)
-        return self.enriched.checkpoint(eager=True)
+        return stored(ingestion.checked_rows(self.enriched), "checked")
 
     @cached_property
-    def classified(self) -> DataFrame:
+    def clashes(self) -> DataFrame:
+        """Ids of loadable rows that can't be loaded, looked for once."""
         book = self.book if self.book is not None else self.tables.get("loan")
-        return ingestion.classify(self.materialized, book)
+        return stored(ingestion.clashing_ids(self.checked, book), "clashes")
+
+    @property
+    def classified(self) -> DataFrame:
+        return ingestion.classify(self.checked, self.clashes)
 
     def findings(self, rule_ids=ingestion.RULE_IDS) -> DataFrame:
-        """Findings; from the materialized rows when a run has written them."""
-        source = self.materialized if "materialized" in self.__dict__ else self.enriched
-        return ingestion.findings_of(source, self.ctx.as_of, rule_ids, self.policy)
+        """Findings; from the stored rows when a run has written them."""
+        if "checked" not in self.__dict__:
+            return ingestion.findings_of(self.enriched, self.ctx.as_of, rule_ids, self.policy)
+        return ingestion.findings_of(self.checked.filter("finding_count > 0"), self.ctx.as_of, rule_ids, self.policy)
 
     def faults(self) -> DataFrame:
         return ingestion.ingestion_faults(self.classified)
@@ -72,10 +75,10 @@ class IngestionBatch:
         return ingestion.classify_loans(self.classified)
 
     def accepted(self) -> DataFrame:
-        return ingestion.accepted_loans(self.classified, self.ctx)
+        return ingestion.accepted_loans(self.checked, self.clashes, self.ctx)
 
     def summary(self) -> DataFrame:
-        return ingestion.ingestion_summary(self.classified)
+        return ingestion.ingestion_summary(self.checked, self.clashes)
 
     def seeded_costs(self, accepted: DataFrame | None = None) -> DataFrame:
         acc = accepted if accepted is not None else self.accepted()

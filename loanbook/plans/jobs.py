@@ -202,7 +202,7 @@ def ingest_restart_after_stop(spark, tables_dir):
         runs.ingest_loans(t, root, CTX, POLICY, on_fault=runs.QUARANTINE, stop_after="findings")
     except runs.RunInterrupted:
         pass
-    return runs.ingest_loans(t, root, CTX, POLICY, on_fault=runs.QUARANTINE)
+    return runs.finish_ingestion(t, root, CTX, policy=POLICY, on_fault=runs.QUARANTINE)
 
 
 def streaming_ingestion_findings(spark, tables_dir):
@@ -220,7 +220,7 @@ def streaming_ingestion_findings(spark, tables_dir):
 
 def write_findings(spark, tables_dir):
     root = new_store(spark, "findings")
-    return sinks.write_findings(_batch(spark, tables_dir).findings(), root, CTX.run_id)
+    return sinks.write_findings(_batch(spark, tables_dir).findings(), root, CTX.run_id, AS_OF)
 
 
 def run_log(spark, tables_dir):
@@ -422,6 +422,7 @@ def findings_rule_summary(spark, tables_dir):
 # --- audits ----------------------------------------------------------------
 
 AUDITED_KEYS = (
+    "loan_deliveries",
     "loan",
     "property",
     "borrower",
@@ -546,8 +547,3 @@ def refinance_chain_resolution(spark, tables_dir):
 def delinquency_propensity(spark, tables_dir):
     t = _tables(spark, tables_dir)
     return propensity.delinquency_propensity(t["loan"], t["loan_status"], t["borrower"])
-
-
-def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship job: all ingestion findings of the staged batch."""
-    return ingestion_findings(spark, tables_dir)

@@ -2,8 +2,8 @@
 
 Both compute every output lazily first (:func:`ingestion_outputs`,
 :func:`portfolio_outputs`), then write them under the store root and finally
-log ``Success``; the outputs become visible to readers only with that event,
-so a run publishes all or nothing.  Rerunning a run id, finished or not, writes
+log ``Success``; findings and tables become visible to readers together, with
+that event alone, so a run publishes all or nothing.  Rerunning a run id, finished or not, writes
 a new attempt that replaces the earlier one for every reader, so restarts never
 append twice, corrected rows take effect and no file is deleted.
 
@@ -21,13 +21,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.findings import FINDINGS_SCHEMA
 from loanbook.operators import eligibility, foreclosure, ingestion, refinance, reports, risk
 from loanbook.plans.ingest import IngestionBatch
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
 from loanbook.schemas import LOAN_NAMES
 from loanbook.sources import sinks
 from loanbook.sources.readers import read_loan_inputs, valuation_method_codes
-from loanbook.sources.storage import ensure_checkpoint_dir
 from loanbook.sources.tables import LoanTables
 
 ABORT = "abort"
@@ -74,7 +74,9 @@ def ingestion_outputs(
     """Every output of an ingestion run, not yet written.
 
     Keys: ``book`` (old book plus accepted loans, relinked), ``costs`` (old
-    costs plus seeded ones), ``findings``, ``summary``, ``faults``.  With
+    costs plus seeded ones), ``findings``, ``summary``, ``faults``, ``accepted``
+    and ``loans``, the book before it is relinked, for checks that don't look at
+    refinances: they read it straight from the stored tables.  With
     ``on_fault="abort"`` a batch holding any fault raises
     :class:`IngestionAborted`; with ``"quarantine"`` faulted rows are set aside.
     """
@@ -91,7 +93,8 @@ def ingestion_outputs(
             kinds = sorted(r[0] for r in faults.select("fault").distinct().collect())
             raise IngestionAborted(f"{n_faults} staged rows would abort the load ({', '.join(kinds)})")
     accepted = batch.accepted()
-    new_book = ingestion.link_refinances(book.select(*LOAN_NAMES).unionByName(accepted), mapping).drop("relinked")
+    loans = book.select(*LOAN_NAMES).unionByName(accepted)
+    new_book = ingestion.link_refinances(loans, mapping).drop("relinked")
     seeded = batch.seeded_costs(accepted)
     costs = tables["foreclosure_costs"]
     new_costs = costs.unionByName(seeded, allowMissingColumns=True).select(*costs.columns)
@@ -102,6 +105,7 @@ def ingestion_outputs(
         "summary": batch.summary(),
         "faults": faults,
         "accepted": accepted,
+        "loans": loans,
     }
 
 
@@ -128,7 +132,8 @@ def _run(tables, root, ctx, names, compute, stop_after=None):
                 foreclosure_costs=sinks.current_table(spark, root, "costs", base),
             )
         outputs = compute(tables)
-        stored = sinks.write_findings(outputs.pop("findings"), root, ctx.run_id, attempt)
+        paths = sinks.publish_tables({sinks.FINDINGS: outputs.pop("findings")}, root, ctx.run_id, attempt)
+        stored = spark.read.schema(FINDINGS_SCHEMA).parquet(paths[sinks.FINDINGS])
         if stop_after == "findings":
             raise RunInterrupted("stopped after writing findings")
         # An output given as a function is built from the stored findings.
@@ -157,20 +162,30 @@ def ingest_loans(
 ) -> DataFrame:
     """Validate, load, seed costs, relink and log one staged batch.
 
-    Returns the published book.  Findings go to the findings store under the
-    run id; the new book, costs, summary and ids of the loaded loans are published together.
+    Returns the published book.  Findings, the new book, costs, summary and ids
+    of the loaded loans are published together under the run id.
     """
 
     def compute(tables):
         out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt)
-        out.pop("faults")
-        out["loaded"] = out.pop("accepted").select("loan_id")
-        return out
+        out["loaded"] = out["accepted"].select("loan_id")
+        return {name: out[name] for name in ("findings", "book", "costs", "summary", "loaded")}
 
     _run(tables, root, ctx, (ctx.file_name,), compute, stop_after)
     return sinks.current_table(tables.spark, root, "book", ctx.run_id)
 
 
+def finish_ingestion(tables: LoanTables, root: str, ctx: RunContext = DEFAULT_CONTEXT, **options) -> DataFrame:
+    """Ingest again what the log does not report as a success, and return the run's book.
+
+    A new attempt replaces whatever the interrupted one left behind; a run
+    that has succeeded isn't repeated.
+    """
+    if sinks.run_status(tables.spark, root, ctx.run_id) == sinks.SUCCESS:
+        return sinks.current_table(tables.spark, root, "book", ctx.run_id)
+    return ingest_loans(tables, root, ctx, **options)
+
+
 def portfolio_outputs(
     tables: LoanTables,
     ctx: RunContext = DEFAULT_CONTEXT,
@@ -180,20 +195,18 @@ def portfolio_outputs(
 ) -> dict[str, DataFrame]:
     """Every output of a portfolio run, not yet written.
 
-    Ingestion first; every check then runs on the new book and costs.  The
-    GSE mark and the risk scores are one projection over the new book.
+    Ingestion first.  Every check then reads the loans and costs that it
+    leaves, with the columns and filters of its own reaching the stored tables.
+    The GSE mark and the risk scores are one projection over the new book.
     """
     ing = ingestion_outputs(tables, ctx, policy, on_fault)
-    # Every check reads the new book and costs: write them once through a
-    # checkpoint instead of recomputing the load for each check.
-    ensure_checkpoint_dir(tables.spark)
-    book, costs = ing["book"].checkpoint(eager=True), ing["costs"].checkpoint(eager=True)
+    book, costs = ing["loans"], ing["costs"]
     as_of = ctx.as_of
-    checked = refinance.gse_checks(book, tables["refinance_documents"], policy)
-    gse = refinance.gse_findings(checked, as_of)
-    marked = refinance.gse_mark_eligible(checked, policy).select(*LOAN_NAMES)
-    scored = risk.apply_risk_scores(marked, policy.scoring_term)
-    final_book = scored.select(*LOAN_NAMES)
+    documents = tables["refinance_documents"]
+    gse = refinance.gse_findings(refinance.gse_checks(book, documents, policy, scope_only=True), as_of)
+    marked = refinance.gse_mark_eligible(refinance.gse_checks(ing["book"], documents, policy), policy).select(*LOAN_NAMES)
+    final_book = risk.apply_risk_scores(marked, policy.scoring_term).select(*LOAN_NAMES)
+    scored = risk.apply_risk_scores(book, policy.scoring_term)
 
     totals = foreclosure.foreclosure_cost_totals(book, costs)
     over_cap = foreclosure.foreclosure_cost_over_cap(totals, as_of, policy)

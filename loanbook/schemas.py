@@ -267,6 +267,7 @@ SCHEMAS: dict[str, T.StructType] = {name: _struct(cols) for name, cols in _TABLE
 # Declared primary keys (market_rate has the only composite one; the staging
 # and source-file tables and the findings table have none).
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
+    "loan_deliveries": ("delivery_id",),
     "reference_pool": ("reference_pool_id",),
     "loan": ("loan_id",),
     "loan_performance": ("performance_id",),

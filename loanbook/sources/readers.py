@@ -9,7 +9,7 @@ dropped, and the audit jobs report what was lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,12 +68,28 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[_column(df, f, empty_as_null=True) for f in schema(table).fields])
 
 
+def _counting_unreadable(df: DataFrame, table: str, found: Observation) -> DataFrame:
+    """``df``; once it is read, ``found`` has the number of ``rows`` and of unreadable values by column."""
+    counts = [F.count(F.lit(1)).alias("rows")]
+    present = {c.lower(): c for c in df.columns}
+    for field in schema(table).fields:
+        name = present.get(field.name.lower())
+        source = df.schema[name].dataType if name else field.dataType
+        if source == field.dataType or isinstance(field.dataType, T.StringType):
+            continue
+        value = F.col(f"`{name}`")
+        given = F.trim(value) != "" if isinstance(source, T.StringType) else value.isNotNull()
+        counts.append(F.count_if(given & fitted(value, source, field.dataType).isNull()).alias(field.name))
+    return df.observe(found, *counts)
+
+
 def read_loan_inputs(
     spark: SparkSession,
     path: str,
     table: str = "loan_staging",
     fmt: str = "parquet",
     empty_as_null: bool = True,
+    unreadable: Observation | None = None,
 ) -> DataFrame:
     """Read staged loans or the refinance mapping with the declared layout.
 
@@ -81,6 +97,10 @@ def read_loan_inputs(
     read as text and then converted, so an unreadable value becomes NULL
     rather than failing the read or dropping the record.  Every input record
     gives one output row.
+
+    ``unreadable`` is filled by the first action on the result, in the same
+    pass: ``unreadable.get`` then has the number of ``rows`` and, by column,
+    of values that could not be read as their type.
     """
     if fmt == "csv":
         raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
@@ -88,6 +108,8 @@ def read_loan_inputs(
         raw = spark.read.parquet(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}; use 'csv' or 'parquet'")
+    if unreadable is not None:
+        raw = _counting_unreadable(raw, table, unreadable)
     if empty_as_null:
         return conform_schema(raw, table)
     return typed(raw, table)
@@ -113,11 +135,3 @@ def valuation_method_codes(spark: SparkSession, lookup: DataFrame | None = None)
             [T.StructField("valuation_code", T.StringType()), T.StructField("valuation_description", T.StringType())]
         ),
     )
-
-
-def eligibility_status_codes(spark: SparkSession) -> DataFrame:
-    """The two eligibility statuses the checks assign."""
-    return spark.createDataFrame(
-        [("GSE_REF_ELIG", "Eligible for GSE targeted refinance"), ("MANUAL_REVIEW", "Needs manual review")],
-        schema("eligibility_status_lookup"),
-    )

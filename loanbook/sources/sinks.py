@@ -1,19 +1,16 @@
-"""Run outputs: findings store, run log and published table snapshots.
+"""Run outputs: findings, published tables and the run log.
 
 Parquet has no UPDATE, and nothing here deletes or overwrites a file: every
 attempt of a run writes new files under its own attempt id, and readers
 follow the attempt that was committed last.
 
-* findings go to ``{root}/findings/run_id=N/attempt=A``; once written, a commit
-  marker ``(run_id, attempt)`` is appended to ``{root}/findings_commits``, and
-  reading run N yields the rows of its latest committed attempt only, so
-  retrying a run replaces its rows and leaves other runs alone;
+* findings, book, costs and every other output of an attempt go to
+  ``{root}/tables/{name}/run_id=N/attempt=A``;
 * the run log is a folder of appended status events; the latest event per
   ``log_id`` is the run's state;
-* published tables go to ``{root}/tables/{name}/run_id=N/attempt=A`` and
-  become visible only once the run's ``Success`` event, which names the
-  attempt, is logged, so a failed or interrupted run publishes nothing and
-  readers keep following the last good snapshot.
+* the ``Success`` event, which names the attempt, is the run's only commit: it
+  makes all of its outputs visible at once, so readers of a failed, interrupted
+  or repeated run keep the findings and tables that belong together.
 
 This assumes one writer per run id at a time.
 """
@@ -45,14 +42,6 @@ LOG_SCHEMA = T.StructType(
 )
 LOG_COLUMNS = ["log_id", "process_date", "file_name", "status", "error_message"]
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("event_seq", T.LongType()),
-    ]
-)
-
 PROCESSING = "Processing"
 SUCCESS = "Success"
 ERROR = "Error"
@@ -60,6 +49,9 @@ ERROR = "Error"
 # The log's name for the eligibility checks of a run; they have an entry of their own.
 ELIGIBILITY = "Loan_Exclusion_Process"
 
+# The log's name for runs that store findings and no tables.
+FINDINGS = "findings"
+
 
 def new_attempt() -> str:
     """A fresh attempt id: the clock in nanoseconds and a random suffix."""
@@ -76,63 +68,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_findings(findings: DataFrame, root: str, run_id: int, attempt: str | None = None) -> DataFrame:
-    """Store a run's findings; they replace any earlier attempt of that run.
+def write_findings(findings: DataFrame, root: str, run_id: int, as_of: datetime) -> DataFrame:
+    """Store findings as a run of their own; they replace any earlier attempt of that run.
 
-    The rows are appended under a new attempt folder and then committed with
-    a marker, so a write that stops part-way is never read.  Returns the
-    stored rows of the run, read back from the store.
+    Returns the stored rows of the run, read back from the store.
     """
     spark = findings.sparkSession
-    attempt = attempt or new_attempt()
-    (
-        findings.withColumns({"run_id": F.lit(int(run_id)).cast("long"), "attempt": F.lit(attempt)})
-        .write.mode("append")
-        .partitionBy("run_id", "attempt")
-        .parquet(f"{root}/findings")
-    )
-    marker = [(int(run_id), attempt, time.time_ns())]
-    spark.createDataFrame(marker, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/findings_commits")
+    attempt = new_attempt()
+    publish_tables({FINDINGS: findings}, root, run_id, attempt)
+    log_event(spark, root, run_id, as_of, FINDINGS, SUCCESS, attempt=attempt)
     return read_findings(spark, root, run_id)
 
 
-def _committed_attempt(spark: SparkSession, root: str, run_id: int) -> str | None:
-    path = f"{root}/findings_commits"
-    if not _exists(spark, path):
-        return None
-    row = (
-        spark.read.schema(COMMIT_SCHEMA)
-        .parquet(path)
-        .filter(F.col("run_id") == int(run_id))
-        .agg(F.max_by("attempt", "event_seq"))
-        .first()
-    )
-    return row[0] if row else None
-
-
-def _stored_findings(spark: SparkSession, root: str) -> DataFrame:
-    """All attempts' findings, in the declared layout, as a store whose runs found nothing holds no file."""
-    keys = [T.StructField("run_id", T.LongType()), T.StructField("attempt", T.StringType())]
-    return spark.read.schema(T.StructType([*FINDINGS_SCHEMA.fields, *keys])).parquet(f"{root}/findings")
-
-
 def read_findings(spark: SparkSession, root: str, run_id: int) -> DataFrame:
-    """The findings of the run's latest committed attempt (none if it has none)."""
-    attempt = _committed_attempt(spark, root, run_id)
-    if attempt is None:
-        return empty_findings(spark).withColumn("run_id", F.lit(None).cast("long"))
-    stored = _stored_findings(spark, root).filter((F.col("run_id") == int(run_id)) & (F.col("attempt") == attempt))
-    cols = [c for c in stored.columns if c not in ("run_id", "attempt")]
-    return stored.select(*cols, F.col("run_id").cast("long").alias("run_id"))
+    """The findings of the run's last success (none if it has none)."""
+    found = current_table(spark, root, FINDINGS, run_id)
+    found = empty_findings(spark) if found is None else found
+    return found.withColumn("run_id", F.lit(int(run_id)).cast("long"))
 
 
 def read_all_findings(spark: SparkSession, root: str) -> DataFrame:
-    """The findings of every run in the store, each from its latest committed attempt."""
-    if not _exists(spark, f"{root}/findings_commits"):
+    """The findings of every run in the store, each from its last success."""
+    done = _successes(spark, root)
+    if done is None:
         return empty_findings(spark).withColumn("run_id", F.lit(None).cast("long"))
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/findings_commits")
-    latest = commits.groupBy("run_id").agg(F.max_by("attempt", "event_seq").alias("attempt"))
-    return _stored_findings(spark, root).join(latest, ["run_id", "attempt"], "left_semi").drop("attempt")
+    latest = done.groupBy(F.col("log_id").alias("run_id")).agg(F.max_by("attempt", "event_seq").alias("attempt"))
+    keys = [T.StructField("run_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    rows = spark.read.schema(T.StructType([*FINDINGS_SCHEMA.fields, *keys])).parquet(f"{root}/tables/{FINDINGS}")
+    return rows.join(latest, ["run_id", "attempt"], "left_semi").drop("attempt")
 
 
 def log_event(
@@ -209,6 +172,7 @@ def base_run(spark: SparkSession, root: str, run_id: int) -> int | None:
     ok = _successes(spark, root)
     if ok is None:
         return None
+    ok = ok.filter(F.col("file_name") != FINDINGS)
     own = F.col("log_id") == int(run_id)
     last = ok.agg(
         F.count_if(own).alias("n_own"),

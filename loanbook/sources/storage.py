@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,3 +53,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_store(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job's outputs."""
     return f"{shared_dir(spark)}/loanbook/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows written once as Parquet under the shared folder, and read back.
+
+    Unlike a checkpoint it lets every later reader scan only the columns and
+    row groups that it needs.
+    """
+    path = new_store(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,17 +4,23 @@ findings store replaces a retried run, streaming equals batch."""
 from __future__ import annotations
 
 import os
+import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from builders import D, base_staged, market_rates, tables
 from loanbook.plans import jobs, runs
+from loanbook.plans.ingest import IngestionBatch
 from loanbook.policy import RunContext
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables
 from loanbook.streaming import ingestion_stream
 from oracle import data_dir
 
+NOW = datetime(2025, 1, 1)
+
 
 @pytest.fixture(scope="module")
 def small(spark):
@@ -44,9 +50,11 @@ def test_restart_equals_one_run(spark, small, store):
     assert _rows(sinks.current_table(spark, store, "costs")) == _rows(sinks.current_table(spark, clean_root, "costs"))
     log = sinks.run_log(spark, store).collect()
     assert [(r.log_id, r.status) for r in log] == [(1, "Success")]
+    # finished, it isn't run again
+    assert _rows(runs.finish_ingestion(small, store, on_fault=runs.QUARANTINE)) == _rows(expected)
     # nothing was deleted: the interrupted attempts' findings are still on
     # disk, beside the committed one, and readers see the committed one only
-    attempts = [d for d in os.listdir(os.path.join(store, "findings", "run_id=1")) if d.startswith("attempt=")]
+    attempts = [d for d in os.listdir(os.path.join(store, "tables", "findings", "run_id=1")) if d.startswith("attempt=")]
     assert len(attempts) == 4
 
 
@@ -63,27 +71,66 @@ def test_abort_publishes_nothing_and_logs_error(spark, store):
 def test_findings_store_replaces_a_retried_run(spark, small, store):
     findings = jobs.ingestion_findings(spark, data_dir("sf0.001"))
     n = findings.count()
-    sinks.write_findings(findings, store, 7)
-    sinks.write_findings(findings.limit(3), store, 8)
-    again = sinks.write_findings(findings, store, 7)
+    sinks.write_findings(findings, store, 7, NOW)
+    sinks.write_findings(findings.limit(3), store, 8, NOW)
+    again = sinks.write_findings(findings, store, 7, NOW)
     assert again.count() == n
     assert sinks.read_findings(spark, store, 8).count() == 3
 
 
-def test_uncommitted_findings_are_not_read(spark, store):
-    """Rows of an attempt stopped between its write and its commit marker stay
-    invisible; the committed attempt is what readers get."""
-    findings = jobs.ingestion_findings(spark, data_dir("sf0.001"))
-    committed = sinks.write_findings(findings.limit(5), store, 3).count()
-    # an attempt that wrote its rows and stopped before committing
-    (
-        findings.withColumns({"run_id": F.lit(3).cast("long"), "attempt": F.lit(sinks.new_attempt())})
-        .write.mode("append")
-        .partitionBy("run_id", "attempt")
-        .parquet(f"{store}/findings")
+@pytest.mark.parametrize("stop", ["findings", "publish"])
+def test_interrupted_rerun_leaves_what_belongs_together(spark, small, store, stop):
+    """A finished run is repeated with fewer rows and stops; readers keep the
+    findings, book and costs of the run that succeeded, all three."""
+    def seen():
+        tables = [sinks.current_table(spark, store, name, 1) for name in ("book", "costs", "summary")]
+        return [_rows(df) for df in (sinks.read_findings(spark, store, 1), sinks.read_all_findings(spark, store), *tables)]
+
+    runs.ingest_loans(small, store, on_fault=runs.QUARANTINE)
+    before = seen()
+    fewer = small.with_frames(loan_staging=small["loan_staging"].limit(20))
+    with pytest.raises(runs.RunInterrupted):
+        runs.ingest_loans(fewer, store, on_fault=runs.QUARANTINE, stop_after=stop)
+    assert seen() == before and before[0]
+    runs.finish_ingestion(fewer, store, on_fault=runs.QUARANTINE)
+    assert all(now != then for now, then in zip(seen(), before, strict=True))
+
+
+def test_published_book_and_costs(spark, store):
+    """One accepted foreclosure, one loan over the limit: the snapshots hold
+    the old rows, the new loan and its cost."""
+    homes = [{"property_id": f"P{i}", "loan_id": i} for i in ("A", "B")]
+    people = [{"borrower_id": f"B{i}", "loan_id": i, "monthly_income": D("10000"), "monthly_debt": D("3000")} for i in ("A", "B")]
+    sales = [{"comparable_id": n, "property_id": f"P{i}", "sale_price": D("300000"), "adjustments": D("0")} for n, i in enumerate("AB")]
+    given = tables(
+        spark,
+        loan=[{"loan_id": "OLD"}],
+        loan_staging=[base_staged("A", loan_type="Foreclosure"), base_staged("B", original_upb=D("900000"))],
+        property=homes,
+        borrower=people,
+        comparable_sales=sales,
+        market_rate=market_rates(),
+        foreclosure_costs=[{"cost_id": 41, "loan_id": "OLD", "cost_amount": D("7")}],
     )
-    assert sinks.read_findings(spark, store, 3).count() == committed == 5
-    assert sinks.read_findings(spark, store, 4).count() == 0
+    runs.ingest_loans(given, store)
+    book = {r.loan_id: (r.ltv, r.foreclosure_status) for r in sinks.current_table(spark, store, "book").collect()}
+    assert book == {"OLD": (None, None), "A": (D("80.00"), "Active")}
+    costs = {r.cost_id: (r.loan_id, r.cost_amount, r.cost_status) for r in sinks.current_table(spark, store, "costs").collect()}
+    assert costs == {41: ("OLD", D("7.00"), None), 42: ("A", D("5000.00"), "Pending")}
+    assert [r.rule_id for r in sinks.read_findings(spark, store, 1).collect()] == ["I03"]
+
+
+def test_outputs_of_a_batch_read_only_their_columns(small):
+    """The staged rows are validated once; the summary reads back their flags,
+    findings of one rule its flag and value."""
+    batch = IngestionBatch(small)
+
+    def read(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return [set(re.findall(r"(\w+):", fields)) for fields in re.findall(r"ReadSchema: struct<([^\n]*)>", plan)]
+
+    assert read(batch.summary()) == [{"loadable", "_row_fault"}, {"rows"}]
+    assert read(batch.findings(["I15"])) == [{"loan_id", "loan_term", "finding_count", "fires_I15", "_row_fault"}]
 
 
 def test_stream_equals_batch_and_resumes(spark, small, store):

@@ -8,6 +8,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from builders import D, frame
@@ -71,8 +72,11 @@ def test_csv_round_trip_keeps_every_record(spark, tmp_path):
         "loan_term", F.when(F.col("loan_id") == F.lit(staged.first().loan_id), F.lit("thirty")).otherwise(F.col("loan_term"))
     )
     broken.write.option("header", True).csv(path)
-    back = read_loan_inputs(spark, path, "loan_staging", "csv")
-    assert back.count() == staged.count()
+    found = Observation()
+    back = read_loan_inputs(spark, path, "loan_staging", "csv", unreadable=found)
+    assert len(back.collect()) == staged.count()
+    # told in the pass that read them
+    assert {name: n for name, n in found.get.items() if n} == {"rows": staged.count(), "loan_term": 1}
     assert back.schema == conform_schema(staged, "loan_staging").schema
     raw = spark.read.option("header", True).csv(path)
     bad = audits.audit_columns(raw, "loan_staging").filter("problem = 'bad_type'").collect()
