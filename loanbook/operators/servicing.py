@@ -22,6 +22,31 @@ def _latest(value: Column, date: str, key: str) -> Column:
     return F.max_by(value, F.struct(date, key))
 
 
+def _terms(modifications: DataFrame) -> DataFrame:
+    """Per loan: rate and balance of its latest modification flagged ``Y``, and all principal forgiven."""
+    return modifications.filter(F.col("modification_flag") == "Y").groupBy("loan_id").agg(
+        _latest(F.struct("modified_interest_rate", "modified_upb"), "modification_date", "modification_id").alias("terms"),
+        F.sum("principal_forgiveness").alias("forgiven"),
+    )
+
+
+def _status(statuses: DataFrame) -> DataFrame:
+    return statuses.groupBy("loan_id").agg(
+        _latest(F.struct("loan_status", "delinquency_flag"), "status_date", "status_id").alias("status")
+    )
+
+
+_CURRENT_RATE = F.coalesce("terms.modified_interest_rate", "interest_rate")
+_CURRENT_UPB = F.coalesce("terms.modified_upb", "own_upb").cast(MONEY)
+
+
+def with_current_terms(loans: DataFrame, modifications: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The loans with their ``current_rate``, ``current_upb`` and latest ``loan_status``, as in :func:`loan_servicing_position`."""
+    joined = loans.withColumnRenamed("current_upb", "own_upb").join(_terms(modifications), "loan_id", "left").join(_status(statuses), "loan_id", "left")
+    found = {"current_rate": _CURRENT_RATE, "current_upb": _CURRENT_UPB, "loan_status": F.col("status.loan_status")}
+    return joined.withColumns(found).drop("terms", "forgiven", "status", "own_upb")
+
+
 def loan_servicing_position(
     loans: DataFrame, modifications: DataFrame, statuses: DataFrame, costs: DataFrame, documents: DataFrame
 ) -> DataFrame:
@@ -30,25 +55,18 @@ def loan_servicing_position(
     The latest modification flagged ``Y`` sets rate and balance; where it holds
     NULL, or there is none, the loan's own values stand.
     """
-    modified = modifications.filter(F.col("modification_flag") == "Y").groupBy("loan_id").agg(
-        _latest(F.struct("modified_interest_rate", "modified_upb"), "modification_date", "modification_id").alias("terms"),
-        F.sum("principal_forgiveness").alias("forgiven"),
-    )
-    latest = statuses.groupBy("loan_id").agg(
-        _latest(F.struct("loan_status", "delinquency_flag"), "status_date", "status_id").alias("status")
-    )
     unpaid = costs.filter(F.col("cost_status") != "Paid").groupBy("loan_id").agg(F.sum("cost_amount").alias("unpaid"))
     filed = documents.groupBy("loan_id").agg(F.count(F.lit(1)).alias("filed"))
     own = loans.select("loan_id", "interest_rate", F.col("current_upb").alias("own_upb"))
-    joined = reduce(lambda df, facts: df.join(facts, "loan_id", "left"), (modified, latest, unpaid, filed), own)
+    joined = reduce(lambda df, facts: df.join(facts, "loan_id", "left"), (_terms(modifications), _status(statuses), unpaid, filed), own)
 
     def total(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).cast(TOTAL)
 
     return joined.select(
         "loan_id",
-        F.coalesce("terms.modified_interest_rate", "interest_rate").alias("current_rate"),
-        F.coalesce("terms.modified_upb", "own_upb").cast(MONEY).alias("current_upb"),
+        _CURRENT_RATE.alias("current_rate"),
+        _CURRENT_UPB.alias("current_upb"),
         total("forgiven").alias("principal_forgiven"),
         "status.loan_status",
         "status.delinquency_flag",
@@ -57,22 +75,31 @@ def loan_servicing_position(
     )
 
 
-def monthly_portfolio_status(loans: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Loans and balances per month end and status, from the first month with a status to the last.
+def month_end_spans(loans: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Which status book loans hold at the end of each month: from ``month`` on, up to but without ``until``.
 
-    A loan enters a status in one month and leaves it in the month of its next
-    status.  Only these changes are summed, and then accumulated per status, so
-    loans are never repeated for each month they stay.
+    ``until`` is NULL for a status that still holds.  ``status`` has the
+    loan_status and delinquency_flag; ``upb`` is the loan's original balance.
     """
     month = F.trunc("status_date", "month")
-    at_month_end = (
+    until = F.lead("month").over(Window.partitionBy("loan_id").orderBy("month"))
+    return (
         statuses.filter(F.col("status_date").isNotNull())
         .groupBy("loan_id", month.alias("month"))
         .agg(_latest(F.struct("loan_status", "delinquency_flag"), "status_date", "status_id").alias("status"))
         .join(loans.select("loan_id", F.col("original_upb").alias("upb")), "loan_id")
+        .withColumn("until", until)
     )
-    until = F.lead("month").over(Window.partitionBy("loan_id").orderBy("month"))
-    changes = at_month_end.withColumn("until", until).select(
+
+
+def monthly_portfolio_status(loans: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Loans and balances per month end and status, from the first month with a status to the last.
+
+    A loan enters a status in one month and leaves it in the month of its next
+    status.  Only these changes are summed, and then accumulated per status, so
+    loans are never repeated for each month they stay.
+    """
+    changes = month_end_spans(loans, statuses).select(
         "status.loan_status",
         fired(F.col("status.delinquency_flag") == "Y").cast("long").alias("late"),
         "upb",

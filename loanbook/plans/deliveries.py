@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import ingestion
 from loanbook.operators.run_history import compare_runs
+from loanbook.operators.versions import VERSIONS, new_versions, with_replacement
 from loanbook.plans import runs
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
 from loanbook.schemas import STAGED_NAMES
@@ -53,3 +54,16 @@ def delivery_history(
         sinks.write_findings(ingestion.findings_of(enriched, ctx.as_of, policy=policy), root, run_id, ctx.as_of)
     checked = ingestion.enrich_with(deliveries.withColumnRenamed("batch_id", "run_id"), lookups, policy)
     return compare_runs(checked.filter(~F.col("_row_fault")), sinks.read_all_findings(tables.spark, root))
+
+
+def version_history(tables: LoanTables, root: str) -> DataFrame:
+    """Every version of each delivered loan; the stored history grows delivery by delivery."""
+    spark = tables.spark
+    path = f"{root}/versions"
+    known = spark.createDataFrame([], VERSIONS)
+    deliveries = tables["loan_deliveries"]
+    for run_id, _ in _by_run(deliveries):
+        new = new_versions(known, deliveries.filter(F.col("batch_id") == run_id))
+        new.write.parquet(f"{path}/run_id={run_id}")
+        known = spark.read.schema(VERSIONS).parquet(path).select(*VERSIONS.names)
+    return with_replacement(known)

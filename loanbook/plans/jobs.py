@@ -19,13 +19,16 @@ from loanbook.operators import (
     chains,
     eligibility,
     foreclosure,
+    histories,
     ingestion,
     market,
     pools,
+    price_index,
     propensity,
     refinance,
     reports,
     risk,
+    schedules,
     servicing,
     stamping,
     valuation,
@@ -39,7 +42,7 @@ from loanbook.sources.readers import conform_schema as conform, read_loan_inputs
 from loanbook.sources.readers import valuation_method_codes as codes
 from loanbook.sources.storage import ensure_checkpoint_dir, new_store
 from loanbook.sources.tables import LoanTables
-from loanbook.streaming import deliveries as delivery_stream, ingestion_stream
+from loanbook.streaming import deliveries as delivery_stream, ingestion_stream, stale_delinquencies
 
 CTX = DEFAULT_CONTEXT
 POLICY = DEFAULT_POLICY
@@ -493,6 +496,11 @@ def streaming_latest_delivery(spark, tables_dir):
     return delivery_stream.latest_deliveries(spark, f"{root}/versions")
 
 
+def loan_version_history(spark, tables_dir):
+    """Every version of each delivered loan, with the time it held and what it changed."""
+    return deliveries.version_history(_tables(spark, tables_dir), new_store(spark, "versions"))
+
+
 # --- servicing and market ----------------------------------------------------
 
 
@@ -528,6 +536,56 @@ def appraisal_estimate_error(spark, tables_dir):
     return market.estimate_errors(estimate_missing_appraisals(spark, tables_dir))
 
 
+def comparable_price_index(spark, tables_dir):
+    return price_index.comparable_price_index(_tables(spark, tables_dir)["comparable_sales"])
+
+
+def scheduled_balance_gap(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return schedules.scheduled_balance_gap(t["loan"], t["loan_modification"])
+
+
+def pool_cash_flows(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return schedules.pool_cash_flows(t["loan"], t["loan_modification"], t["loan_status"])
+
+
+def loans_without_cash_flow(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return schedules.loans_without_cash_flow(t["loan"], t["loan_modification"], t["loan_status"])
+
+
+# --- status histories --------------------------------------------------------
+
+
+def status_forecast(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return histories.status_forecast(t["loan"], t["loan_status"])
+
+
+def active_loans_any_period(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return histories.active_loans_by_year(t["loan"], t["loan_status"])
+
+
+def time_to_delinquency(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return histories.time_to_delinquency(t["loan"], t["loan_status"])
+
+
+def status_patterns(spark, tables_dir):
+    """Delinquencies that were cured."""
+    return histories.status_patterns(_tables(spark, tables_dir)["loan_status"])
+
+
+def streaming_stale_delinquencies(spark, tables_dir):
+    """Loans delinquent for 60, 180 or 365 days without a newer status, from a stream of statuses."""
+    root = new_store(spark, "stale")
+    source = f"{tables_dir.rstrip('/')}/loan_status*.parquet"
+    stale_delinquencies.start_alerts(spark, source, root, f"{root}/checkpoint", files_per_batch=4).awaitTermination()
+    return stale_delinquencies.current_alerts(spark, root)
+
+
 # --- pools, chains, propensity ---------------------------------------------
 
 

@@ -10,10 +10,12 @@ attempt that replaces the old one for every reader, and nothing is deleted.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.sources.sinks import new_attempt
 
@@ -42,8 +44,12 @@ def write_batch(rows: DataFrame, sink: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Rows committed to the sink so far: the latest committed attempt of every micro-batch."""
+def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows committed to the sink so far: the latest committed attempt of every micro-batch.
+
+    ``before`` leaves out that micro-batch and later ones, which may be there
+    already when it is run again.
+    """
     layout = T.StructType([*schema.fields, *COMMIT_SCHEMA.fields[:2]])
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{sink}/{_COMMITS}")
@@ -53,5 +59,29 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFr
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        commits = commits.filter(F.col("batch_id") < before)
     latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "event_seq").alias("attempt"))
     return stored.join(latest, ["batch_id", "attempt"], "left_semi").select(*schema.names)
+
+
+def start_batches(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    store: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Hand the Parquet files arriving under ``source`` to ``store``, micro-batch by micro-batch.
+
+    With the same checkpoint a stream goes on where it stopped.  It ends once
+    everything is read, or keeps running with ``available_now=False``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(source).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.schemas import STAGED_COLUMNS, schema
-from loanbook.streaming.batches import read_batches, write_batch
+from loanbook.streaming.batches import read_batches, start_batches, write_batch
 
 _LAYOUT = schema("loan_deliveries")
 # What tells versions apart comes first, so the greatest version is the newest.
@@ -46,12 +46,7 @@ def start_deliveries(
         rows = batch.filter(F.col("loan_id").isNotNull())
         write_batch(_newest(rows, F.struct(*_VERSION), F.count(F.lit(1))), sink, batch_id)
 
-    reader = spark.readStream.schema(_LAYOUT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(source).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_batches(spark, source, _LAYOUT, store, checkpoint, available_now, files_per_batch)
 
 
 def latest_deliveries(spark: SparkSession, sink: str) -> DataFrame:
