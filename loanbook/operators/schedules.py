@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.findings import fired
 from loanbook.operators.servicing import with_current_terms
 
 # Loans in these statuses repay nothing any more.
@@ -51,7 +52,8 @@ def scheduled_balance_gap(loans: DataFrame, modifications: DataFrame, as_of: dat
     (balloon, interest only, missing terms) have NULLs.
     """
     as_of = as_of or latest_origination(loans)
-    applied = modifications.filter((F.col("modification_flag") == "Y") & (F.col("modification_date") <= F.last_day(F.lit(as_of)) + F.expr("interval '1' day - interval '1' microsecond")))
+    in_time = _month(F.col("modification_date")) <= _month(F.lit(as_of))
+    applied = modifications.filter((F.col("modification_flag") == "Y") & in_time)
     changes = applied.groupBy("loan_id").agg(
         F.sort_array(
             F.collect_list(
@@ -79,17 +81,18 @@ def scheduled_balance_gap(loans: DataFrame, modifications: DataFrame, as_of: dat
         return F.when(change["month"] < last, new).otherwise(state)
 
     start = F.struct(F.col("original_upb").cast("double").alias("balance"), F.col("interest_rate").cast("double").alias("rate"), (first - 1).alias("month"))
-    no_schedule = F.coalesce((F.col("balloon_indicator") == "Y"), F.lit(False)) | F.coalesce((F.col("interest_only_indicator") == "Y"), F.lit(False))
+    no_schedule = fired(F.col("balloon_indicator") == "Y") | fired(F.col("interest_only_indicator") == "Y")
+    has_terms = F.col("original_upb").isNotNull() & F.col("interest_rate").isNotNull() & (F.col("loan_term") > 0)
     terms = loans.withColumn("first_month", _month(F.col("first_payment_date"))).withColumn("last_month", first + _term(F.col("loan_term")) - 1)
     state = F.aggregate(F.coalesce("changes", F.array().cast(changes.schema["changes"].dataType)), start, changed)
     balance = after(F.col("state"), _month(F.lit(as_of)))
-    out = terms.join(changes, "loan_id", "left").withColumn("state", state).withColumn("scheduled_upb", F.when(~no_schedule & (F.col("loan_term") > 0), balance))
+    out = terms.join(changes, "loan_id", "left").withColumn("state", state).withColumn("scheduled_upb", F.when(~no_schedule & has_terms, balance))
     return out.select("loan_id", "current_upb", "scheduled_upb", (F.col("current_upb").cast("double") - F.col("scheduled_upb")).alias("gap"))
 
 
 def _paying(loans: DataFrame, modifications: DataFrame, statuses: DataFrame) -> DataFrame:
     current = with_current_terms(loans, modifications, statuses)
-    return current.filter(~F.coalesce(F.col("loan_status").isin(*ENDED), F.lit(False)))
+    return current.filter(~fired(F.col("loan_status").isin(*ENDED)))
 
 
 def _has_terms() -> Column:

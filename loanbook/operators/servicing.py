@@ -36,15 +36,18 @@ def _status(statuses: DataFrame) -> DataFrame:
     )
 
 
-_CURRENT_RATE = F.coalesce("terms.modified_interest_rate", "interest_rate")
-_CURRENT_UPB = F.coalesce("terms.modified_upb", "own_upb").cast(MONEY)
+def _in_force() -> dict[str, Column]:
+    """Rate and balance as modified, else the loan's own."""
+    return {
+        "current_rate": F.coalesce("terms.modified_interest_rate", "interest_rate"),
+        "current_upb": F.coalesce("terms.modified_upb", "own_upb").cast(MONEY),
+    }
 
 
 def with_current_terms(loans: DataFrame, modifications: DataFrame, statuses: DataFrame) -> DataFrame:
     """The loans with their ``current_rate``, ``current_upb`` and latest ``loan_status``, as in :func:`loan_servicing_position`."""
     joined = loans.withColumnRenamed("current_upb", "own_upb").join(_terms(modifications), "loan_id", "left").join(_status(statuses), "loan_id", "left")
-    found = {"current_rate": _CURRENT_RATE, "current_upb": _CURRENT_UPB, "loan_status": F.col("status.loan_status")}
-    return joined.withColumns(found).drop("terms", "forgiven", "status", "own_upb")
+    return joined.withColumns({**_in_force(), "loan_status": F.col("status.loan_status")}).drop("terms", "forgiven", "status", "own_upb")
 
 
 def loan_servicing_position(
@@ -65,8 +68,7 @@ def loan_servicing_position(
 
     return joined.select(
         "loan_id",
-        _CURRENT_RATE.alias("current_rate"),
-        _CURRENT_UPB.alias("current_upb"),
+        *[value.alias(name) for name, value in _in_force().items()],
         total("forgiven").alias("principal_forgiven"),
         "status.loan_status",
         "status.delinquency_flag",
