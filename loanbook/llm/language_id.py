@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.byte_gru import Labeller, train
+from loanbook.llm.columns import unused
 from loanbook.llm.words import blocks
 
 UNDETERMINED = "und"
 
-# Shortest and longest piece of a document that the network learns from, in bytes.
-SHORTEST, LONGEST = 64, 256
+# Longest piece of a document that the network learns from, and what shorter ones are repeated to, in bytes.
+LONGEST, LEAST = 256, 64
 
 
 def held_out(doc_id: Column) -> Column:
@@ -23,16 +24,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _repeated(piece: bytes) -> bytes:
+    return piece if len(piece) >= LEAST else b" ".join([piece] * -(-LEAST // len(piece)))
+
+
 def learn_languages(docs: DataFrame, per_language: int = 2000, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> Labeller | None:
     """A network fitted to labelled documents that aren't held out.
 
     It sees one piece from a random place of about ``per_language`` documents
     of each language, chosen by hash; this sample alone comes to the driver.
-    None if there are no labelled texts of ``SHORTEST`` bytes.
+    Shorter texts are repeated up to ``LEAST`` bytes.  None if no text with a
+    letter is labelled.
     """
     place = F.xxhash64(F.col(f"`{text}`"), F.lit("place"))
     size = F.octet_length(F.col(f"`{text}`"))
-    labelled = docs.filter(F.col(f"`{lang}`").isNotNull() & (size >= SHORTEST) & ~held_out(F.col(f"`{doc_id}`")))
+    labelled = docs.filter(F.col(f"`{lang}`").isNotNull() & F.col(f"`{text}`").rlike(r"\p{L}") & ~held_out(F.col(f"`{doc_id}`")))
     piece = F.substring(F.col(f"`{text}`").cast("binary"), F.pmod(place, F.greatest(size - LONGEST, F.lit(0)) + 1).cast("int") + 1, F.lit(LONGEST))
     counts = {r[0]: r[1] for r in labelled.groupBy(F.col(f"`{lang}`").cast("string")).count().collect()}
     if not counts:
@@ -44,7 +50,7 @@ def learn_languages(docs: DataFrame, per_language: int = 2000, doc_id: str = "do
     rows = labelled.filter(wanted).select(F.col(f"`{lang}`").cast("string").alias("lang"), piece.alias("piece"), chance.alias("chance"))
     # The bound holds even if very many rows are alike and so chosen together.
     rows = rows.orderBy("chance", "lang", "piece").limit(2 * per_language * len(counts)).collect()
-    rows = sorted((r.lang, bytes(r.piece)) for r in rows)
+    rows = sorted((r.lang, _repeated(bytes(r.piece))) for r in rows)
     # Rare languages count as much as common ones.
     by_lang = {name: [p for x, p in rows if x == name] for name in counts}
     if not rows:
@@ -84,5 +90,6 @@ def predict_languages(docs: DataFrame, model: Labeller | None, text: str = "text
 
 def with_known_language(docs: DataFrame, min_score: float = 0.4, **options) -> DataFrame:
     """The documents whose language can be told, columns unchanged."""
-    found = predict_languages(docs, learn_languages(docs, **options), into="_language")
-    return found.filter((F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= min_score)).drop("_language")
+    told = unused(docs, "language")
+    found = predict_languages(docs, learn_languages(docs, **options), into=told)
+    return found.filter((F.col(f"{told}.lang") != UNDETERMINED) & (F.col(f"{told}.score") >= min_score)).drop(told)

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.columns import unused
 from loanbook.sources.storage import ensure_checkpoint_dir
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -131,21 +132,24 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10, doc_id: str = "doc_id", t
     )
 
 
-def keep_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_lines(
+    docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text", n_lines: str = "n_lines", n_dropped: str = "n_dropped"
+) -> DataFrame:
     """The documents without the lines that ``bitmaps`` drop.
 
     Adds ``n_lines`` (before) and ``n_dropped``, replacing columns of these
     names; a text that stays whole is left as it is, null included.
     """
-    maps = bitmaps.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("keep").alias("_keep")).hint("shuffle_hash")
+    bitmap = unused(docs, "keep")
+    maps = bitmaps.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("keep").alias(bitmap)).hint("shuffle_hash")
     same = docs[f"`{doc_id}`"].eqNullSafe(maps["_id"]) & (F.xxhash64(docs[f"`{text}`"]) == maps["_key"])
-    joined = docs.drop("n_lines", "n_dropped").join(maps, same, "left").drop("_id", "_key")
-    joined = joined.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")})
+    joined = docs.drop(n_lines, n_dropped).join(maps, same, "left").drop(maps["_id"], maps["_key"])
+    joined = joined.withColumns({n_lines: F.lit(0).cast("long"), n_dropped: F.lit(0).cast("long")})
 
     def applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, drops = [], [], []
-            for value, keep in zip(batch.column(text).cast(pa.binary()), batch.column("_keep"), strict=True):
+            for value, keep in zip(batch.column(text).cast(pa.binary()), batch.column(bitmap), strict=True):
                 value, keep, dropped = value.as_py(), keep.as_py(), 0
                 counts.append((value or b"").count(b"\n") + 1)
                 if keep is not None:
@@ -156,19 +160,21 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text
                     value = b"\n".join(line for line, s in zip(lines, stay, strict=True) if s)
                 texts.append(value)
                 drops.append(dropped)
-            new = {text: pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(counts, pa.int64()), "n_dropped": pa.array(drops, pa.int64())}
-            names = [n for n in batch.schema.names if n != "_keep"]
+            new = {text: pa.array(texts, pa.binary()).cast(pa.string()), n_lines: pa.array(counts, pa.int64()), n_dropped: pa.array(drops, pa.int64())}
+            names = [n for n in batch.schema.names if n != bitmap]
             yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in names], names)
 
-    return joined.mapInArrow(applied, joined.drop("_keep").schema)
+    return joined.mapInArrow(applied, joined.drop(bitmap).schema)
 
 
 def without_shared_lines(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents with shared lines in the first of them only.
 
     Documents of which nothing but white space is left go.  The columns are
-    those of ``docs``; ``n_lines`` and ``n_dropped`` may not be among them.
+    those of ``docs``.
     """
-    kept = keep_lines(docs, keep_bitmaps(docs, text=text, **options), text=text)
-    left = (F.col("n_dropped") == 0) | F.col(f"`{text}`").rlike(r"[^\x20\x09-\x0D]")
+    n_lines, n_dropped = unused(docs, "n_lines"), unused(docs, "n_dropped")
+    named = {"doc_id": options["doc_id"]} if "doc_id" in options else {}
+    kept = keep_lines(docs, keep_bitmaps(docs, text=text, **options), text=text, n_lines=n_lines, n_dropped=n_dropped, **named)
+    left = (F.col(n_dropped) == 0) | F.col(f"`{text}`").rlike(r"[^\x20\x09-\x0D]")
     return kept.filter(left).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -160,4 +160,4 @@ def mixed_documents(
     mixed = mixed.hint("shuffle_hash")
     docs = docs.drop("repeats")
     same = docs[f"`{doc_id}`"].eqNullSafe(mixed["_id"]) & (F.xxhash64(docs[f"`{text}`"]) == mixed["_key"]) & docs[f"`{source}`"].eqNullSafe(mixed["_source"])
-    return docs.join(mixed, same).drop("_id", "_key", "_source")
+    return docs.join(mixed, same).drop(mixed["_id"], mixed["_key"], mixed["_source"])

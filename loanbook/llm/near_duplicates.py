@@ -210,6 +210,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, doc
     without an id belong to groups, but name one only if none of its rows has
     an id; rows that repeat the kept id are kept.
     """
+    return _grouped(docs, size, percent, doc_id, text).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, size: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """:func:`near_duplicate_groups` with the ``text_key`` of each row, and whether it stands for a group without any id."""
     ensure_checkpoint_dir(docs.sparkSession)
     picked = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_key"), F.col(f"`{text}`").alias("text"))
     kind = picked.schema["doc_id"].dataType.simpleString()
@@ -239,11 +244,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, doc
     links = _links(pairs, sets, percent)
     grouped = connected_components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
 
-    labelled = rows.select("doc_id", "n_shingles", "node").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = labelled.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    labelled = rows.select("doc_id", "text_key", "n_shingles", "node").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = labelled.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"), F.min("text_key").alias("least_key"))
     found = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return labelled.join(least, "component", "left").select(
-        "doc_id", "n_shingles", found.alias("component_id"), F.col("doc_id").eqNullSafe(found).alias("kept")
+        "doc_id",
+        "n_shingles",
+        found.alias("component_id"),
+        F.col("doc_id").eqNullSafe(found).alias("kept"),
+        "text_key",
+        (F.col("least").isNull() & (F.col("text_key") == F.col("least_key"))).alias("stands"),
     )
 
 
@@ -263,9 +273,24 @@ def _apart(members: DataFrame, grouped: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """One document of each group, columns unchanged."""
-    kept = near_duplicate_groups(docs, doc_id=doc_id, **options).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group, columns unchanged.
+
+    Of a group without any id, one row stays; so do all documents without words.
+    """
+    grouped = _grouped(docs, size, percent, doc_id, text).filter("kept")
     # All shuffles behind the decision can be cleaned up before texts are shuffled.
-    kept = kept.checkpoint().hint("shuffle_hash")
-    return docs.join(kept, docs[f"`{doc_id}`"].eqNullSafe(kept["_kept"]), "left_semi")
+    kept = grouped.select("doc_id", F.when(F.col("doc_id").isNull(), F.struct("text_key", F.col("n_shingles") == 0, "stands")).alias("row")).distinct().checkpoint()
+    named = kept.filter("doc_id is not null").select(F.col("doc_id").alias("_kept")).hint("shuffle_hash")
+    identity = docs[f"`{doc_id}`"]
+    out = docs.join(named, identity == named["_kept"], "left_semi")
+    unnamed = docs.filter(identity.isNull())
+    if unnamed.isEmpty():
+        return out
+    rows = kept.filter("doc_id is null").select(F.col("row.text_key").alias("_key"), F.col("row.col2").alias("_bare"), F.col("row.stands").alias("_stands"))
+
+    def of(wanted: str) -> DataFrame:
+        some = rows.filter(wanted)
+        return unnamed.join(some, F.xxhash64(unnamed[f"`{text}`"]) == some["_key"], "left_semi")
+
+    return out.unionByName(of("_bare")).unionByName(of("not _bare and _stands").dropDuplicates([text]))

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.columns import unused
 from loanbook.llm.words import Words, blocks, find_words
 
 # Bytes of text whose windows travel together.
@@ -187,15 +188,16 @@ def without_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", tex
     Adds ``n_words`` (before) and ``n_removed``, replacing columns of these
     names.  A null text becomes an empty one.
     """
-    own = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).hint("shuffle_hash")
+    cut_at = unused(docs, "spans")
+    own = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias(cut_at)).hint("shuffle_hash")
     same = docs[f"`{doc_id}`"].eqNullSafe(own["_id"]) & (F.xxhash64(docs[f"`{text}`"]) == own["_key"])
-    joined = docs.drop("n_words", "n_removed").join(own, same, "left").drop("_id", "_key")
+    joined = docs.drop("n_words", "n_removed").join(own, same, "left").drop(own["_id"], own["_key"])
     joined = joined.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, gone = [], [], []
-            for value, cuts in zip(batch.column(text).cast(pa.binary()), batch.column("_spans"), strict=True):
+            for value, cuts in zip(batch.column(text).cast(pa.binary()), batch.column(cut_at), strict=True):
                 words = (value.as_py() or b"").split()
                 counts.append(len(words))
                 for cut in reversed(cuts.as_py() or []):
@@ -203,7 +205,7 @@ def without_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", tex
                 gone.append(counts[-1] - len(words))
                 texts.append(b" ".join(words))
             new = {text: pa.array(texts, pa.binary()).cast(pa.string()), "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(gone, pa.int64())}
-            names = [n for n in batch.schema.names if n != "_spans"]
+            names = [n for n in batch.schema.names if n != cut_at]
             yield pa.RecordBatch.from_arrays([new.get(n, batch.column(n)) for n in names], names)
 
-    return joined.mapInArrow(removed, joined.drop("_spans").schema)
+    return joined.mapInArrow(removed, joined.drop(cut_at).schema)

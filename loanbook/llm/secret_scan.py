@@ -28,7 +28,9 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+# As long as the shortest credential of the patterns.  Letters alone in the case of ordinary
+# words tell nothing by their format, unless they go on for longer than words do.
+LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?![A-Z]?[a-z]{1,15}[.=-]?(?![A-Za-z0-9+/_.=-]))[A-Za-z0-9+/_.=-]{8,}")
 
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 

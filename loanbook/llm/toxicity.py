@@ -129,11 +129,11 @@ def learn_toxicity(
     # At most ``most_confirmed`` ids, so they may be broadcast.
     chosen = judged.filter("toxic = 1").groupBy("id").agg(F.min("chance").alias("chance")).orderBy("chance", "id").limit(most_confirmed)
     texts = docs.filter(usable).select(key.alias("id"), F.col(f"`{text}`").alias("text"), chance.alias("chance"))
-    confirmed = texts.join(F.broadcast(chosen.select("id")), "id").select("text", F.lit(True).alias("confirmed"))
+    # One text for each id, so the bounds hold even if very many rows have the same.
+    one = lambda rows, sure: rows.groupBy("id").agg(F.min("text").alias("text")).select("text", F.lit(sure).alias("confirmed"))
+    confirmed = one(texts.join(F.broadcast(chosen.select("id")), "id"), True)
     share = most_unjudged / max(1, texts.count())
-    others = texts.filter(F.col("chance") < share).select("text", F.lit(False).alias("confirmed"))
-    # The bound holds even if very many rows have one id and so are chosen together.
-    sample = confirmed.limit(2 * most_confirmed).unionByName(others.limit(2 * most_unjudged))
+    sample = confirmed.unionByName(one(texts.filter(F.col("chance") < share), False))
     sample = sample.mapInArrow(_listed, "confirmed boolean, features array<int>").checkpoint(eager=True)
     sizes = {r.confirmed: r["count"] for r in sample.groupBy("confirmed").count().collect()}
     n_p, n_u = sizes.get(True, 0), sizes.get(False, 0)

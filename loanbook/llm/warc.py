@@ -10,6 +10,7 @@ them, in a folder that every executor can reach.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import uuid
@@ -47,7 +48,13 @@ def _uri(page_id: str | None) -> str:
 
 
 def _page(uri: str | None) -> str | None:
-    return unquote(uri[len(PREFIX) + 1 : -1]) or None if uri else None
+    """The page's id in a record id; the id itself, without brackets, if others wrote it."""
+    uri = (uri or "").strip("<>")
+    return (unquote(uri.removeprefix(PREFIX)) if uri.startswith(PREFIX) else uri) or None
+
+
+def _one_line(url: str) -> str:
+    return url.replace("\r", "%0D").replace("\n", "%0A")
 
 
 def _headers(row: dict, date: str) -> bytes:
@@ -59,7 +66,7 @@ def _headers(row: dict, date: str) -> bytes:
         f"WARC-Type: {REVISIT if revisit else RESPONSE}",
         f"WARC-Record-ID: {_uri(row['page_id'])}",
         f"WARC-Date: {date}",
-        f"WARC-Target-URI: {quote(row['url'] or '', safe=':/?#[]@!$&()*+,;=%~')}",
+        f"WARC-Target-URI: {_one_line(row['url'] or '')}",
         f"WARC-Payload-Digest: sha256:{row['digest']}",
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(http) + (0 if revisit else row['payload_bytes'])}",
@@ -122,36 +129,67 @@ def write_archives(
     return chunks.mapInArrow(written, "path string, records long, bytes long").filter("records > 0").checkpoint()
 
 
-def _fields(stream) -> dict[str, str]:
-    """Header lines up to the empty one."""
-    out = {}
-    while (line := stream.readline().strip()):
-        name, _, value = line.decode().partition(":")
-        out[name.lower()] = value.strip()
-    return out
+def _fields(stream) -> tuple[dict[str, str], int]:
+    """Header lines up to the empty one, and the bytes that they take."""
+    out, size = {}, 0
+    while line := stream.readline():
+        size += len(line)
+        if not line.strip():
+            break
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        out[name.strip().lower()] = value.strip()
+    return out, size
+
+
+def _check(named: str | None):
+    """An object to update with the payload, and its right digest; None where an archive names none that is known."""
+    kind, _, value = (named or "").partition(":")
+    if kind == "sha256":
+        return hashlib.sha256(), (value.lower(), value.upper())
+    if kind == "sha1":
+        return hashlib.sha1(), (value.lower(), value.upper())
+    return None, ()
 
 
 def read_records(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
-    """Chunk rows of every record of an open archive; an altered payload is an error."""
+    """Chunk rows of every response and revisit of an open archive, whoever wrote it.
+
+    Lengths are the record's own, so the server's header may lack one.  A
+    payload that doesn't match its SHA-256 or SHA-1 digest (hexadecimal or base
+    32) is an error; without a digest it is taken as it is.
+    """
     while line := stream.readline():
         if not line.strip():
             continue
-        fields = _fields(stream)
-        stream.readline()  # the HTTP status
-        length = int(_fields(stream)["content-length"])
-        record = (_page(fields["warc-record-id"]), unquote(fields["warc-target-uri"]), fields["warc-type"], _page(fields.get("warc-refers-to")))
-        expected = fields["warc-payload-digest"].removeprefix("sha256:")
-        if fields["warc-type"] == REVISIT:
-            yield *record, 0, b"", length, expected, True
+        fields, _ = _fields(stream)
+        length, kind = int(fields["content-length"]), fields.get("warc-type")
+        if kind not in (RESPONSE, REVISIT):
+            while length and (skipped := stream.read(min(chunk_bytes, length))):
+                length -= len(skipped)
+            continue
+        record = (_page(fields["warc-record-id"]), fields.get("warc-target-uri", "").strip("<>"), kind, _page(fields.get("warc-refers-to")))
+        http = {}
+        if length and "http" in fields.get("content-type", "http"):
+            status = stream.readline()  # the HTTP status
+            http, size = _fields(stream)
+            length -= len(status) + size
+        named = fields.get("warc-payload-digest")
+        if kind == REVISIT:
+            stream.read(length)
+            told = http.get("content-length", "")
+            yield *record, 0, b"", int(told) if told.isdigit() else None, named and named.removeprefix("sha256:"), True
             continue
         digest, done, chunk = hashlib.sha256(), 0, 0
+        check, right = _check(named)
         while True:
             data = stream.read(min(chunk_bytes, length - done))
             if not data and done < length:
                 raise ValueError(f"The archive ends within record {record[0]}")
             digest.update(data)
+            if check:
+                check.update(data)
             done += len(data)
-            if done == length and digest.hexdigest() != expected:
+            if done == length and check and not {check.hexdigest(), base64.b32encode(check.digest()).decode()} & set(right):
                 raise ValueError(f"The payload of record {record[0]} doesn't match its digest")
             yield *record, chunk, data, done, digest.hexdigest(), done == length
             if done == length:

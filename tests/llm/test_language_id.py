@@ -36,6 +36,13 @@ def test_odd_texts_and_no_labels(spark):
     assert predict_languages(docs.limit(0), model).count() == 0
 
 
+def test_short_texts_are_learned_from(spark):
+    say = {"en": ["the cat and the hat", "a dog in the fog", "this is the house"], "fr": ["le chat et la souris", "une maison au bord", "je suis dans la rue"]}
+    rows = [(i, say[x][i % 3], x) for i in range(200) for x in say]
+    docs = spark.createDataFrame([(n, t, x) for n, (_, t, x) in enumerate(rows)], "doc_id long, text string, lang string")
+    assert all(r.language.lang == r.lang for r in predict_languages(docs, learn_languages(docs)).collect())
+
+
 def test_pooling_covers_every_byte():
     """As computed byte by byte, piece by piece."""
     model = train([b"ab" * 50, b"xyz" * 40], ["a", "x"], steps=3)

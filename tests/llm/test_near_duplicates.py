@@ -72,6 +72,13 @@ def test_chains_copies_and_odd_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_without_ids_stays(spark):
+    a, b = "some words that make up a text of their own", "quite another text with words that differ from it"
+    rows = [(None, a), (None, a), (None, a.upper()), (None, b), (7, b), (None, ""), (None, None)]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, (r.text or "").lower()) for r in left), key=str) == sorted([(None, a), (7, b), (None, ""), (None, "")], key=str)
+
+
 def test_signatures_estimate_similarity():
     dice = np.random.default_rng(1)
     values = dice.integers(0, 2**63, 1500).astype(np.uint64)

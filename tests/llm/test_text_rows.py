@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from loanbook.llm import jobs
 from loanbook.llm.automata import infer
 from loanbook.llm.decontamination import benchmark_hits, without_benchmark
-from loanbook.llm.line_dedup import keep_bitmaps, keep_lines
-from loanbook.llm.mixing import mix_sources
+from loanbook.llm.language_id import with_known_language
+from loanbook.llm.line_dedup import keep_bitmaps, keep_lines, without_shared_lines
+from loanbook.llm.mixing import mix_sources, mixed_documents
+from loanbook.llm.near_duplicates import without_near_duplicates
 from loanbook.llm.quality import judge_quality
 from loanbook.llm.repeated_passages import repeated_spans, without_spans
 from loanbook.llm.secret_scan import find_secrets
@@ -319,6 +322,29 @@ def test_format_finds_a_key_without_its_keyword(spark):
     assert found[400] == [alone] and not any(found[i] for i in range(400))
 
 
+def test_format_of_short_keys(spark):
+    """Keys and words are made up; the keys have 12 characters."""
+    key = lambda i: base64.b64encode(hashlib.md5(str(i).encode()).digest()).decode()[:12]
+    words = [f"In{'terest' * (1 + i % 2)}ing notes of 2024-01-{10 + i % 20}, see page-{i} and state-wide." for i in range(200)]
+    rows = find_secrets(make(spark, [*[f"token: {key(i)}" for i in range(200)], *words, f"use {key('another')} here"])).collect()
+    found = {r.doc_id: [s.value for s in r.secrets if s.kind == "format"] for r in rows}
+    assert found[400] == [key("another")] and not any(found[i] for i in range(400))
+
+
+def test_users_columns_stay(spark):
+    """Tables may have columns with any names."""
+    line = "a line that all of the documents share"
+    docs = make(spark, [f"{line}\nown text {i} of this document here" for i in range(6)])
+    names = ["_id", "_key", "_source", "_keep", "keep", "spans", "_spans", "n_lines", "n_dropped", "n_words", "repeats_", "language", "_kept"]
+    docs = docs.drop("n_words").withColumns({name: F.lit(name) for name in names}).withColumn("lang", F.lit("en"))
+    mine = lambda df, names: {tuple(r) for r in df.select(*names).collect()} == {tuple(names)}
+    shared = without_shared_lines(docs)
+    assert shared.columns == docs.columns and mine(shared, names) and shared.filter(F.col("text").contains(line)).count() == 1
+    assert mine(without_near_duplicates(docs), names) and mine(mixed_documents(docs), names)
+    assert mine(with_known_language(docs, min_score=0), names)
+    assert mine(without_spans(docs, repeated_spans(docs, 5)), [n for n in names if n != "n_words"])
+
+
 def test_automaton_merges_and_generalises():
     automaton = infer([hashlib.md5(str(i).encode()).hexdigest() for i in range(300)])
     assert len(automaton.steps) < 60
