@@ -21,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Bits of the hash that one histogram resolves, and how often it is refined.
 BITS, LEVELS = 12, 5
 
+# Parts into which the documents of a source are dealt to meet what is known of it, so a large source fills no single task.
+PARTS = 32
+
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float = 1.0, max_repeats: int = 3) -> DataFrame:
     """Add ``number``, ``weight`` and ``target`` to rows of (source, source_size).
@@ -49,6 +52,11 @@ def _bucket(level: int) -> Column:
     return F.shiftrightunsigned("key", 64 - BITS * level)
 
 
+def _for_parts(sources: DataFrame) -> DataFrame:
+    """Each row once for every part of its source."""
+    return sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def _thresholds(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """(number, copies, bits, limit): every document is taken ``copies`` times,
     and once more if the first ``bits`` of its hash are below ``limit``."""
@@ -64,13 +72,11 @@ def _thresholds(rows: DataFrame, sources: DataFrame) -> DataFrame:
     settled = state.filter(~F.col("open"))
     state = state.filter("open")
     for level in range(1, LEVELS + 1):
-        coarse = F.lit(True) if level == 1 else _bucket(level - 1) == F.col("limit")
-        histogram = (
-            rows.join(state.select("number", "limit"), "number")
-            .filter(coarse)
-            .groupBy("number", _bucket(level).alias("bucket"))
-            .agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
-        )
+        inside = rows
+        if level > 1:
+            # The boundary bucket alone, met by source and bucket.
+            inside = rows.withColumn("limit", _bucket(level - 1)).join(state.select("number", "limit"), ["number", "limit"], "left_semi")
+        histogram = inside.groupBy("number", _bucket(level).alias("bucket")).agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
         # At most 2**BITS buckets for each source.
         reached = F.sum("words").over(Window.partitionBy("number").orderBy("bucket"))
         edge = (
@@ -112,13 +118,15 @@ def _mixed(docs: DataFrame, weights: tuple[float, ...], share: float, max_repeat
         F.col(f"`{source}`").alias("source"),
         F.coalesce(F.regexp_count(words, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.when(identity.isNull(), F.xxhash64(words)).otherwise(F.xxhash64(identity)).alias("key"),
-    ).checkpoint()
+    )
+    rows = rows.withColumn("part", F.pmod("key", F.lit(PARTS)).cast("int")).checkpoint()
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats).checkpoint()
-    keyed = sources.withColumnRenamed("source", "_source")
-    rows = rows.join(keyed, rows["source"].eqNullSafe(keyed["_source"])).drop("_source", "weight")
+    keyed = _for_parts(sources.withColumnRenamed("source", "_source"))
+    same = rows["source"].eqNullSafe(keyed["_source"]) & (rows["part"] == keyed["part"])
+    rows = rows.join(keyed, same).drop("_source", "weight").drop(keyed["part"])
     once_more = (F.col("bits") > 0) & (F.expr("shiftrightunsigned(key, 64 - bits)") < F.col("limit"))
     repeats = F.col("copies") + once_more.cast("long")
-    return rows.join(_thresholds(rows, sources), "number").select(
+    return rows.join(_for_parts(_thresholds(rows, sources)), ["number", "part"]).select(
         "doc_id", "text_key", "source", "size", "source_size", "target", repeats.alias("repeats")
     )
 
