@@ -25,6 +25,8 @@ class IngestionBatch:
     book: DataFrame | None = None
     policy: Policy = DEFAULT_POLICY
     ctx: RunContext = DEFAULT_CONTEXT
+    # Whether several outputs are wanted, so that what they share is stored.
+    several: bool = False
 
     @cached_property
     def staged_rows(self) -> DataFrame:
@@ -54,9 +56,10 @@ class IngestionBatch:
 
     @cached_property
     def clashes(self) -> DataFrame:
-        """Ids of loadable rows that can't be loaded, looked for once."""
+        """Ids of loadable rows that can't be loaded."""
         book = self.book if self.book is not None else self.tables.get("loan")
-        return stored(ingestion.clashing_ids(self.checked, book), "clashes")
+        found = ingestion.clashing_ids(self.checked, book)
+        return stored(found, "clashes") if self.several else found
 
     @property
     def classified(self) -> DataFrame:
@@ -75,7 +78,8 @@ class IngestionBatch:
         return ingestion.classify_loans(self.classified)
 
     def accepted(self) -> DataFrame:
-        return ingestion.accepted_loans(self.checked, self.clashes, self.ctx)
+        rows = ingestion.accepted_loans(self.checked, self.clashes, self.ctx)
+        return stored(rows, "accepted") if self.several else rows
 
     def summary(self) -> DataFrame:
         return ingestion.ingestion_summary(self.checked, self.clashes)

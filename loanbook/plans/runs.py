@@ -85,7 +85,7 @@ def ingestion_outputs(
     mapping = _mapping(tables, mapping_path, fmt)
     run_tables = tables.with_frames(mapping_file=mapping)
     book = tables["loan"]
-    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=book, policy=policy, ctx=ctx)
+    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=book, policy=policy, ctx=ctx, several=True)
     faults = batch.faults()
     if on_fault == ABORT:
         n_faults = faults.count()

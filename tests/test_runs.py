@@ -123,7 +123,7 @@ def test_published_book_and_costs(spark, store):
 def test_outputs_of_a_batch_read_only_their_columns(small):
     """The staged rows are validated once; the summary reads back their flags,
     findings of one rule its flag and value."""
-    batch = IngestionBatch(small)
+    batch = IngestionBatch(small, several=True)
 
     def read(df):
         plan = df._jdf.queryExecution().executedPlan().toString()
