@@ -30,14 +30,16 @@ def load_deliveries(
     """Load every delivery into the book that the one before it left.
 
     Returns the last book with ``batch_id``, the run that loaded each loan;
-    loans of the original book have none.
+    loans of the original book have none.  Properties, comparables, borrowers,
+    rates and mapping are aggregated once for all deliveries.
     """
     spark = tables.spark
     book = tables["loan"]
     loaded = spark.createDataFrame([], "loan_id string, batch_id long")
+    lookups = static_lookups(tables)
     for run_id, staged in _by_run(tables["loan_deliveries"]):
         run = replace(ctx, run_id=run_id, file_name="loan_deliveries")
-        book = runs.ingest_loans(tables.with_frames(loan_staging=staged), root, run, policy, runs.QUARANTINE)
+        book = runs.ingest_loans(tables.with_frames(loan_staging=staged), root, run, policy, runs.QUARANTINE, lookups=lookups)
         new = sinks.current_table(spark, root, "loaded", run_id)
         loaded = loaded.unionByName(new.select("loan_id", F.lit(run_id).cast("long").alias("batch_id")))
     return book.join(loaded, "loan_id", "left")

@@ -70,6 +70,7 @@ def ingestion_outputs(
     staged_path: str | None = None,
     mapping_path: str | None = None,
     fmt: str = "parquet",
+    lookups: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Every output of an ingestion run, not yet written.
 
@@ -85,7 +86,7 @@ def ingestion_outputs(
     mapping = _mapping(tables, mapping_path, fmt)
     run_tables = tables.with_frames(mapping_file=mapping)
     book = tables["loan"]
-    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=book, policy=policy, ctx=ctx, several=True)
+    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=book, policy=policy, ctx=ctx, several=True, lookups=lookups)
     faults = batch.faults()
     if on_fault == ABORT:
         n_faults = faults.count()
@@ -159,15 +160,17 @@ def ingest_loans(
     mapping_path: str | None = None,
     fmt: str = "parquet",
     stop_after: str | None = None,
+    lookups: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Validate, load, seed costs, relink and log one staged batch.
 
     Returns the published book.  Findings, the new book, costs, summary and ids
-    of the loaded loans are published together under the run id.
+    of the loaded loans are published together under the run id.  ``lookups``
+    are the facts of ``ingestion.reference_lookups``, for runs that share them.
     """
 
     def compute(tables):
-        out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt)
+        out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt, lookups)
         out["loaded"] = out["accepted"].select("loan_id")
         return {name: out[name] for name in ("findings", "book", "costs", "summary", "loaded")}
 
