@@ -121,8 +121,12 @@ def _signed(size: int, bands: int):
 
 def _sketched(size: int, bands: int):
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            for part in blocks(batch):
+            # Repeated rows meet in one task; one of them is enough.
+            nodes = batch.column("node").to_pylist()
+            new = [i for i, node in enumerate(nodes) if node not in seen and not seen.add(node)]
+            for part in blocks(batch.take(pa.array(new, pa.int64()))):
                 sets = shingle_sets(part.column("text"), size)
                 fine = signatures(np.concatenate(sets), _offsets(sets), SKETCH)
                 bits = np.packbits((fine & np.uint32(1)).astype(bool), axis=0).T

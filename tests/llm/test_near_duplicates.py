@@ -79,6 +79,21 @@ def test_one_row_of_each_group_without_ids_stays(spark):
     assert sorted(((r.doc_id, (r.text or "").lower()) for r in left), key=str) == sorted([(None, a), (7, b), (None, ""), (None, "")], key=str)
 
 
+def test_repeated_rows_are_compared_once(spark):
+    """Two near duplicates and a long text, each row repeated, some without an id."""
+    a = " ".join(f"w{i}" for i in range(200))
+    long = " ".join(f"v{i * i}" for i in range(300_000))
+    rows = [(5, a), (6, a + " end"), (None, a + " close"), (7, long), (8, "start " + long)]
+    got = near_duplicate_groups(spark.createDataFrame(rows[:3] * 1500 + rows[3:] * 2, "doc_id long, text string"))
+    assert {tuple(r): n for *r, n in got.groupBy(got.columns).count().collect()} == {
+        (5, 196, 5, True): 1500,
+        (6, 197, 5, False): 1500,
+        (None, 197, 5, False): 1500,
+        (7, 299_996, 7, True): 2,
+        (8, 299_997, 7, False): 2,
+    }
+
+
 def test_signatures_estimate_similarity():
     dice = np.random.default_rng(1)
     values = dice.integers(0, 2**63, 1500).astype(np.uint64)
