@@ -73,17 +73,18 @@ class Words:
         raw = self.buffer
         return b" ".join(raw[s:e].tobytes() for s, e in zip(self.starts[a:b], self.ends[a:b], strict=True))
 
-    def windows(self, size: int) -> np.ndarray:
+    def windows(self, size: int, power: np.uint64 = GOLDEN) -> np.ndarray:
         """Polynomial (Rabin-Karp) hashes of ``size`` consecutive words.
 
         Entry ``i`` covers words ``i`` to ``i + size - 1`` of the block; those
         that :meth:`whole` rejects run into the next text.  Computed by
-        doubling, modulo 2**64, and mixed at the end.
+        doubling, modulo 2**64, and mixed at the end.  Another odd ``power``
+        gives independent hashes.
         """
         n = len(self.hashes) - size + 1
         if n <= 0:
             return np.zeros(0, np.uint64)
-        power, piece, piece_size = GOLDEN, self.hashes, 1
+        piece, piece_size = self.hashes, 1
         out, done = None, 0
         while True:
             if size & piece_size:

@@ -8,10 +8,12 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
-from loanbook.llm import jobs
+from loanbook.llm import jobs, repeated_passages
 from loanbook.llm.automata import infer
 from loanbook.llm.decontamination import benchmark_hits, without_benchmark
 from loanbook.llm.language_id import with_known_language
@@ -21,7 +23,7 @@ from loanbook.llm.near_duplicates import without_near_duplicates
 from loanbook.llm.quality import judge_quality
 from loanbook.llm.repeated_passages import repeated_spans, without_spans
 from loanbook.llm.secret_scan import find_secrets
-from loanbook.llm.token_counts import count_tokens, joined_fields
+from loanbook.llm.token_counts import PIECES, count_tokens, default_vocabulary, joined_fields, read_ranks
 
 DOCS = "doc_id long, text string, source string, n_words string"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -61,6 +63,19 @@ def test_lines_hold_all_tokens_and_long_gaps_encode(spark):
     assert got[1].n_tokens == got[2].n_tokens == 0
 
 
+def test_token_counts_of_a_table(spark, small):
+    """Each text encoded as it is, its tokens given to lines one by one."""
+    plain = tiktoken.Encoding("plain", pat_str=PIECES, mergeable_ranks=read_ranks(default_vocabulary()), special_tokens={})
+    got = {r.doc_id: (r.n_tokens, r.section_tokens) for r in jobs.token_counts(spark, small).collect()}
+    for doc_id, text, _ in (given := rows_of(spark, small)):
+        tokens, line, lines = plain.encode_ordinary(text or ""), 0, [0] * ((text or "").count("\n") + 1)
+        for token in tokens:
+            lines[line] += 1
+            line += plain.decode_single_token_bytes(token).count(b"\n")
+        assert got[doc_id] == (len(tokens), lines)
+    assert len(got) == len(given)
+
+
 def test_boundary_tokens_go_to_the_named_side(spark):
     docs = make(spark, ["hello"]).withColumn("cut", F.expr("array(struct(0 as start, 2 as end), struct(2 as start, 5 as end), null)"))
     first, last = (count_tokens(docs, sections="cut", boundary=b).first() for b in ("first", "last"))
@@ -239,6 +254,23 @@ def test_repeated_passages_in_odd_rows(spark):
     assert repeated_spans(docs.limit(0)).count() == 0
 
 
+def test_passages_in_many_small_parts(spark, monkeypatch):
+    """More parts than tasks, and a second hash as long as the first."""
+    texts = [" ".join(f"{n % 2}w{i}" for i in range(n, n + 60)) for n in range(0, 900, 15)] + ["a b c d"] * 3 + [None]
+    docs = make(spark, texts)
+    want = {(r.doc_id, str(r.spans)) for r in repeated_spans(docs, 3).collect()}
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 100)
+    monkeypatch.setattr(repeated_passages, "FALSE_MATCHES", 1e-40)
+    assert {(r.doc_id, str(r.spans)) for r in repeated_spans(docs, 3).collect()} == want and len(want) > 3
+
+
+def test_a_second_hash_tells_windows_apart():
+    first, second = np.array([5, 9, 5, 5, 7, 9], np.uint64), np.array([1, 2, 3, 1, 4, 8], np.uint64)
+    assert repeated_passages._seen_again(first, second).tolist() == [True, False, False, True, False, False]
+    assert not repeated_passages._seen_again(first[:1], second[:1]).any()
+    assert [repeated_passages.second_bytes(10**n, 200) for n in (6, 9, 12, 14)] == [0, 1, 3, 5]
+
+
 # --- benchmark passages
 
 
