@@ -22,6 +22,7 @@ from loanbook.operators import (
     histories,
     ingestion,
     market,
+    modifications,
     pools,
     price_index,
     propensity,
@@ -573,6 +574,17 @@ def time_to_delinquency(spark, tables_dir):
     return histories.time_to_delinquency(t["loan"], t["loan_status"])
 
 
+def modification_effect(spark, tables_dir):
+    """Modified loans beside the most similar unmodified ones."""
+    t = _tables(spark, tables_dir)
+    return modifications.modification_effect(t["loan"], t["loan_modification"], t["loan_status"])
+
+
+def modification_effect_rates(spark, tables_dir):
+    """Share of delinquent loans among modified loans and among their matches."""
+    return modifications.delinquency_rates(modification_effect(spark, tables_dir))
+
+
 def status_patterns(spark, tables_dir):
     """Delinquencies that were cured."""
     return histories.status_patterns(_tables(spark, tables_dir)["loan_status"])
