@@ -6,10 +6,10 @@ import logging
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.sources.storage import ensure_checkpoint_dir
+from loanbook.sources.storage import ensure_checkpoint_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,10 @@ UNITS = {"interest_rate": 10_000, "ltv": 1_000, "borrower_credit_score": 200}
 SCALE = 10_000
 AXES = ["x", "y", "z"]
 
-# Cells of the coarsest level are 2**16 units wide; each level down halves them twice.
-LEVELS, STEP = 8, 2
+# Each level of the tree cuts these many bits off a place.  The lowest cells are
+# 256 units wide, which bounds the loans in them: rates and LTVs go in steps of 10
+# units and scores in steps of 200.
+BITS = (8, 2, 2, 2, 2)
 
 
 def _placed(loans: DataFrame) -> DataFrame:
@@ -31,51 +33,66 @@ def _placed(loans: DataFrame) -> DataFrame:
     return loans.withColumns({"year": F.year("origination_date"), **places}).dropna(subset=GROUP + AXES)
 
 
-def _cell(level: int) -> list[Column]:
-    return [F.shiftright(axis, STEP * level).alias(f"cell_{axis}") for axis in AXES]
+def _gap(of) -> Column:
+    """How far a loan is from a box, whose sides ``of`` gives by name."""
+    sides = [(of(f"low_{a}"), F.col(f"own_{a}"), of(f"high_{a}")) for a in AXES]
+    return reduce(add, [F.greatest(low - own, own - high, F.lit(0)) for low, own, high in sides])
 
 
-def _total(of) -> Column:
-    return reduce(add, map(of, AXES))
+def _tree(loans: DataFrame) -> list[DataFrame]:
+    """The loans' places in cells within cells, from whole groups down.
+
+    A row is a cell with its ``parts``: smaller cells, each with the box around
+    its loans, or on the last level places, each with its loan of smallest id.
+    """
+    parts = _placed(loans).groupBy(*GROUP, *AXES).agg(F.min(F.struct("loan_id", "origination_date")).alias("match"))
+    held, low, high = [*AXES, "match"], AXES, AXES
+    levels = []
+    for bits in (*BITS, None):
+        cell = [F.shiftright(axis, bits).alias(f"cell_{axis}") for axis in AXES] if bits else []
+        box = [f(c).alias(f"{name}_{a}") for name, f, ends in (("low", F.min, low), ("high", F.max, high)) for a, c in zip(AXES, ends, strict=True)]
+        cells = parts.groupBy(*GROUP, *cell).agg(F.collect_list(F.struct(*held)).alias("parts"), *box)
+        levels.insert(0, stored(cells, "cells"))
+        if bits:
+            low, high = [f"low_{a}" for a in AXES], [f"high_{a}" for a in AXES]
+            parts = levels[0].select(*GROUP, *[F.col(f"cell_{a}").alias(a) for a in AXES], *low, *high)
+            held = [*AXES, *low, *high]
+    return [levels[0].select(*GROUP, "parts"), *[cells.select(*GROUP, *[f"cell_{a}" for a in AXES], "parts") for cells in levels[1:]]]
 
 
 def nearest_loans(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """For each wanted loan the nearest offered one of its group, then the smallest id.
 
     Both have ``loan_id``, ``origination_date`` and the compared columns.  The
-    offered loans form a tree of cells, each a box around its loans.  All
-    wanted loans go down the tree together, one level at a time, and keep the
-    cells that may hold their nearest loan: those no farther away than the
-    far side of the best box.  So a loan meets a few dozen boxes on each level,
-    however many loans its group has.
+    offered loans form a tree of cells, each a box around its loans.  Wanted
+    loans go down it twice.  First each follows a single branch, the one whose
+    box is nearest, to a loan that is close.  Then it looks into every cell
+    that may hold one at least as close, which are few.  So the rows that are
+    moved follow the number of loans, however many a group has.
 
     Returns ``loan_id``, ``distance`` (in units of 1/10,000) and ``match``, a
     struct of ``loan_id`` and ``origination_date``; no row without a match.
     """
-    ensure_checkpoint_dir(offered.sparkSession)
-    points = _placed(offered).groupBy(*GROUP, *AXES).agg(F.min(F.struct("loan_id", "origination_date")).alias("match")).checkpoint()
-    left = _placed(wanted).select("loan_id", *GROUP, *[F.col(axis).alias(f"own_{axis}") for axis in AXES])
-    above = []
-    for level in range(LEVELS, -1, -1):
-        if level:
-            box = [f(axis).alias(f"{name}_{axis}") for axis in AXES for name, f in (("low", F.min), ("high", F.max))]
-            cells = points.groupBy(*GROUP, *_cell(level)).agg(*box)
-            place, match = [f"cell_{axis}" for axis in AXES], []
-        else:
-            cells = points.withColumns({f"{name}_{axis}": F.col(axis) for axis in AXES for name in ("low", "high")})
-            place, match = AXES, ["match"]
-        if above:
-            cells = cells.withColumns({up: F.shiftright(now, STEP) for up, now in zip(above, place, strict=True)})
-        near = _total(lambda a: F.greatest(F.col(f"low_{a}") - F.col(f"own_{a}"), F.col(f"own_{a}") - F.col(f"high_{a}"), F.lit(0)))
-        far = _total(lambda a: F.greatest(F.abs(F.col(f"low_{a}") - F.col(f"own_{a}")), F.abs(F.col(f"own_{a}") - F.col(f"high_{a}"))))
-        left = left.join(cells, GROUP + above).withColumns({"near": near, "far": far})
-        if level:
-            best = F.min("far").over(Window.partitionBy("loan_id"))
-            above = [f"above_{axis}" for axis in AXES]
-            left = left.withColumn("best", best).filter("near <= best").select(
-                "loan_id", *GROUP, *[f"own_{a}" for a in AXES], *[F.col(c).alias(up) for c, up in zip(place, above, strict=True)]
-            )
-    return left.groupBy("loan_id").agg(F.min(F.struct(F.col("near").alias("distance"), "match")).alias("found")).select("loan_id", "found.*")
+    *upper, last = _tree(offered)
+    place, cell = GROUP + [f"own_{a}" for a in AXES], [f"cell_{a}" for a in AXES]
+    asked = _placed(wanted).select("loan_id", *GROUP, *[F.col(a).alias(f"own_{a}") for a in AXES])
+    # A place is a small row with much to compute, so tasks aren't dealt out by size.
+    tasks = int(offered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    off = lambda of: reduce(add, [F.abs(of(a) - F.col(f"own_{a}")) for a in AXES])
+    nearest = F.array_min(F.transform("parts", lambda part: F.struct(_gap(part.getField).alias("gap"), *[part[a].alias(a) for a in AXES])))
+    branch, key = asked.select(*place).repartition(tasks, *place).distinct(), GROUP
+    for cells in upper:
+        # Never NULL; saying so keeps the join from searching the parts again to find out.
+        down = [F.coalesce(f"part.{a}", F.lit(0)).alias(c) for a, c in zip(AXES, cell, strict=True)]
+        branch, key = branch.join(cells, key).select(*place, nearest.alias("part")).select(*place, *down), GROUP + cell
+    close = F.array_min(F.transform("parts", lambda part: off(part.getField))).alias("close")
+    left, key = branch.join(last, key).select(*place, close), GROUP
+    for cells in upper:
+        left = left.join(cells, key).select(*place, "close", F.inline("parts")).filter(_gap(F.col) <= F.col("close"))
+        left, key = left.select(*place, "close", *[F.col(a).alias(c) for a, c in zip(AXES, cell, strict=True)]), GROUP + cell
+    left = left.join(last, key).select(*place, "close", F.inline("parts")).withColumn("distance", off(F.col)).filter("distance <= close")
+    found = left.groupBy(*place).agg(F.min(F.struct("distance", "match")).alias("best"))
+    return asked.join(found, place).select("loan_id", "best.*")
 
 
 def _late_within(pairs: DataFrame, late: DataFrame, loan: str, since: str, name: str, days: int) -> DataFrame:
@@ -93,6 +110,7 @@ def modification_effect(loans: DataFrame, modifications: DataFrame, statuses: Da
     age on.  NULL in a compared column leaves a loan without a match and rules
     it out as one.  Both delinquency rates over all pairs are logged.
     """
+    ensure_checkpoint_dir(loans.sparkSession)
     flagged = modifications.filter(F.col("modification_flag") == "Y").select("loan_id", "modification_date")
     book = loans.select("loan_id", "origination_date", "loan_type", "loan_term", *UNITS)
     first = flagged.groupBy("loan_id", "modification_date").count().join(book.select("loan_id", "origination_date"), "loan_id")

@@ -67,3 +67,25 @@ def test_ties_go_to_the_smallest_id(spark):
     loans = spark.createDataFrame(rows, schema)
     found = modifications.nearest_loans(loans.filter("loan_id = 'a'"), loans.filter("loan_id != 'a'")).first()
     assert (found.loan_id, found.distance, found.match.loan_id) == ("a", 10, "c")
+
+
+def rows_moved(plan) -> int:
+    """Rows that the shuffles of a finished query wrote."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return rows_moved(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return rows_moved(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(rows_moved(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_a_loan_meets_few_others_of_a_large_group(spark):
+    made_up = [
+        "string(id) loan_id", "'Fixed' loan_type", "30 loan_term", "timestamp_ntz'2010-05-01' origination_date",
+        "cast(2 + rand(1) * 6 as decimal(5,3)) interest_rate", "cast(50 + rand(2) * 50 as decimal(5,2)) ltv", "int(600 + rand(3) * 200) borrower_credit_score",
+    ]
+    loans = spark.range(0, 21_000, 1, 4).selectExpr(*made_up).localCheckpoint()
+    found = modifications.nearest_loans(loans.filter("int(loan_id) % 21 = 0"), loans.filter("int(loan_id) % 21 != 0"))
+    assert len(found.collect()) == 1000
+    assert rows_moved(found._jdf.queryExecution().executedPlan()) < 30_000
