@@ -44,26 +44,27 @@ def audit_primary_keys(df: DataFrame, table: str) -> DataFrame:
 
 
 def audit_foreign_keys(tables: dict[str, DataFrame], book: DataFrame, staged: DataFrame | None = None) -> DataFrame:
-    """Non-NULL loan references that match no loan of the book or the batch."""
+    """Non-NULL loan references that match no loan of the book or the batch.
+
+    All references meet the known ids in one join.  Ids shrink to a tenth or
+    less when they are shuffled, so tasks sized by shuffled bytes would hold far
+    more than they seem to; here their number is fixed by the session's setting.
+    """
     known = book.select("loan_id")
     if staged is not None:
         known = known.unionByName(staged.select("loan_id"))
-    known = known.filter(F.col("loan_id").isNotNull()).distinct().withColumnRenamed("loan_id", "_known")
     parts = []
     for table, column in LOAN_REFERENCES:
         df = tables.get(table)
         if df is None:
             continue
-        refs = df.select(_row_key(df).alias("row_key"), F.col(column).alias("loan_id")).filter(
-            F.col("loan_id").isNotNull()
-        )
-        orphans = refs.join(known, F.col("loan_id") == F.col("_known"), "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "row_key", "loan_id"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        names = [F.lit(table).alias("table_name"), F.lit(column).alias("column_name")]
+        parts.append(df.select(*names, _row_key(df).alias("row_key"), F.col(column).alias("loan_id")))
+    tasks = int(book.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    refs = reduce(DataFrame.unionByName, parts).filter("loan_id is not null").repartition(tasks, "loan_id")
+    known = known.select("loan_id", F.lit(True).alias("_known")).repartition(tasks, "loan_id").distinct()
+    # An anti join would be split into one for each reference, all in the same tasks.
+    return refs.join(known.hint("merge"), "loan_id", "left").filter("_known is null").select("table_name", "column_name", "row_key", "loan_id")
 
 
 def audit_domains(df: DataFrame, table: str) -> DataFrame:

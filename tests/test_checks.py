@@ -6,9 +6,10 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-from builders import D, frame
-from loanbook.operators import eligibility, foreclosure, refinance, risk
+from builders import D, frame, tables
+from loanbook.operators import audits, eligibility, foreclosure, refinance, risk
 from loanbook.policy import DEFAULT_CONTEXT
+from loanbook.schemas import LOAN_REFERENCES
 
 AS_OF = DEFAULT_CONTEXT.as_of
 
@@ -149,3 +150,13 @@ def test_risk_scores_and_report(spark):
     assert lines["R3"] == "Processed Loan ID: R3, Interest Rate: 4.5, Credit Score: , Risk Score: N/A"
     assert risk.select_loans(loans, None).count() == 0
     assert {r.loan_id for r in risk.select_loans(loans, 360, "Fixed").collect()} == set()
+
+
+def test_all_references_are_checked_in_one_join(spark):
+    known, lost = [{"loan_id": "a"}, {"loan_id": "b"}], [{"status_id": 1, "loan_id": "a"}, {"status_id": 2, "loan_id": "x"}, {"status_id": 3, "loan_id": "x"}]
+    t = tables(spark, loan=known, loan_staging=known[1:] * 3, loan_status=lost, mapping_file=[{"mapping_id": 1, "original_loan_id": "b", "refinanced_loan_id": "y"}, {"mapping_id": 2}])
+    refs = {name: t[name] for name, _ in LOAN_REFERENCES}
+    found = audits.audit_foreign_keys(refs, t["loan"], t["loan_staging"])
+    wanted = [("loan_status", "loan_id", "2", "x"), ("loan_status", "loan_id", "3", "x"), ("mapping_file", "refinanced_loan_id", "1", "y")]
+    assert sorted(map(tuple, found.collect())) == wanted
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
