@@ -14,6 +14,7 @@ from loanbook.plans import runs
 from loanbook.policy import DEFAULT_CONTEXT, DEFAULT_POLICY, Policy, RunContext
 from loanbook.schemas import STAGED_NAMES
 from loanbook.sources import sinks
+from loanbook.sources.storage import stored
 from loanbook.sources.tables import LoanTables
 from loanbook.streaming.ingestion_stream import static_lookups
 
@@ -31,15 +32,21 @@ def load_deliveries(
 
     Returns the last book with ``batch_id``, the run that loaded each loan;
     loans of the original book have none.  Properties, comparables, borrowers,
-    rates and mapping are aggregated once for all deliveries.
+    rates and mapping meet the rows of all deliveries at once, and a loan is
+    linked to its refinance by the first run that has it.
     """
     spark = tables.spark
     book = tables["loan"]
     loaded = spark.createDataFrame([], "loan_id string, batch_id long")
-    lookups = static_lookups(tables)
-    for run_id, staged in _by_run(tables["loan_deliveries"]):
+    sent = tables["loan_deliveries"].select("batch_id", *STAGED_NAMES)
+    facts = [tables[name] for name in ("property", "comparable_sales", "borrower", "market_rate", "mapping_file")]
+    joined = stored(ingestion.enrich(sent, *facts, policy), "joined")
+    done = []
+    for run_id, staged in _by_run(sent):
         run = replace(ctx, run_id=run_id, file_name="loan_deliveries")
-        book = runs.ingest_loans(tables.with_frames(loan_staging=staged), root, run, policy, runs.QUARANTINE, lookups=lookups)
+        own = joined.filter(F.col("batch_id") == run_id).drop("batch_id")
+        book = runs.ingest_loans(tables.with_frames(loan_staging=staged), root, run, policy, runs.QUARANTINE, joined=own, linked_by=done)
+        done.append(run_id)
         new = sinks.current_table(spark, root, "loaded", run_id)
         loaded = loaded.unionByName(new.select("loan_id", F.lit(run_id).cast("long").alias("batch_id")))
     return book.join(loaded, "loan_id", "left")

@@ -15,6 +15,7 @@ repeat the later ones in their order.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -70,7 +71,8 @@ def ingestion_outputs(
     staged_path: str | None = None,
     mapping_path: str | None = None,
     fmt: str = "parquet",
-    lookups: dict[str, DataFrame] | None = None,
+    joined: DataFrame | None = None,
+    linked: bool = False,
 ) -> dict[str, DataFrame]:
     """Every output of an ingestion run, not yet written.
 
@@ -80,13 +82,14 @@ def ingestion_outputs(
     refinances: they read it straight from the stored tables.  With
     ``on_fault="abort"`` a batch holding any fault raises
     :class:`IngestionAborted`; with ``"quarantine"`` faulted rows are set aside.
+    ``joined`` and ``linked`` are described at :func:`ingest_loans`.
     """
     if on_fault not in (ABORT, QUARANTINE):
         raise ValueError(f"on_fault must be {ABORT!r} or {QUARANTINE!r}")
     mapping = _mapping(tables, mapping_path, fmt)
     run_tables = tables.with_frames(mapping_file=mapping)
     book = tables["loan"]
-    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=book, policy=policy, ctx=ctx, several=True, lookups=lookups)
+    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=book, policy=policy, ctx=ctx, several=True, joined=joined)
     faults = batch.faults()
     if on_fault == ABORT:
         n_faults = faults.count()
@@ -95,7 +98,10 @@ def ingestion_outputs(
             raise IngestionAborted(f"{n_faults} staged rows would abort the load ({', '.join(kinds)})")
     accepted = batch.accepted()
     loans = book.select(*LOAN_NAMES).unionByName(accepted)
-    new_book = ingestion.link_refinances(loans, mapping).drop("relinked")
+    # A book linked to the same mapping before stays as it is; only the new loans need their links.
+    kept, unlinked = (book.select(*LOAN_NAMES), accepted) if linked else (None, loans)
+    new_book = ingestion.link_refinances(unlinked, mapping).select(*LOAN_NAMES)
+    new_book = kept.unionByName(new_book) if linked else new_book
     seeded = batch.seeded_costs(accepted)
     costs = tables["foreclosure_costs"]
     new_costs = costs.unionByName(seeded, allowMissingColumns=True).select(*costs.columns)
@@ -160,17 +166,22 @@ def ingest_loans(
     mapping_path: str | None = None,
     fmt: str = "parquet",
     stop_after: str | None = None,
-    lookups: dict[str, DataFrame] | None = None,
+    joined: DataFrame | None = None,
+    linked_by: Collection[int] = (),
 ) -> DataFrame:
     """Validate, load, seed costs, relink and log one staged batch.
 
     Returns the published book.  Findings, the new book, costs, summary and ids
-    of the loaded loans are published together under the run id.  ``lookups``
-    are the facts of ``ingestion.reference_lookups``, for runs that share them.
+    of the loaded loans are published together under the run id.
+
+    Runs that share their inputs can share work: ``joined`` has the staged rows
+    as ``ingestion.enrich`` returns them, and ``linked_by`` names the runs that
+    linked their book to the same mapping, so that it isn't linked again.
     """
+    linked = bool(linked_by) and sinks.base_run(tables.spark, root, ctx.run_id) in linked_by
 
     def compute(tables):
-        out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt, lookups)
+        out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt, joined, linked)
         out["loaded"] = out["accepted"].select("loan_id")
         return {name: out[name] for name in ("findings", "book", "costs", "summary", "loaded")}
 

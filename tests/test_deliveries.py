@@ -7,7 +7,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from loanbook.operators.run_history import compare_runs
-from loanbook.plans import deliveries, jobs
+from loanbook.plans import deliveries, jobs, runs
+from loanbook.schemas import STAGED_NAMES
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables
 from loanbook.streaming import deliveries as delivery_stream
@@ -97,3 +98,23 @@ def test_estimates_do_not_see_their_own_appraisal(spark):
     )
     again = estimates(dearer).filter(F.col("property_id") == one.property_id).first()
     assert again.estimated_value == one.estimated_value and again.appraised_value != one.appraised_value
+
+
+def test_loans_are_linked_by_the_first_run_that_has_them(spark, store):
+    """Made-up links: the book's go to X, and after a correction of the mapping to Y."""
+    tables = LoanTables(spark, data_dir("sf0.001"))
+    sent = tables["loan_deliveries"].filter("batch_id <= 2")
+    ids = tables["loan"].select("loan_id").union(sent.select("loan_id")).distinct().filter("loan_id is not null")
+
+    def given(target):
+        mapping = ids.select(F.xxhash64("loan_id").alias("mapping_id"), F.col("loan_id").alias("original_loan_id"), F.lit(target).alias("refinanced_loan_id"))
+        return tables.with_frames(loan_deliveries=sent, mapping_file=mapping)
+
+    for target in "XY":
+        book = deliveries.load_deliveries(given(target), store)
+        assert {r[0] for r in book.select("refinanced_loan_id").distinct().collect()} == {target}
+    again = runs.ingestion_outputs(given("Z").with_frames(loan_staging=sent.filter("batch_id = 2").select(*STAGED_NAMES)), on_fault=runs.QUARANTINE, linked=True)
+    old = tables["loan"].select("loan_id", "refinanced_loan_id")
+    assert again["accepted"].count()
+    assert again["book"].join(old, ["loan_id"], "left_anti").filter("refinanced_loan_id != 'Z'").isEmpty()
+    assert _rows(again["book"].join(old.select("loan_id"), "loan_id").select(*old.columns)) == _rows(old)
