@@ -38,10 +38,9 @@ def write_batch(rows: DataFrame, sink: str, batch_id: int) -> None:
         .partitionBy("batch_id", "attempt")
         .parquet(sink)
     )
-    marker = [(int(batch_id), attempt, time.time_ns())]
-    rows.sparkSession.createDataFrame(marker, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{sink}/{_COMMITS}"
-    )
+    marker = zip(COMMIT_SCHEMA, (int(batch_id), attempt, time.time_ns()), strict=True)
+    columns = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in marker]
+    rows.sparkSession.range(0, 1, 1, 1).select(*columns).write.mode("append").parquet(f"{sink}/{_COMMITS}")
 
 
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -73,15 +72,19 @@ def start_batches(
     checkpoint: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    gather: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Hand the Parquet files arriving under ``source`` to ``store``, micro-batch by micro-batch.
 
     With the same checkpoint a stream goes on where it stopped.  It ends once
     everything is read, or keeps running with ``available_now=False``.
+    ``gather`` may aggregate the rows of all micro-batches; ``store`` then gets
+    the groups that the newest one changed.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(source).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    rows = gather(reader.parquet(source)) if gather else reader.parquet(source)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -86,3 +86,14 @@ def test_alerts_stand_as_if_all_statuses_were_known(spark, store, tmp_path, seed
         stale_delinquencies.start_alerts(spark, path, store, f"{store}-log", files_per_batch=1).awaitTermination()
         seen.append(sorted(tuple(r) for r in stale_delinquencies.current_alerts(spark, store).collect()))
     assert seen[1] == seen[2] == sorted(want) and seen[0] and set(seen[0]) != want
+
+
+def test_a_micro_batch_gets_the_statuses_of_its_own_loans_only(spark, store, tmp_path, monkeypatch):
+    got = []
+    monkeypatch.setattr(stale_delinquencies, "store_alerts", lambda _, loans, *rest: got.append({r.loan_id: len(r.statuses) for r in loans.collect()}))
+    rows = [{"status_id": i, "loan_id": loan, "status_date": START, "delinquency_flag": "Y"} for i, loan in enumerate(["A", "B", "C", "B"])]
+    parts = [tuple(r) for r in frame(spark, "loan_status", rows).collect()]
+    source = in_files(spark, parts, schema("loan_status"), str(tmp_path / "in"), lambda rows: [rows[:3], rows[3:]])
+    for path in (f"{tmp_path}/in/d0/*.parquet", source):
+        stale_delinquencies.start_alerts(spark, path, store, f"{store}-log").awaitTermination()
+    assert got == [{"A": 1, "B": 1, "C": 1}, {"B": 2}]
