load_successive_deliveries: runs read their own delivery's rows only

Symptom: Each run of a series read the joined rows of all deliveries, wrote its checked rows again, searched the whole book for its ids and grouped the whole refinance mapping.
Evidence: On sf0.1 with 10 deliveries, Spark's event log shows 2,276,140 rows read, 511 jobs and 9.8 MB shuffled; the joined rows were read 10 times and the mapping 11 times.
Fix: The rows of all deliveries are checked once and stored by delivery, with the newest refinance link of each delivered loan. Later runs look up their ids among the delivered loans that are booked. Reading the run log no longer opens files to infer their schema.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1890 -> 1415 s, shuffle 2.03 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.98 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 627 MB; at 6 GB of input CPU 5662 -> 5116 s, shuffle 14.01 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 25.67 -> 17.70 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 654 -> 839 MB; with hot keys, at 1 GB of input CPU 1560 -> 1561 s, shuffle 2.00 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.01 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 638 -> 627 MB.

@@ -20,6 +20,7 @@ loaded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -412,8 +413,8 @@ def missing_property(staged: DataFrame, property_: DataFrame, as_of: datetime) -
     return emit_findings(without, [Check(RULES["I01"], F.lit(True))], as_of)
 
 
-def checked_rows(enriched: DataFrame) -> DataFrame:
-    """Staged rows with what the rules found and nothing else, for storing.
+def checked_rows(enriched: DataFrame, given: Sequence[str] = STAGED_NAMES) -> DataFrame:
+    """Staged rows, their ``given`` columns, with what the rules found and nothing else, for storing.
 
     ``row_faults`` has the faults that a row shows by itself; ``loadable`` rows
     have neither faults nor findings and are loaded unless their id clashes.
@@ -427,7 +428,7 @@ def checked_rows(enriched: DataFrame) -> DataFrame:
         )
     )
     return enriched.select(
-        *STAGED_NAMES,
+        *given,
         "computed_ltv",
         "dti",
         *_FLAG.values(),

@@ -25,29 +25,45 @@ def _by_run(deliveries: DataFrame) -> list[tuple[int, DataFrame]]:
     return [(i, deliveries.filter(F.col("batch_id") == i).select(*STAGED_NAMES)) for i in ids]
 
 
+def _links(sent: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The mapping's newest row for each delivered loan, by ``batch_id``."""
+    loans = sent.select("batch_id", "loan_id", F.lit(None).cast("string").alias("refinanced_loan_id")).distinct()
+    found = ingestion.link_refinances(loans, mapping).filter("relinked")
+    return found.select("batch_id", F.lit(1).cast("long").alias("mapping_id"), F.col("loan_id").alias("original_loan_id"), "refinanced_loan_id")
+
+
 def load_deliveries(
     tables: LoanTables, root: str, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Load every delivery into the book that the one before it left.
 
     Returns the last book with ``batch_id``, the run that loaded each loan;
-    loans of the original book have none.  Properties, comparables, borrowers,
-    rates and mapping meet the rows of all deliveries at once, and a loan is
-    linked to its refinance by the first run that has it.
+    loans of the original book have none.  The rows of all deliveries are checked
+    at once and stored by delivery, so a run reads its own ones only.  A loan is
+    linked to its refinance by the first run that has it; the runs after it look
+    up their loans among the delivered ones that are booked, not in the whole book.
     """
     spark = tables.spark
     book = tables["loan"]
     loaded = spark.createDataFrame([], "loan_id string, batch_id long")
     sent = tables["loan_deliveries"].select("batch_id", *STAGED_NAMES)
     facts = [tables[name] for name in ("property", "comparable_sales", "borrower", "market_rate", "mapping_file")]
-    joined = stored(ingestion.enrich(sent, *facts, policy), "joined")
-    done = []
+    checked = ingestion.checked_rows(ingestion.enrich(sent, *facts, policy), ["batch_id", *STAGED_NAMES])
+    checked = stored(checked, "checked", by="batch_id")
+    links = stored(_links(sent, tables["mapping_file"]), "links", by="batch_id")
+    booked = {}  # by run: the delivered loans that its book has
     for run_id, staged in _by_run(sent):
         run = replace(ctx, run_id=run_id, file_name="loan_deliveries")
-        own = joined.filter(F.col("batch_id") == run_id).drop("batch_id")
-        book = runs.ingest_loans(tables.with_frames(loan_staging=staged), root, run, policy, runs.QUARANTINE, joined=own, linked_by=done)
-        done.append(run_id)
+        own = F.col("batch_id") == run_id
+        known = booked.get(sinks.base_run(spark, root, run_id))
+        given = tables.with_frames(loan_staging=staged)
+        if known is not None:
+            given = given.with_frames(mapping_file=links.filter(own).drop("batch_id"))
+        book = runs.ingest_loans(given, root, run, policy, runs.QUARANTINE, checked=checked.filter(own).drop("batch_id"), booked=known)
         new = sinks.current_table(spark, root, "loaded", run_id)
+        if known is None:
+            known = book.select("loan_id").join(sent.select("loan_id").distinct(), "loan_id", "left_semi")
+        booked[run_id] = stored(known.unionByName(new), "booked")
         loaded = loaded.unionByName(new.select("loan_id", F.lit(run_id).cast("long").alias("batch_id")))
     return book.join(loaded, "loan_id", "left")
 

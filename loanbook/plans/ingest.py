@@ -27,8 +27,8 @@ class IngestionBatch:
     ctx: RunContext = DEFAULT_CONTEXT
     # Whether several outputs are wanted, so that what they share is stored.
     several: bool = False
-    # The staged rows with what the rules read of the other tables, if they have been joined already.
-    joined: DataFrame | None = None
+    # The stored rows that ``checked`` gives, if the staged rows have been checked already.
+    ready: DataFrame | None = None
 
     @cached_property
     def staged_rows(self) -> DataFrame:
@@ -37,8 +37,6 @@ class IngestionBatch:
     @cached_property
     def enriched(self) -> DataFrame:
         t = self.tables
-        if self.joined is not None:
-            return self.joined
         return ingestion.enrich(
             self.staged_rows,
             t["property"],
@@ -56,7 +54,7 @@ class IngestionBatch:
         Every output of a run reads the columns that it needs from there, and
         a lost executor does not recompute the joins.
         """
-        return stored(ingestion.checked_rows(self.enriched), "checked")
+        return self.ready if self.ready is not None else stored(ingestion.checked_rows(self.enriched), "checked")
 
     @cached_property
     def clashes(self) -> DataFrame:
@@ -71,7 +69,7 @@ class IngestionBatch:
 
     def findings(self, rule_ids=ingestion.RULE_IDS) -> DataFrame:
         """Findings; from the stored rows when a run has written them."""
-        if "checked" not in self.__dict__:
+        if self.ready is None and "checked" not in self.__dict__:
             return ingestion.findings_of(self.enriched, self.ctx.as_of, rule_ids, self.policy)
         return ingestion.findings_of(self.checked.filter("finding_count > 0"), self.ctx.as_of, rule_ids, self.policy)
 

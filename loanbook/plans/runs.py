@@ -15,7 +15,6 @@ repeat the later ones in their order.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -71,8 +70,9 @@ def ingestion_outputs(
     staged_path: str | None = None,
     mapping_path: str | None = None,
     fmt: str = "parquet",
-    joined: DataFrame | None = None,
+    checked: DataFrame | None = None,
     linked: bool = False,
+    booked: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Every output of an ingestion run, not yet written.
 
@@ -82,14 +82,16 @@ def ingestion_outputs(
     refinances: they read it straight from the stored tables.  With
     ``on_fault="abort"`` a batch holding any fault raises
     :class:`IngestionAborted`; with ``"quarantine"`` faulted rows are set aside.
-    ``joined`` and ``linked`` are described at :func:`ingest_loans`.
+    ``checked`` and ``booked`` are described at :func:`ingest_loans`; a ``linked``
+    book has been linked to the same mapping before.
     """
     if on_fault not in (ABORT, QUARANTINE):
         raise ValueError(f"on_fault must be {ABORT!r} or {QUARANTINE!r}")
     mapping = _mapping(tables, mapping_path, fmt)
     run_tables = tables.with_frames(mapping_file=mapping)
     book = tables["loan"]
-    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=book, policy=policy, ctx=ctx, several=True, joined=joined)
+    known = book if booked is None else booked
+    batch = IngestionBatch(run_tables, staged=_staged(tables, staged_path, fmt), book=known, policy=policy, ctx=ctx, several=True, ready=checked)
     faults = batch.faults()
     if on_fault == ABORT:
         n_faults = faults.count()
@@ -166,22 +168,23 @@ def ingest_loans(
     mapping_path: str | None = None,
     fmt: str = "parquet",
     stop_after: str | None = None,
-    joined: DataFrame | None = None,
-    linked_by: Collection[int] = (),
+    checked: DataFrame | None = None,
+    booked: DataFrame | None = None,
 ) -> DataFrame:
     """Validate, load, seed costs, relink and log one staged batch.
 
     Returns the published book.  Findings, the new book, costs, summary and ids
     of the loaded loans are published together under the run id.
 
-    Runs that share their inputs can share work: ``joined`` has the staged rows
-    as ``ingestion.enrich`` returns them, and ``linked_by`` names the runs that
-    linked their book to the same mapping, so that it isn't linked again.
+    Runs that share their inputs can share work: ``checked`` has the staged rows
+    as ``ingestion.checked_rows`` returns them.  ``booked`` has the ids of the
+    staged loans that are in the book the run starts from, if an earlier run has
+    linked that book to the same mapping; it is neither searched nor linked again.
     """
-    linked = bool(linked_by) and sinks.base_run(tables.spark, root, ctx.run_id) in linked_by
 
     def compute(tables):
-        out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt, joined, linked)
+        linked = booked is not None
+        out = ingestion_outputs(tables, ctx, policy, on_fault, staged_path, mapping_path, fmt, checked, linked, booked)
         out["loaded"] = out["accepted"].select("loan_id")
         return {name: out[name] for name in ("findings", "book", "costs", "summary", "loaded")}
 

@@ -58,13 +58,13 @@ def new_attempt() -> str:
     return f"{time.time_ns():x}-{uuid.uuid4().hex[:8]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The files under ``path``, or None if there are none; with a ``schema`` none of them is opened to infer it."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
+            return None
         raise
 
 
@@ -117,10 +117,9 @@ def log_event(
 
 
 def _latest_events(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/run_log"
-    if not _exists(spark, path):
+    events = _read(spark, f"{root}/run_log", LOG_SCHEMA)
+    if events is None:
         return None
-    events = spark.read.schema(LOG_SCHEMA).parquet(path)
     latest = events.groupBy("log_id", (F.col("file_name") == ELIGIBILITY).alias("checks")).agg(
         F.max_by(F.struct(*LOG_COLUMNS[1:], "attempt"), "event_seq").alias("e")
     )
@@ -157,10 +156,9 @@ def publish_tables(outputs: dict[str, DataFrame], root: str, run_id: int, attemp
 
 
 def _successes(spark: SparkSession, root: str) -> DataFrame | None:
-    if not _exists(spark, f"{root}/run_log"):
-        return None
+    events = _read(spark, f"{root}/run_log", LOG_SCHEMA)
     done = (F.col("status") == SUCCESS) & (F.col("file_name") != ELIGIBILITY)
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/run_log").filter(done)
+    return None if events is None else events.filter(done)
 
 
 def base_run(spark: SparkSession, root: str, run_id: int) -> int | None:
@@ -194,7 +192,7 @@ def current_table(spark: SparkSession, root: str, name: str, run_id: int | None
     if run_id is not None:
         ok = ok.filter(F.col("log_id") == int(run_id))
     for _, run_id, attempt in sorted(ok.select("event_seq", "log_id", "attempt").collect(), reverse=True):
-        path = f"{root}/tables/{name}/run_id={int(run_id)}/attempt={attempt}"
-        if _exists(spark, path):
-            return spark.read.parquet(path)
+        found = _read(spark, f"{root}/tables/{name}/run_id={int(run_id)}/attempt={attempt}")
+        if found is not None:
+            return found
     return None

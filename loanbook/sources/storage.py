@@ -55,12 +55,13 @@ def new_store(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/loanbook/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """The rows written once as Parquet under the shared folder, and read back.
 
     Unlike a checkpoint it lets every later reader scan only the columns and
-    row groups that it needs.
+    row groups that it needs, and only the rows of one value of ``by``.
     """
     path = new_store(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

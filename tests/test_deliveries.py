@@ -6,8 +6,10 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from loanbook.operators import ingestion
 from loanbook.operators.run_history import compare_runs
 from loanbook.plans import deliveries, jobs, runs
+from loanbook.policy import RunContext
 from loanbook.schemas import STAGED_NAMES
 from loanbook.sources import sinks
 from loanbook.sources.tables import LoanTables
@@ -57,6 +59,27 @@ def test_each_delivery_builds_on_the_last(spark, store):
     assert [r.log_id for r in sinks.run_log(spark, store).orderBy("log_id").collect()] == first
 
 
+def _odd_deliveries(tables):
+    """Two deliveries, the second one sent twice, with a made-up row without an id."""
+    sent = tables["loan_deliveries"].filter("batch_id <= 2")
+    unnamed = sent.orderBy("delivery_id").limit(1).withColumn("loan_id", F.lit(None).cast("string"))
+    return sent.union(sent.filter("batch_id = 2")).union(unnamed)
+
+
+def test_later_runs_search_the_delivered_loans_only(spark, store, monkeypatch):
+    """The book is the same as from runs that share nothing."""
+    tables = LoanTables(spark, data_dir("sf0.001"))
+    sent = _odd_deliveries(tables)
+    searched, clashing = [], ingestion.clashing_ids
+    monkeypatch.setattr(ingestion, "clashing_ids", lambda checked, book: searched.append({r.loan_id for r in book.select("loan_id").collect()}) or clashing(checked, book))
+    shared = deliveries.load_deliveries(tables.with_frames(loan_deliveries=sent), f"{store}/shared").drop("batch_id")
+    for i in (1, 2):
+        staged = sent.filter(F.col("batch_id") == i).select(*STAGED_NAMES)
+        alone = runs.ingest_loans(tables.with_frames(loan_staging=staged), f"{store}/alone", RunContext(run_id=i), on_fault=runs.QUARANTINE)
+    assert _rows(shared.select(*alone.columns)) == _rows(alone)
+    assert searched[1] <= {r.loan_id for r in sent.select("loan_id").collect()} and searched[1] < searched[3]
+
+
 def test_newest_versions_in_any_order_of_arrival(spark, store, tmp_path):
     """Five arrivals in random order, the last ones after the stream has stopped."""
     sent = spark.read.parquet(f"{data_dir('sf0.001')}/loan_deliveries.parquet")
