@@ -183,6 +183,9 @@ FAULT_KINDS = ("multiple_property", "zero_value", "multiple_borrower", "overflow
 
 _FLAG = {rid: f"fires_{rid}" for rid in RULE_IDS}
 
+# The staged columns that findings read.
+FINDING_INPUTS = ("loan_id", "interest_rate", "loan_term", "borrower_credit_score", "co_borrower_credit_score", "cltv")
+
 
 def reference_lookups(
     property_: DataFrame,

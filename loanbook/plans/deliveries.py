@@ -71,14 +71,19 @@ def load_deliveries(
 def delivery_history(
     tables: LoanTables, root: str, ctx: RunContext = DEFAULT_CONTEXT, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Validate every delivery, store its findings under its run id and compare the runs."""
+    """Validate every delivery, store its findings under its run id and compare the runs.
+
+    The rows of all deliveries meet the reference facts at once, so these are
+    shuffled once however many deliveries there are.
+    """
     deliveries = tables["loan_deliveries"]
-    lookups = static_lookups(tables)
-    for run_id, staged in _by_run(deliveries):
-        enriched = ingestion.enrich_with(staged, lookups, policy)
-        sinks.write_findings(ingestion.findings_of(enriched, ctx.as_of, policy=policy), root, run_id, ctx.as_of)
-    checked = ingestion.enrich_with(deliveries.withColumnRenamed("batch_id", "run_id"), lookups, policy)
-    return compare_runs(checked.filter(~F.col("_row_fault")), sinks.read_all_findings(tables.spark, root))
+    enriched = ingestion.enrich_with(deliveries, static_lookups(tables), policy)
+    checked = stored(ingestion.checked_rows(enriched, ["batch_id", *ingestion.FINDING_INPUTS]), "checked", by="batch_id")
+    for run_id, _ in _by_run(deliveries):
+        own = checked.filter(F.col("batch_id") == run_id)
+        sinks.write_findings(ingestion.findings_of(own, ctx.as_of, policy=policy), root, run_id, ctx.as_of)
+    runs_of = checked.filter(~F.col("_row_fault")).withColumnRenamed("batch_id", "run_id")
+    return compare_runs(runs_of, sinks.read_all_findings(tables.spark, root))
 
 
 def version_history(tables: LoanTables, root: str) -> DataFrame:

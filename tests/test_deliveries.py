@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import ingestion
 from loanbook.operators.run_history import compare_runs
 from loanbook.plans import deliveries, jobs, runs
+from loanbook.plans.ingest import IngestionBatch
 from loanbook.policy import RunContext
 from loanbook.schemas import STAGED_NAMES
 from loanbook.sources import sinks
@@ -103,6 +104,19 @@ def test_history_of_the_deliveries(spark):
     assert any(r.resolved for r in rows) and any(r.persisted for r in rows)
 
 
+def test_all_deliveries_meet_the_facts_at_once(spark, store, monkeypatch):
+    """The stored findings are those of each delivery alone."""
+    tables = LoanTables(spark, data_dir("sf0.001"))
+    sent = _odd_deliveries(tables)
+    joined, enrich = [], ingestion.enrich_with
+    monkeypatch.setattr(ingestion, "enrich_with", lambda rows, *rest: joined.append(rows) or enrich(rows, *rest))
+    deliveries.delivery_history(tables.with_frames(loan_deliveries=sent), store)
+    assert len(joined) == 1
+    for i in (1, 2):
+        alone = IngestionBatch(tables, staged=sent.filter(F.col("batch_id") == i).select(*STAGED_NAMES)).findings()
+        assert _rows(sinks.read_findings(spark, store, i).select(*alone.columns)) == _rows(alone)
+
+
 def test_estimates_do_not_see_their_own_appraisal(spark):
     tables = LoanTables(spark, data_dir("sf0.01"))
     from loanbook.operators.market import estimate_errors, estimated_values
