@@ -97,3 +97,14 @@ def test_a_micro_batch_gets_the_statuses_of_its_own_loans_only(spark, store, tmp
     for path in (f"{tmp_path}/in/d0/*.parquet", source):
         stale_delinquencies.start_alerts(spark, path, store, f"{store}-log").awaitTermination()
     assert got == [{"A": 1, "B": 1, "C": 1}, {"B": 2}]
+
+
+def test_loans_never_delinquent_only_move_the_clock(spark, store, monkeypatch):
+    looked, changed = [], stale_delinquencies._changed
+    monkeypatch.setattr(stale_delinquencies, "_changed", lambda loans, levels: looked.append({r.loan_id for r in loans.collect()}) or changed(loans, levels))
+    sent = [("A", START, "Y"), ("B", START + timedelta(days=70), "N"), ("C", START, None)]
+    for i, (loan, date, flag) in enumerate(sent):
+        status = frame(spark, "loan_status", [{"status_id": i, "loan_id": loan, "status_date": date, "delinquency_flag": flag}])
+        stale_delinquencies.store_alerts(spark, stale_delinquencies._by_loan(status), store, i)
+    assert looked == [{"A"}, set(), set()]
+    assert [(r.loan_id, r.days) for r in stale_delinquencies.current_alerts(spark, store).collect()] == [("A", 60)]
